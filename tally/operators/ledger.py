@@ -47,67 +47,39 @@ LEDGER_STATE_SCHEMA = (
     "transaction_id string, transaction_date date, transaction_type string, qtty double, price double, "
     "position double, avg_cost double, episode long"
 )
+KEYED_STATE_SCHEMA = (
+    "key string, idx int, transaction_id string, transaction_date date, transaction_type string, qtty double, "
+    "price double, position double, avg_cost double"
+)
+
 
+def sorted_blocks(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE,
+                  key: str | None = None, exact: bool = True) -> DataFrame:
+    """Range-partition trades into contiguous blocks of the fold order ((key,) date, id),
+    sort each block, add the signed quantity ``d`` and checkpoint the result.
 
-def sorted_blocks(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE) -> DataFrame:
-    """Range-partition trades into ``blocks`` contiguous (date, id) blocks, sort each,
-    add exact quantity units and checkpoint the result."""
+    ``d`` is an exact integer of ``10^-scale`` units when ``exact``, else the double."""
     spark = ledger.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
     n = int(blocks or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    units = F.col("qtty").cast(f"decimal(38,{scale})") * F.lit(10 ** scale)
-    finite = ~(F.isnan("qtty") | (F.abs(F.col("qtty")) == F.lit(float("inf"))))
+    sign = F.when(F.col("transaction_type") == "buy", F.lit(1)).otherwise(F.lit(-1))
+    if exact:
+        finite = ~(F.isnan("qtty") | (F.abs(F.col("qtty")) == F.lit(float("inf"))))
+        units = (F.col("qtty").cast(f"decimal(38,{scale})") * F.lit(10 ** scale)).cast("long")
+        d = F.when(finite, units * sign).otherwise(F.raise_error(F.lit("ledger quantity is not a finite number")))
+    else:
+        d = F.col("qtty") * sign.cast("double")
+    order = ([key] if key else []) + ["transaction_date", "transaction_id"]
     prepared = ledger.select(
-        "transaction_id", "transaction_date", "transaction_type", "qtty", "price",
-        F.when(finite, units.cast("long")).otherwise(
-            F.raise_error(F.lit("ledger quantity is not a finite number"))).alias("units"),
-    )
-    blocked = (prepared.repartitionByRange(n, "transaction_date", "transaction_id")
-               .sortWithinPartitions("transaction_date", "transaction_id")
+        F.col(key).cast("string").alias("key") if key else F.lit(None).cast("string").alias("key"),
+        "transaction_id", "transaction_date", "transaction_type", "qtty", "price", d.alias("d"))
+    sort_cols = ["key", "transaction_date", "transaction_id"] if key else ["transaction_date", "transaction_id"]
+    blocked = (prepared.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
                .withColumn("block", F.spark_partition_id()))
     return blocked.checkpoint(eager=True)
 
 
-def _signed(pdf: pd.DataFrame) -> np.ndarray:
-    u = pdf["units"].to_numpy(dtype=np.int64)
-    return np.where(pdf["transaction_type"].to_numpy() == "buy", u, -u)
-
-
-class _Positions:
-    """Running position inside one block, carried across Arrow batches."""
-
-    def __init__(self, q0: int):
-        self.q0 = q0
-        self.s = 0
-        self.m = None
-        self.q = q0
-
-    def step(self, d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if np.abs(d.astype(np.float64)).sum() + abs(float(self.s)) + float(self.q0) > _INT_LIMIT:
-            raise OverflowError("ledger position exceeds the exact integer range; lower the scale")
-        s = self.s + np.cumsum(d)
-        m = np.minimum.accumulate(s)
-        if self.m is not None:
-            m = np.minimum(m, self.m)
-        q = s + np.maximum(self.q0, -m)
-        prev = np.concatenate(([self.q], q[:-1]))
-        self.s, self.m, self.q = int(s[-1]), int(m[-1]), int(q[-1])
-        return prev, q
-
-
-def _affine(pdf: pd.DataFrame, prev: np.ndarray, q: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    buy = pdf["transaction_type"].to_numpy() == "buy"
-    qp = prev.astype(np.float64) / 10 ** scale
-    qn = q.astype(np.float64) / 10 ** scale
-    zero = q == 0
-    safe = np.where(zero, 1.0, qn)
-    value = pdf["qtty"].to_numpy(dtype=np.float64) * pdf["price"].to_numpy(dtype=np.float64)
-    a = np.where(zero, 0.0, np.where(buy, qp / safe, 1.0))
-    b = np.where(zero, 0.0, np.where(buy, value / safe, 0.0))
-    return a, b
-
-
 def affine_prefix(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Inclusive prefix composition of maps ``c -> a[i]*c + b[i]`` (Hillis-Steele doubling):
     after trade i the state is ``A[i]*c0 + B[i]``."""
@@ -123,91 +95,186 @@ def affine_prefix(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return A, B
 
 
-def _position_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    block, total, low = None, 0, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        block = int(pdf["block"].iloc[0])
-        s = total + np.cumsum(_signed(pdf))
-        m = int(s.min())
-        low = m if low is None else min(low, m)
-        total = int(s[-1])
-    if block is not None:
-        yield pd.DataFrame({"block": [block], "total": [str(total)], "low": [str(low)]})
-
-
-def _opening_positions(summaries: list) -> dict[int, int]:
-    q, starts = 0, {}
-    for row in sorted(summaries, key=lambda r: r["block"]):
-        starts[row["block"]] = q
-        q = int(row["total"]) + max(q, -int(row["low"]))
+
+def _num(x: str):
+    return float(x) if ("." in x or "e" in x or "n" in x) else int(x)
+
+
+class _Block:
+    """One block of the fold order, held as numpy arrays."""
+
+    def __init__(self, pdf: pd.DataFrame, exact: bool, scale: int):
+        self.pdf = pdf
+        self.exact = exact
+        self.scale = scale
+        self.block = int(pdf["block"].iloc[0])
+        self.d = pdf["d"].to_numpy(dtype=np.int64 if exact else np.float64)
+        keys = pdf["key"].to_numpy(dtype=object)
+        n = len(keys)
+        starts = np.ones(n, dtype=bool)
+        if n > 1:
+            starts[1:] = keys[1:] != keys[:-1]
+        self.seg = np.cumsum(starts) - 1
+        self.starts = starts
+        self.first_key = keys[0]
+        self.last_key = keys[-1]
+        self.multi = bool(self.seg[-1] > 0)
+        if exact and np.abs(self.d.astype(np.float64)).sum() > _INT_LIMIT:
+            raise OverflowError("ledger position exceeds the exact integer range; lower the scale")
+        grouped = pd.Series(self.d).groupby(self.seg)
+        self.s = grouped.cumsum().to_numpy()
+        self.m = pd.Series(self.s).groupby(self.seg).cummin().to_numpy()
+
+    def positions(self, q_first):
+        """Positions after each trade and before it, the first segment opening at ``q_first``."""
+        zero = 0 if self.exact else 0.0
+        q0 = np.where(self.seg == 0, q_first, zero)
+        q = self.s + np.maximum(q0, -self.m)
+        prev = np.empty_like(q)
+        prev[0] = q_first
+        if len(q) > 1:
+            prev[1:] = np.where(self.starts[1:], zero, q[:-1])
+        return prev, q
+
+    def as_float(self, x: np.ndarray) -> np.ndarray:
+        return x.astype(np.float64) / 10 ** self.scale if self.exact else x
+
+    def maps(self, prev: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        buy = self.pdf["transaction_type"].to_numpy() == "buy"
+        qp, qn = self.as_float(prev), self.as_float(q)
+        zero = q == 0
+        safe = np.where(zero, 1.0, qn)
+        value = self.pdf["qtty"].to_numpy(dtype=np.float64) * self.pdf["price"].to_numpy(dtype=np.float64)
+        a = np.where(zero, 0.0, np.where(buy, qp / safe, 1.0))
+        b = np.where(zero, 0.0, np.where(buy, value / safe, 0.0))
+        return a, b
+
+    def first_len(self) -> int:
+        return int((self.seg == 0).sum())
+
+    def last_len(self) -> int:
+        return int((self.seg == self.seg[-1]).sum())
+
+
+def _whole(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    parts = [p for p in batches if not p.empty]
+    return pd.concat(parts, ignore_index=True) if parts else None
+
+
+def _position_summaries(exact: bool, scale: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = _whole(batches)
+        if pdf is None:
+            return
+        blk = _Block(pdf, exact, scale)
+        nf = blk.first_len()
+        last_end = ""
+        if blk.multi:
+            _, q = blk.positions(0 if exact else 0.0)
+            last_end = repr(q[-1].item())
+        yield pd.DataFrame({
+            "block": [blk.block], "first_key": [blk.first_key], "last_key": [blk.last_key], "multi": [blk.multi],
+            "s_first": [repr(blk.s[nf - 1].item())], "m_first": [repr(blk.m[nf - 1].item())],
+            "last_end": [last_end], "n_first": [nf], "n_last": [blk.last_len()]})
+    return run
+
+
+_POSITION_SUMMARY = ("block int, first_key string, last_key string, multi boolean, s_first string, m_first string, "
+                     "last_end string, n_first long, n_last long")
+
+
+def _scan_positions(rows: list, exact: bool) -> dict[int, tuple]:
+    """Opening (position, index) of each block's first segment, in block order."""
+    zero = 0 if exact else 0.0
+    carry_key, carry_q, carry_n, starts = object(), zero, 0, {}
+    for r in sorted(rows, key=lambda r: r["block"]):
+        same = r["first_key"] == carry_key
+        q0, n0 = (carry_q, carry_n) if same else (zero, 0)
+        starts[r["block"]] = (q0, n0)
+        if r["multi"]:
+            carry_key, carry_q, carry_n = r["last_key"], _num(r["last_end"]), r["n_last"]
+        else:
+            carry_key = r["first_key"]
+            carry_q = _num(r["s_first"]) + max(q0, -_num(r["m_first"]))
+            carry_n = n0 + r["n_first"]
     return starts
 
 
-def _cost_summaries(q_start: dict[int, int], scale: int):
+def _cost_summaries(starts: dict[int, tuple], exact: bool, scale: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, comp_a, comp_b, zeros, pos = None, 1.0, 0.0, 0, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if pos is None:
-                block = int(pdf["block"].iloc[0])
-                pos = _Positions(q_start[block])
-            prev, q = pos.step(_signed(pdf))
-            a, b = _affine(pdf, prev, q, scale)
-            A, B = affine_prefix(a, b)
-            comp_a, comp_b = A[-1] * comp_a, A[-1] * comp_b + B[-1]
-            zeros += int((q == 0).sum())
-        if block is not None:
-            yield pd.DataFrame({"block": [block], "a": [comp_a], "b": [comp_b], "zeros": [zeros]})
+        pdf = _whole(batches)
+        if pdf is None:
+            return
+        blk = _Block(pdf, exact, scale)
+        prev, q = blk.positions(starts[blk.block][0])
+        A, B = affine_prefix(*blk.maps(prev, q))
+        nf = blk.first_len()
+        yield pd.DataFrame({"block": [blk.block], "a_first": [A[nf - 1]], "b_first": [B[nf - 1]],
+                            "last_cost": [B[-1]], "zeros": [int((q == 0).sum())]})
     return run
 
 
-def _opening_costs(summaries: list) -> tuple[dict[int, float], dict[int, int]]:
-    c, z, costs, episodes = 0.0, 0, {}, {}
-    for row in sorted(summaries, key=lambda r: r["block"]):
-        costs[row["block"]] = c
-        episodes[row["block"]] = z
-        c = row["a"] * c + row["b"]
-        z += int(row["zeros"])
-    return costs, episodes
+_COST_SUMMARY = "block int, a_first double, b_first double, last_cost double, zeros long"
+
+
+def _scan_costs(pos_rows: list, cost_rows: list) -> dict[int, tuple]:
+    """Opening cost of each block's first segment and zero positions before the block."""
+    info = {r["block"]: r for r in pos_rows}
+    carry_key, carry_c, zeros, starts = object(), 0.0, 0, {}
+    for r in sorted(cost_rows, key=lambda r: r["block"]):
+        p = info[r["block"]]
+        c0 = carry_c if p["first_key"] == carry_key else 0.0
+        starts[r["block"]] = (c0, zeros)
+        zeros += int(r["zeros"])
+        if p["multi"]:
+            carry_key, carry_c = p["last_key"], r["last_cost"]
+        else:
+            carry_key, carry_c = p["first_key"], r["a_first"] * c0 + r["b_first"]
+    return starts
 
 
-def _states(q_start: dict[int, int], c_start: dict[int, float], zeros_before: dict[int, int], scale: int):
+def _states(pos_starts: dict, cost_starts: dict, exact: bool, scale: int, keyed: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pos, cost, zeros = None, 0.0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if pos is None:
-                block = int(pdf["block"].iloc[0])
-                pos, cost, zeros = _Positions(q_start[block]), c_start[block], zeros_before[block]
-            prev, q = pos.step(_signed(pdf))
-            a, b = _affine(pdf, prev, q, scale)
-            A, B = affine_prefix(a, b)
-            c = A * cost + B
-            cost = float(c[-1])
+        pdf = _whole(batches)
+        if pdf is None:
+            return
+        blk = _Block(pdf, exact, scale)
+        q_first, n_first = pos_starts[blk.block]
+        c_first, zeros_before = cost_starts[blk.block]
+        prev, q = blk.positions(q_first)
+        A, B = affine_prefix(*blk.maps(prev, q))
+        cost = A * c_first + B
+        out = {"transaction_id": pdf["transaction_id"], "transaction_date": pdf["transaction_date"],
+               "transaction_type": pdf["transaction_type"], "qtty": pdf["qtty"], "price": pdf["price"],
+               "position": blk.as_float(q), "avg_cost": cost}
+        if keyed:
+            idx = pd.Series(np.ones(len(q), dtype=np.int64)).groupby(blk.seg).cumsum().to_numpy() - 1
+            idx = idx + np.where(blk.seg == 0, n_first, 0)
+            out = {"key": pdf["key"], "idx": idx.astype(np.int32), **out}
+        else:
             is_zero = (q == 0).astype(np.int64)
-            # Episode number: 1 + zero positions strictly before the row.
-            episode = 1 + zeros + np.cumsum(is_zero) - is_zero
-            zeros += int(is_zero.sum())
-            yield pd.DataFrame({
-                "transaction_id": pdf["transaction_id"], "transaction_date": pdf["transaction_date"],
-                "transaction_type": pdf["transaction_type"], "qtty": pdf["qtty"], "price": pdf["price"],
-                "position": q.astype(np.float64) / 10 ** scale, "avg_cost": c, "episode": episode,
-            })
+            # Holding episode: 1 + zero positions strictly before the row.
+            out["episode"] = 1 + zeros_before + np.cumsum(is_zero) - is_zero
+        yield pd.DataFrame(out)
     return run
 
 
-def fold_ledger(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE) -> DataFrame:
+def fold_ledger(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE,
+                key: str | None = None, exact: bool = True) -> DataFrame:
     """Unrounded state after every trade of ``ledger`` (columns ``transaction_id,
-    transaction_date, transaction_type, qtty, price``), folded globally in
-    (transaction_date, transaction_id) order.  Adds ``position``, ``avg_cost`` and
-    ``episode`` (holding episode: 1 + number of earlier rows at position 0)."""
-    data = sorted_blocks(ledger, blocks, scale)
-    pos_rows = data.mapInPandas(_position_summaries, "block int, total string, low string").collect()
-    q_start = _opening_positions([r.asDict() for r in pos_rows])
-    cost_rows = data.mapInPandas(_cost_summaries(q_start, scale), "block int, a double, b double, zeros long").collect()
-    c_start, zeros_before = _opening_costs([r.asDict() for r in cost_rows])
-    return data.mapInPandas(_states(q_start, c_start, zeros_before, scale), LEDGER_STATE_SCHEMA)
+    transaction_date, transaction_type, qtty, price`` and ``key`` if given).
+
+    Without ``key`` all trades form one ledger in (date, id) order and the result adds
+    ``position``, ``avg_cost`` and ``episode`` (1 + number of earlier rows at position 0).
+    With ``key`` each key is folded on its own from position 0 and the result has
+    ``key`` and ``idx`` (0-based place of the trade within its key) instead of ``episode``.
+    ``exact`` keeps positions as exact decimals of ``scale`` places; otherwise they are
+    doubles, compared with 0 as doubles.
+    """
+    data = sorted_blocks(ledger, blocks, scale, key, exact)
+    pos_rows = [r.asDict() for r in data.mapInPandas(_position_summaries(exact, scale), _POSITION_SUMMARY).collect()]
+    pos_starts = _scan_positions(pos_rows, exact)
+    cost_rows = [r.asDict() for r in data.mapInPandas(_cost_summaries(pos_starts, exact, scale), _COST_SUMMARY).collect()]
+    cost_starts = _scan_costs(pos_rows, cost_rows)
+    schema = KEYED_STATE_SCHEMA if key else LEDGER_STATE_SCHEMA
+    return data.mapInPandas(_states(pos_starts, cost_starts, exact, scale, bool(key)), schema)

@@ -57,3 +57,14 @@ SELECT transaction_id, customer_id, transaction_date, transaction_amount, transa
 FROM tx_snapshots WHERE run_id <= '{as_of_run}'
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_date, run_id DESC) = 1
 """
+
+
+def over_curated(sql: str) -> str:
+    """Prefix a DuckDB query over ``curated`` with the curated relation as a CTE."""
+    cte = f"curated AS ({CURATED_TRANSACTIONS_SQL})"
+    stripped = sql.lstrip()
+    if stripped.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + cte + ", " + stripped[len("WITH RECURSIVE "):]
+    if stripped.upper().startswith("WITH "):
+        return "WITH " + cte + ", " + stripped[len("WITH "):]
+    return "WITH " + cte + " " + stripped
