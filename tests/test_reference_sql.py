@@ -1,0 +1,45 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the shared tables."""
+
+import datetime
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from tally import jobs
+from tally.oracle import reference_sql
+
+QUERIES = sorted(reference_sql())
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for n in ("tx_headers", "tx_details", "customer_feed", "tx_snapshots"):
+        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(sf001, n)}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_job_matches_reference_sql(spark, sf001, duck, name):
+    got = getattr(jobs, name)(spark, sf001).toPandas()
+    want = duck.execute(reference_sql()[name]).df()[list(got.columns)]
+    assert len(got) == len(want)
+    for c in got.columns:
+        sample = got[c].dropna()
+        if c != "landed_at" and len(sample) and isinstance(sample.iloc[0], datetime.date):
+            got[c] = pd.to_datetime(got[c]).dt.strftime("%Y-%m-%d")
+            want[c] = pd.to_datetime(want[c]).dt.strftime("%Y-%m-%d")
+    if "landed_at" in got:
+        got["landed_at"] = pd.to_datetime(got["landed_at"], utc=True).dt.strftime("%Y-%m-%d %H:%M:%S")
+        want["landed_at"] = pd.to_datetime(want["landed_at"], utc=True).dt.strftime("%Y-%m-%d %H:%M:%S")
+    a = got.sort_values(list(got.columns)).reset_index(drop=True)
+    b = want.sort_values(list(want.columns)).reset_index(drop=True)
+    for c in a.columns:
+        if a[c].dtype.kind == "f" or b[c].dtype.kind == "f":
+            close = (a[c] == b[c]) | ((a[c] - b[c]).abs() <= 1e-6 * (1 + b[c].abs()))
+            assert (close | (a[c].isna() & b[c].isna())).all(), c
+        else:
+            assert a[c].astype(str).tolist() == b[c].astype(str).tolist(), c
