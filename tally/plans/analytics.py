@@ -70,9 +70,11 @@ def approx_distinct_customers_by_month(tx: DataFrame, lg_config_k: int = 14) ->
 
     Sketches merge across partitions, so the aggregate never gathers a month's customers
     in one place.  With ``lg_config_k = 14`` the relative standard error is about 0.8%;
-    small months are counted in the sketch's exact coupon mode."""
+    small months are counted in the sketch's exact coupon mode.  Ids enter the sketch as
+    64-bit hashes, so an empty-string id counts as a customer like any other value."""
+    ids = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     sk = tx.groupBy(month_label("transaction_date").alias("month")).agg(
-        F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch"))
+        F.hll_sketch_agg(ids, lg_config_k).alias("_sketch"))
     est = F.hll_sketch_estimate("_sketch").cast("double")
     return sk.select("month", F.when(est < 1000, F.round(est)).otherwise(est).alias("approx_customers"))
 
