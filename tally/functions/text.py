@@ -11,6 +11,12 @@ from tally.schema import NULL_TOKENS
 # CR and NEL.  Written so that Java and RE2 regular expressions read it alike.
 WHITE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
 
+# The same set spelled out: tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space
+# mark, en quad .. hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,8 +29,10 @@ def nullify_tokens(c) -> Column:
 
 
 def trim_unicode(c) -> Column:
-    """Strip leading and trailing Unicode white space (tabs and no-break spaces included)."""
-    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Strip leading and trailing Unicode white space (tabs and no-break spaces included).
+
+    ``btrim`` with the explicit character set avoids a regular expression per value."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_customer_id(c, prefix: str = "C") -> Column:
@@ -34,4 +42,7 @@ def normalize_customer_id(c, prefix: str = "C") -> Column:
     zeros (``C000042`` -> ``C42``, ``C000`` -> ``C0``); any other shape stays trimmed.
     Null stays null.  The result is idempotent.
     """
-    return F.regexp_replace(trim_unicode(c), rf"^{prefix}0*([0-9]+)$", rf"{prefix}$1")
+    t = trim_unicode(c)
+    digits = F.ltrim(F.substring(t, len(prefix) + 1, 1 << 30), F.lit("0"))
+    unpadded = F.concat(F.lit(prefix), F.when(digits == "", F.lit("0")).otherwise(digits))
+    return F.when(t.rlike(rf"^{prefix}[0-9]+$"), unpadded).otherwise(t)

@@ -21,15 +21,18 @@ def estimated_bytes(df: DataFrame, string_columns: list[str], fixed_bytes_per_ro
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                   dim_size_bytes: int | None = None) -> DataFrame:
+                   max_broadcast_bytes: int | None = None, dim_size_bytes: int | None = None) -> DataFrame:
     """Join a fact table to a dimension keyed by ``on``.
 
-    The dimension is broadcast only when its measured size is under
-    ``max_broadcast_bytes``; a hot key on the fact side (one customer holding a large
-    share of rows) then costs nothing.  Beyond the bound it is a shuffle join, and
-    adaptive execution splits skewed fact partitions.
+    By default the choice is left to adaptive execution: both sides are planned as a
+    shuffle join, and once the dimension's shuffle output is measured, Spark broadcasts
+    it if it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it
+    stays a shuffle join whose skewed fact partitions (a hot customer) are split.  With
+    ``max_broadcast_bytes`` the dimension is measured up front (one aggregate job, or
+    ``dim_size_bytes`` when already known) and broadcast explicitly under that bound.
     """
+    if max_broadcast_bytes is None:
+        return fact.join(dim, on, how)
     if dim_size_bytes is None:
         dim_size_bytes = estimated_bytes(dim, [f.name for f in dim.schema.fields
                                               if f.dataType.simpleString() == "string"])

@@ -14,7 +14,9 @@ Order of steps (each matters for the result):
 
 Plan shape: the two keep-first windows hash-partition both feeds by ``transaction_id``,
 so their join needs no further shuffle; the customer dimension (one row per customer) is
-broadcast under a measured size bound, so a hot customer never concentrates in one task.
+joined with :func:`tally.operators.joins.join_dimension`: adaptive execution broadcasts it
+once its measured size is under the threshold, so a hot customer never concentrates in one
+task, and splits skewed partitions when it is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import normalize_customer_id, parse_iso_date, parse_number
 from tally.operators.dedup import keep_first
-from tally.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension
+from tally.operators.joins import join_dimension
 from tally.schema import CLEAN_COLUMNS, HEADER_COLUMNS, ORDER_COLUMNS, STATUSES, TRADE_TYPES
 
 FILE_ORDER = ORDER_COLUMNS
@@ -80,7 +82,7 @@ def is_valid() -> Column:
 def clean_transactions(headers: DataFrame, details: DataFrame, customers: DataFrame,
                        header_order: Sequence[str] = FILE_ORDER, detail_order: Sequence[str] = FILE_ORDER,
                        customer_order: Sequence[str] = FILE_ORDER, sort: bool = True,
-                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                       max_broadcast_bytes: int | None = None) -> DataFrame:
     """Clean transactions from bound feeds (see :mod:`tally.sources.feeds`).
 
     Returns the ten clean columns, one row per kept ``transaction_id``, ordered by
@@ -102,7 +104,7 @@ def clean_transactions(headers: DataFrame, details: DataFrame, customers: DataFr
 def classify_header_rows(headers: DataFrame, details: DataFrame, customers: DataFrame,
                          header_order: Sequence[str] = FILE_ORDER, detail_order: Sequence[str] = FILE_ORDER,
                          customer_order: Sequence[str] = FILE_ORDER,
-                         max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                         max_broadcast_bytes: int | None = None) -> DataFrame:
     """Every header row with the first cleaning rule it fails (``reason``), or null if it
     becomes a clean row.  Carries ``src_file``, ``src_line``, the raw id and the clean
     columns.  Clean rows plus quarantined rows always equal the header row count."""

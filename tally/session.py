@@ -26,6 +26,10 @@ def build_session(master: str | None = None, app_name: str = "tally", shuffle_pa
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Keep-first de-duplication filters row_number() == 1 over rare copies that sit in
+        # different files.  The window group limit would add a full map-side sort to drop
+        # almost nothing before the shuffle, so it is switched off.
+        "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
         "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:

@@ -13,18 +13,20 @@ from tally.oracle import reference_sql
 QUERIES = sorted(reference_sql())
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for n in ("tx_headers", "tx_details", "customer_feed", "tx_snapshots"):
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(sf001, n)}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(folder, n)}.parquet')")
+    return folder, con
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    got = getattr(jobs, name)(spark, sf001).toPandas()
+def test_job_matches_reference_sql(spark, tables, name):
+    folder, duck = tables
+    got = getattr(jobs, name)(spark, folder).toPandas()
     want = duck.execute(reference_sql()[name]).df()[list(got.columns)]
     assert len(got) == len(want)
     for c in got.columns:
