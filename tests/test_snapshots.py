@@ -118,3 +118,43 @@ def test_customer_upserts_by_file_equal_one_pass(spark):
     step = upsert_customer_dimension(step, feed.where(F.col("src_file") == "f2"))
     assert sorted(map(tuple, step.select(*customer_dimension_rows(feed).columns).collect())) == once
     assert [r for r in once if r[0] == "C1"][0][1:] == ("Ana", "a@example.com", "f1", 2, 2)
+
+
+def _write(path, header, rows):
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n")
+        for r in rows:
+            f.write(",".join(r) + "\n")
+
+
+def test_etl_from_csv_files(spark, scratch):
+    from tally.plans.cleaning import clean_transactions
+    from tally.sources.feeds import bind_feed, read_csv_feeds
+
+    raw_dir = f"{scratch}/raw"
+    import os
+    os.makedirs(raw_dir)
+    # Invented rows: a later file repeats T2 with another amount, T4 has a bad date,
+    # customer C01 is listed zero-padded, C7 is unknown.
+    _write(f"{raw_dir}/transactions_file1_20240101_000.csv",
+           "transaction_id,customer_id,transaction_date,transaction_amount,transaction_status",
+           [("T1", "C1", "2024-01-01", "10.50", "approved"), ("T2", "C7", "2024-01-01", "5", "pending"),
+            ("T4", "C1", "2024-02-30", "1", "approved")])
+    _write(f"{raw_dir}/transactions_file1_20240102_000.csv",
+           "transaction_status,transaction_amount,transaction_date,customer_id,transaction_id",
+           [("approved", "99", "2024-01-02", "C1", "T2"), ("rejected", "7", "2024-01-02", " C0001 ", "T3")])
+    _write(f"{raw_dir}/transactions_file2_20240102_000.csv", "transaction_id,transaction_type,qtty,price",
+           [("T1", "buy", "2", "5.25"), ("T2", "sell", "1", "5"), ("T3", "buy", "1", "7"), ("T4", "buy", "1", "1")])
+    _write(f"{raw_dir}/customers_file3_000.csv", "customer_id,customer_name,customer_email",
+           [("C01", "Ana", "ana@example.com")])
+    feeds = read_csv_feeds(spark, raw_dir)
+    lines = {(r["src_file"], r["src_line"]): r["transaction_id"] for r in feeds["headers"].collect()}
+    assert lines[("transactions_file1_20240102_000.csv", 3)] == "T3"
+    report = run_etl(spark, feeds, f"{scratch}/store", "20240103_000000").first()
+    assert (report["raw_records"], report["clean_records"], report["removed_records"]) == (5, 3, 2)
+    got = {r["transaction_id"]: r for r in scan_snapshots(spark, f"{scratch}/store").collect()}
+    assert got["T2"]["transaction_amount"] == 5.0 and got["T2"]["customer_name"] is None
+    assert got["T3"]["customer_id"] == "C1" and got["T3"]["customer_name"] == "Ana"
+    bound = [bind_feed(feeds[f], f) for f in ("headers", "details", "customers")]
+    assert sorted(map(tuple, clean_transactions(*bound).collect())) == sorted(
+        tuple(r[:-1]) for r in scan_snapshots(spark, f"{scratch}/store").collect())
