@@ -307,3 +307,8 @@ def monthly_approved_forecast(spark, d):
 
 def customer_segments(spark, d):
     return models.customer_segments(_curated(spark, d))
+
+
+def feed_landing_volume(spark, d):
+    f = _feeds(spark, d)
+    return quality.landing_volume(f["headers"], f["details"])

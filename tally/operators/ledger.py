@@ -45,7 +45,7 @@ _INT_LIMIT = float(2 ** 62)
 
 LEDGER_STATE_SCHEMA = (
     "transaction_id string, transaction_date date, transaction_type string, qtty double, price double, "
-    "position double, avg_cost double, episode long"
+    "position double, avg_cost double, episode long, position_units long"
 )
 KEYED_STATE_SCHEMA = (
     "key string, idx int, transaction_id string, transaction_date date, transaction_type string, qtty double, "
@@ -183,10 +183,12 @@ _POSITION_SUMMARY = ("block int, first_key string, last_key string, multi boolea
                      "last_end string, n_first long, n_last long")
 
 
-def _scan_positions(rows: list, exact: bool) -> dict[int, tuple]:
+def _scan_positions(rows: list, exact: bool, initial_q=None) -> dict[int, tuple]:
     """Opening (position, index) of each block's first segment, in block order."""
     zero = 0 if exact else 0.0
     carry_key, carry_q, carry_n, starts = object(), zero, 0, {}
+    if initial_q is not None:
+        carry_key, carry_q = None, initial_q
     for r in sorted(rows, key=lambda r: r["block"]):
         same = r["first_key"] == carry_key
         q0, n0 = (carry_q, carry_n) if same else (zero, 0)
@@ -217,10 +219,12 @@ def _cost_summaries(starts: dict[int, tuple], exact: bool, scale: int):
 _COST_SUMMARY = "block int, a_first double, b_first double, last_cost double, zeros long"
 
 
-def _scan_costs(pos_rows: list, cost_rows: list) -> dict[int, tuple]:
+def _scan_costs(pos_rows: list, cost_rows: list, initial_c=None, initial_zeros: int = 0) -> dict[int, tuple]:
     """Opening cost of each block's first segment and zero positions before the block."""
     info = {r["block"]: r for r in pos_rows}
-    carry_key, carry_c, zeros, starts = object(), 0.0, 0, {}
+    carry_key, carry_c, zeros, starts = object(), 0.0, initial_zeros, {}
+    if initial_c is not None:
+        carry_key, carry_c = None, initial_c
     for r in sorted(cost_rows, key=lambda r: r["block"]):
         p = info[r["block"]]
         c0 = carry_c if p["first_key"] == carry_key else 0.0
@@ -255,12 +259,13 @@ def _states(pos_starts: dict, cost_starts: dict, exact: bool, scale: int, keyed:
             is_zero = (q == 0).astype(np.int64)
             # Holding episode: 1 + zero positions strictly before the row.
             out["episode"] = 1 + zeros_before + np.cumsum(is_zero) - is_zero
+            out["position_units"] = q.astype(np.int64) if exact else np.zeros(len(q), dtype=np.int64)
         yield pd.DataFrame(out)
     return run
 
 
 def fold_ledger(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE,
-                key: str | None = None, exact: bool = True) -> DataFrame:
+                key: str | None = None, exact: bool = True, initial: tuple | None = None) -> DataFrame:
     """Unrounded state after every trade of ``ledger`` (columns ``transaction_id,
     transaction_date, transaction_type, qtty, price`` and ``key`` if given).
 
@@ -270,11 +275,18 @@ def fold_ledger(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAU
     ``key`` and ``idx`` (0-based place of the trade within its key) instead of ``episode``.
     ``exact`` keeps positions as exact decimals of ``scale`` places; otherwise they are
     doubles, compared with 0 as doubles.
+
+    ``initial`` continues an earlier fold of the trades before these (global ledger only):
+    ``(position_units, avg_cost, zero_rows)`` after the last earlier trade, with the
+    position in exact units and the number of earlier rows at position 0.
     """
+    if initial is not None and key:
+        raise ValueError("a starting state applies to the global ledger only")
+    q0, c0, z0 = initial if initial is not None else (None, None, 0)
     data = sorted_blocks(ledger, blocks, scale, key, exact)
     pos_rows = [r.asDict() for r in data.mapInPandas(_position_summaries(exact, scale), _POSITION_SUMMARY).collect()]
-    pos_starts = _scan_positions(pos_rows, exact)
+    pos_starts = _scan_positions(pos_rows, exact, q0)
     cost_rows = [r.asDict() for r in data.mapInPandas(_cost_summaries(pos_starts, exact, scale), _COST_SUMMARY).collect()]
-    cost_starts = _scan_costs(pos_rows, cost_rows)
+    cost_starts = _scan_costs(pos_rows, cost_rows, c0, z0)
     schema = KEYED_STATE_SCHEMA if key else LEDGER_STATE_SCHEMA
     return data.mapInPandas(_states(pos_starts, cost_starts, exact, scale, bool(key)), schema)

@@ -103,3 +103,20 @@ def test_per_key_scan_equals_the_array_function(spark):
     a = sorted(map(tuple, fold.unnest_fold_states(arrays, fold.fold_arrays(arrays)).collect()))
     b = sorted(map(tuple, fold.fold_per_key(trades, blocks=5).collect()))
     assert a == b
+
+
+def test_a_fold_continues_from_a_stored_state(spark):
+    rng = np.random.default_rng(9)
+    spec = [("buy" if rng.random() < 0.55 else "sell", float(np.round(rng.uniform(0.01, 30), 2)),
+             float(np.round(rng.uniform(1, 100), 2))) for _ in range(200)]
+    trades = _trades(spec)
+    whole = fold_ledger(_rows(spark, trades), blocks=4).orderBy("transaction_date", "transaction_id").collect()
+    cut = 120
+    last = whole[cut - 1]
+    zeros = sum(1 for r in whole[:cut] if r["position_units"] == 0)
+    rest = fold_ledger(_rows(spark, trades[cut:]), blocks=3,
+                       initial=(last["position_units"], last["avg_cost"], zeros)).orderBy(
+        "transaction_date", "transaction_id").collect()
+    assert [r["position_units"] for r in rest] == [r["position_units"] for r in whole[cut:]]
+    assert [r["episode"] for r in rest] == [r["episode"] for r in whole[cut:]]
+    assert np.allclose([r["avg_cost"] for r in rest], [r["avg_cost"] for r in whole[cut:]], rtol=1e-9, atol=1e-9)
