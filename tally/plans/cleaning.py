@@ -110,8 +110,10 @@ def classify_header_rows(headers: DataFrame, details: DataFrame, customers: Data
     columns.  Clean rows plus quarantined rows always equal the header row count."""
     raw_id = F.col("transaction_id")
     w = Window.partitionBy("transaction_id").orderBy(*header_order)
-    ranked = (headers.select(*HEADER_COLUMNS, *[c for c in header_order if c not in HEADER_COLUMNS])
-              .withColumn("_copy", F.when(raw_id.isNotNull(), F.row_number().over(w))))
+    rows = headers.select(*HEADER_COLUMNS, *[c for c in header_order if c not in HEADER_COLUMNS])
+    # Rows with a null id skip the window, so they never gather in one window partition.
+    ranked = (rows.where(raw_id.isNotNull()).withColumn("_copy", F.row_number().over(w))
+              .unionByName(rows.where(raw_id.isNull()).withColumn("_copy", F.lit(None).cast("int"))))
     first_details = keep_first(details, ["transaction_id"], list(detail_order)).select(
         "transaction_id", "transaction_type", "qtty", "price", F.lit(True).alias("_has_detail"))
     joined = ranked.join(first_details, "transaction_id", "left")

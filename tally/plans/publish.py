@@ -54,9 +54,9 @@ def publish_views(spark: SparkSession, snapshots_path: str, tables_root: str, da
     row_count`` as queried right after publishing."""
     db = database
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tables_root.rstrip('/')}/{db}.db'")
-    spark.sql(f"DROP VIEW IF EXISTS {db}.transactions_raw")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.transactions_raw USING parquet LOCATION '{snapshots_path}'")
-    spark.sql(f"REFRESH TABLE {db}.transactions_raw")
+    # An external table: dropping it to re-point it leaves the snapshot files alone.
+    spark.sql(f"DROP TABLE IF EXISTS {db}.transactions_raw")
+    spark.sql(f"CREATE TABLE {db}.transactions_raw USING parquet LOCATION '{snapshots_path}'")
     definitions = {
         "v_transactions": CURATED_VIEW_SQL,
         "v_aprovadas_por_mes": APPROVED_BY_MONTH_VIEW_SQL,
