@@ -1,13 +1,15 @@
 """Reference SQL (DuckDB) for the jobs whose result SQL can state, keyed by job name.
 
 Each query runs over the job's input tables registered as views under their table
-names (``tx_headers``, ``tx_details``, ``customer_feed``, ``tx_snapshots``).  The test
+names (``tx_headers``, ``tx_details``, ``customer_feed``, ``tx_snapshots``, and
+``orders``, ``lineitem``, ``customer`` for the adapter jobs).  The test
 suite compares every job with its query."""
 
 from __future__ import annotations
 
 from tally.plans import analytics, cleaning, dashboard, inventory, quality, views
 from tally.plans.curated import CURATED_TRANSACTIONS_SQL, over_curated, snapshot_as_of_sql
+from tally.sources.adapter import ADAPTER_CLEAN_TRANSACTIONS_SQL
 
 
 def reference_sql() -> dict[str, str]:
@@ -15,6 +17,10 @@ def reference_sql() -> dict[str, str]:
     raw_h, raw_d = cleaning.RAW_HEADERS_SQL, cleaning.RAW_DETAILS_SQL
     return {
         "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
+        "adapter_clean_transactions": ADAPTER_CLEAN_TRANSACTIONS_SQL,
+        "adapter_inventory_avg_cost": ("WITH curated AS (" + ADAPTER_CLEAN_TRANSACTIONS_SQL + "), "
+                                       + inventory.INVENTORY_AVG_COST_SQL.lstrip()[len("WITH RECURSIVE "):]).replace(
+            "WITH curated AS", "WITH RECURSIVE curated AS", 1),
         "dedup_feed_keep_first": (
             "SELECT transaction_id, customer_id, transaction_date, transaction_amount, transaction_status, src_file, "
             f"src_line FROM ({raw_h}) WHERE transaction_id IS NOT NULL "

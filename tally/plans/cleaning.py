@@ -43,12 +43,24 @@ def customer_dimension(customers: DataFrame, order: Sequence[str] = FILE_ORDER)
     return keep_first(normalized, ["customer_id"], list(order)).select("customer_id", "customer_name", "customer_email")
 
 
+def _as_number(df: DataFrame, c: str) -> Column:
+    if dict(df.dtypes)[c] == "string":
+        return parse_number(c)
+    value = F.col(c).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def _as_date(df: DataFrame, c: str) -> Column:
+    return parse_iso_date(c) if dict(df.dtypes)[c] == "string" else F.col(c).cast("date")
+
+
 def typed(df: DataFrame) -> DataFrame:
-    """Replace the string fields of joined feed rows by their parsed values."""
-    return (df.withColumn("transaction_date", parse_iso_date("transaction_date"))
-              .withColumn("transaction_amount", parse_number("transaction_amount"))
-              .withColumn("qtty", parse_number("qtty"))
-              .withColumn("price", parse_number("price")))
+    """Replace the fields of joined feed rows by their parsed values: text is parsed
+    strictly, already typed numbers and dates are cast (NaN counts as missing)."""
+    return (df.withColumn("transaction_date", _as_date(df, "transaction_date"))
+              .withColumn("transaction_amount", _as_number(df, "transaction_amount"))
+              .withColumn("qtty", _as_number(df, "qtty"))
+              .withColumn("price", _as_number(df, "price")))
 
 
 def _missing_field() -> Column:

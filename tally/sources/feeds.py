@@ -41,11 +41,13 @@ def require_columns(df: DataFrame, feed: str) -> None:
 def bind_feed(df: DataFrame, feed: str, keep: tuple[str, ...] = ("src_file", "src_line", "landed_at")) -> DataFrame:
     """Select the feed's business columns by name with null tokens nulled.
 
-    Every other value keeps its exact text.  ``keep`` lists bookkeeping columns carried
-    along when present.
+    Every other text value keeps its exact text.  Columns that arrive already typed (a
+    number or a date from a database extract) are kept as they are and only validated
+    later.  ``keep`` lists bookkeeping columns carried along when present.
     """
     require_columns(df, feed)
-    cols = [nullify_tokens(F.col(c).cast("string")).alias(c) for c in FEED_COLUMNS[feed]]
+    types = dict(df.dtypes)
+    cols = [(nullify_tokens(F.col(c)) if types[c] == "string" else F.col(c)).alias(c) for c in FEED_COLUMNS[feed]]
     cols += [F.col(c) for c in keep if c in df.columns]
     return df.select(*cols)
 

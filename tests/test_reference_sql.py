@@ -18,7 +18,7 @@ def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for n in ("tx_headers", "tx_details", "customer_feed", "tx_snapshots"):
+    for n in ("tx_headers", "tx_details", "customer_feed", "tx_snapshots", "orders", "lineitem", "customer"):
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(folder, n)}.parquet')")
     return folder, con
 
