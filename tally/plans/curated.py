@@ -17,9 +17,10 @@ from tally.sources.snapshots import snapshots_up_to
 
 
 def latest_row_order():
-    """Window order choosing the surviving copy of a transaction."""
-    rest = [c for c in CLEAN_COLUMNS if c not in ("transaction_id", "transaction_date")]
-    return [F.col("transaction_date").asc(), F.col("run_id").desc()] + [F.col(c).asc_nulls_first() for c in rest]
+    """Window order choosing the surviving copy of a transaction: earliest date, then
+    newest run.  Rows of one run with the same id are identical copies, so no further
+    tie-break is needed, and views that read a few columns only scan those columns."""
+    return [F.col("transaction_date").asc(), F.col("run_id").desc()]
 
 
 def winning_rows(snapshots: DataFrame) -> DataFrame:

@@ -30,29 +30,33 @@ def approved_by_month(tx: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("approved_count"), F.sum("transaction_amount").alias("total_amount")))
 
 
+def _volume(rows: DataFrame) -> DataFrame:
+    return (rows.where(F.col("transaction_status") == "approved").groupBy("customer_id", "customer_name")
+            .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("transaction_amount").alias("total_volume")))
+
+
 def customer_volume_between(tx: DataFrame, anchor, months: int = 3) -> DataFrame:
     """Approved count and volume per (customer_id, customer_name) in the ``months``
-    months up to ``anchor`` (a date, a date string or a Column); a null name is its own
-    group."""
-    if isinstance(anchor, (str, _dt.date)):
-        anchor = F.lit(anchor).cast("date")
+    months up to ``anchor`` (a date or a date string); a null name is its own group."""
+    anchor = F.lit(anchor).cast("date")
     d = F.col("transaction_date")
-    return (tx.where((F.col("transaction_status") == "approved") & (d >= window_start(anchor, months)) & (d <= anchor))
-            .groupBy("customer_id", "customer_name")
-            .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("transaction_amount").alias("total_volume")))
+    return _volume(tx.where((d >= window_start(anchor, months)) & (d <= anchor)))
 
 
 def customer_volume(tx: DataFrame, months: int = 3) -> DataFrame:
-    """Every customer active (approved) in the trailing window up to the latest date."""
-    return customer_volume_between(tx, latest_date(tx), months)
+    """Every customer active (approved) in the trailing window up to the latest date.
+
+    No row is later than the anchor (the table's own latest date), so only the lower
+    bound is tested, with one scalar subquery."""
+    return _volume(tx.where(F.col("transaction_date") >= window_start(latest_date(tx), months)))
 
 
 def avg_monthly_rejections(tx: DataFrame, months: int = 12) -> DataFrame:
     """Mean count of rejections per calendar month with any, over the trailing window,
     rounded to 2 decimals (halves away from zero).  One row; null when none."""
-    anchor = latest_date(tx)
     d = F.col("transaction_date")
-    per_month = (tx.where((F.col("transaction_status") == "rejected") & (d >= window_start(anchor, months)) & (d <= anchor))
+    # The anchor is the table's own latest date, so only the lower bound can exclude rows.
+    per_month = (tx.where((F.col("transaction_status") == "rejected") & (d >= window_start(latest_date(tx), months)))
                  .groupBy(month_label(d).alias("month")).agg(F.count(F.lit(1)).alias("rejections")))
     return per_month.agg(F.round(F.avg(F.col("rejections").cast("double")), 2).alias("avg_rejections_per_month"))
 
