@@ -312,3 +312,11 @@ def customer_segments(spark, d):
 def feed_landing_volume(spark, d):
     f = _feeds(spark, d)
     return quality.landing_volume(f["headers"], f["details"])
+
+
+def rejection_rate_by_amount_band(spark, d):
+    return analytics.rejection_rate_by_amount_band(_curated(spark, d))
+
+
+def snapshot_run_summary(spark, d):
+    return history.snapshot_run_summary(load_table(spark, d, "tx_snapshots"))

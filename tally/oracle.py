@@ -7,7 +7,7 @@ suite compares every job with its query."""
 
 from __future__ import annotations
 
-from tally.plans import analytics, cleaning, dashboard, inventory, quality, views
+from tally.plans import analytics, cleaning, dashboard, history, inventory, quality, views
 from tally.plans.curated import CURATED_TRANSACTIONS_SQL, over_curated, snapshot_as_of_sql
 from tally.sources.adapter import ADAPTER_CLEAN_TRANSACTIONS_SQL
 
@@ -55,4 +55,6 @@ def reference_sql() -> dict[str, str]:
         "customer_activity_span": over_curated(analytics.CUSTOMER_ACTIVITY_SPAN_SQL),
         "monthly_active_customers": over_curated(analytics.MONTHLY_ACTIVE_CUSTOMERS_SQL),
         "amount_outlier_flags": over_curated(analytics.AMOUNT_OUTLIER_FLAGS_SQL),
+        "rejection_rate_by_amount_band": over_curated(analytics.REJECTION_RATE_BY_AMOUNT_BAND_SQL),
+        "snapshot_run_summary": history.SNAPSHOT_RUN_SUMMARY_SQL,
     }

@@ -172,3 +172,26 @@ SELECT a.transaction_id, a.customer_id, a.transaction_amount, s.customer_mean, s
 FROM a JOIN s USING (customer_id)
 WHERE s.n >= 10 AND s.customer_stddev > 0 AND (a.transaction_amount - s.customer_mean) / s.customer_stddev > 3
 """
+
+
+def rejection_rate_by_amount_band(tx: DataFrame) -> DataFrame:
+    """Share of rejected transactions per amount band, bands being powers of ten
+    (band 2 holds amounts from 100 to under 1,000): ``band, lower_bound, transactions,
+    rejected, rejected_share``.  Checks how rejection grows with the amount before the
+    amount is used as a risk feature."""
+    amount = F.col("transaction_amount")
+    band = F.when(amount.isNotNull() & (amount > 0) & (amount < F.lit(float("inf"))),
+                  F.floor(F.log10(amount))).cast("int")
+    return (tx.where(band.isNotNull()).groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count_if(F.col("transaction_status") == "rejected").alias("rejected"))
+            .select("band", F.pow(F.lit(10.0), F.col("band")).alias("lower_bound"), "transactions", "rejected",
+                    (F.col("rejected") / F.col("transactions")).alias("rejected_share")))
+
+
+REJECTION_RATE_BY_AMOUNT_BAND_SQL = """
+SELECT CAST(floor(log10(transaction_amount)) AS INTEGER) AS band, pow(10.0, floor(log10(transaction_amount))) AS lower_bound,
+       count(*) AS transactions, count(*) FILTER (WHERE transaction_status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE transaction_status = 'rejected') / count(*) AS rejected_share
+FROM curated WHERE transaction_amount > 0 AND NOT isinf(transaction_amount) GROUP BY 1, 2
+"""

@@ -150,3 +150,23 @@ def maintain_customer_dimension(spark: SparkSession, customers: DataFrame, table
     upsert_customer_dimension(existing, customers).write.mode("errorifexists").parquet(f"{table_root}/v={version}")
     return spark.read.parquet(f"{table_root}/v={version}").select(
         "customer_id", "customer_name", "customer_email", "src_file", "src_line", "listings")
+
+
+def snapshot_run_summary(snapshots: DataFrame) -> DataFrame:
+    """Per run: stored rows, distinct transactions, first and last date and total amount
+    of its distinct rows, to audit each run against its report."""
+    distinct = snapshots.select(*CLEAN_COLUMNS, "run_id").distinct()
+    stored = snapshots.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored_rows"))
+    per_run = distinct.groupBy("run_id").agg(
+        F.count_distinct("transaction_id").alias("transactions"), F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"), F.sum("transaction_amount").alias("total_amount"))
+    return stored.join(per_run, "run_id")
+
+
+SNAPSHOT_RUN_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM tx_snapshots),
+s AS (SELECT run_id, count(*) AS stored_rows FROM tx_snapshots GROUP BY 1)
+SELECT s.run_id, s.stored_rows, count(DISTINCT d.transaction_id) AS transactions, min(d.transaction_date) AS first_date,
+       max(d.transaction_date) AS last_date, sum(d.transaction_amount) AS total_amount
+FROM s JOIN d USING (run_id) GROUP BY 1, 2
+"""

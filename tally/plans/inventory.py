@@ -8,12 +8,11 @@ approved trades of all customers are folded together in (date, id) order by
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import month_label, round_cents
+from tally.operators.filters import date_range_filter
 from tally.operators.ledger import DEFAULT_SCALE, fold_ledger
 
 LEDGER_COLUMNS = ("transaction_id", "transaction_date", "transaction_type", "qtty", "price", "position", "avg_cost")
@@ -52,17 +51,9 @@ def inventory_avg_cost(tx: DataFrame, blocks: int | None = None) -> DataFrame:
     return rounded(ledger_states(tx, blocks))
 
 
-def _date(value) -> F.Column:
-    return F.lit(value).cast("date") if isinstance(value, (str, _dt.date)) else value
-
-
 def in_date_range(df: DataFrame, start=None, end=None, column: str = "transaction_date") -> DataFrame:
     """Inclusive date-range filter; a missing bound is open."""
-    if start is not None:
-        df = df.where(F.col(column) >= _date(start))
-    if end is not None:
-        df = df.where(F.col(column) <= _date(end))
-    return df
+    return date_range_filter(df, start, end, column)
 
 
 def inventory_avg_cost_in_range(ledger: DataFrame, start="2024-01-01", end="2024-06-30") -> DataFrame:

@@ -158,3 +158,22 @@ def test_etl_from_csv_files(spark, scratch):
     bound = [bind_feed(feeds[f], f) for f in ("headers", "details", "customers")]
     assert sorted(map(tuple, clean_transactions(*bound).collect())) == sorted(
         tuple(r[:-1]) for r in scan_snapshots(spark, f"{scratch}/store").collect())
+
+
+def test_publish_views_by_name(spark, scratch, sf001):
+    import os
+
+    from tally import jobs
+    from tally.plans.publish import publish_views
+
+    path = os.path.join(sf001, "tx_snapshots.parquet")
+    first = {r["view_name"]: r["row_count"] for r in publish_views(spark, path, scratch, "tally_test").collect()}
+    assert first == {"v_transactions": jobs.curated_transactions(spark, sf001).count(),
+                     "v_aprovadas_por_mes": jobs.approved_by_month(spark, sf001).count(),
+                     "v_top_cliente_3m": jobs.customer_volume(spark, sf001).count(),
+                     "v_media_rejeicoes_mes": 1,
+                     "v_preco_medio_estoque": jobs.inventory_avg_cost(spark, sf001).count()}
+    again = {r["view_name"]: r["row_count"] for r in publish_views(spark, path, scratch, "tally_test").collect()}
+    assert again == first
+    got = spark.sql("SELECT avg_rejections_per_month FROM tally_test.v_media_rejeicoes_mes").first()[0]
+    assert got == jobs.avg_monthly_rejections(spark, sf001).first()[0]
