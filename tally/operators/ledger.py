@@ -156,29 +156,61 @@ class _Block:
         return int((self.seg == self.seg[-1]).sum())
 
 
-def _whole(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    parts = [p for p in batches if not p.empty]
-    return pd.concat(parts, ignore_index=True) if parts else None
+def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (p for p in batches if not p.empty)
+
+
+def _segment_ends(blk: _Block) -> np.ndarray:
+    """Index of the last row of each segment of a batch."""
+    ends = np.flatnonzero(np.r_[blk.starts[1:], True])
+    return ends
 
 
 def _position_summaries(exact: bool, scale: int):
+    """One summary row per block, streaming over its Arrow batches.
+
+    The first key segment is summarized by its running-sum total and minimum (which
+    compose across batches as ``(S, M) + (s, m) = (S + s, min(M, S + m))``); a later
+    segment starts from position 0, so its end position is known inside the block."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _whole(batches)
-        if pdf is None:
-            return
-        blk = _Block(pdf, exact, scale)
-        nf = blk.first_len()
-        last_end = ""
-        if blk.multi:
-            _, q = blk.positions(0 if exact else 0.0)
-            last_end = repr(q[-1].item())
-        yield pd.DataFrame({
-            "block": [blk.block], "first_key": [blk.first_key], "last_key": [blk.last_key], "multi": [blk.multi],
-            "s_first": [repr(blk.s[nf - 1].item())], "m_first": [repr(blk.m[nf - 1].item())],
-            "last_end": [last_end], "n_first": [nf], "n_last": [blk.last_len()]})
+        zero = 0 if exact else 0.0
+        block = first_key = last_key = None
+        multi = False
+        s_first, m_first, n_first = zero, None, 0
+        last_end, n_last = zero, 0
+        for pdf in _batches(batches):
+            blk = _Block(pdf, exact, scale)
+            ends = _segment_ends(blk)
+            if block is None:
+                block, first_key, last_key = blk.block, blk.first_key, blk.first_key
+            for i, e in enumerate(ends):
+                seg_start = 0 if i == 0 else ends[i - 1] + 1
+                key = pdf["key"].iloc[seg_start]
+                total, low, count = blk.s[e], blk.m[e], int(e - seg_start + 1)
+                continues = i == 0 and key == last_key
+                if continues and not multi:
+                    m_first = low + s_first if m_first is None else min(m_first, s_first + low)
+                    s_first = s_first + total
+                    n_first += count
+                elif continues:
+                    last_end = total + max(last_end, -low)
+                    n_last += count
+                else:
+                    multi, last_key = True, key
+                    last_end, n_last = total + max(zero, -low), count
+        if block is not None:
+            yield pd.DataFrame({
+                "block": [block], "first_key": [first_key], "last_key": [last_key], "multi": [multi],
+                "s_first": [repr(_plain(s_first))], "m_first": [repr(_plain(m_first))],
+                "last_end": [repr(_plain(last_end)) if multi else ""], "n_first": [n_first],
+                "n_last": [n_last if multi else n_first]})
     return run
 
 
+def _plain(x):
+    return x.item() if hasattr(x, "item") else x
+
+
 _POSITION_SUMMARY = ("block int, first_key string, last_key string, multi boolean, s_first string, m_first string, "
                      "last_end string, n_first long, n_last long")
 
@@ -202,17 +234,43 @@ def _scan_positions(rows: list, exact: bool, initial_q=None) -> dict[int, tuple]
     return starts
 
 
+class _Carry:
+    """Position, cost map and counters carried from one Arrow batch to the next."""
+
+    def __init__(self, key, q):
+        self.key, self.q = key, q
+
+    def opening(self, blk: _Block, exact: bool):
+        zero = 0 if exact else 0.0
+        return self.q if blk.first_key == self.key else zero
+
+
 def _cost_summaries(starts: dict[int, tuple], exact: bool, scale: int):
+    """Per block: the cost map of its first key segment, the final cost of its last
+    segment (which starts from cost 0 inside the block) and its zero positions."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _whole(batches)
-        if pdf is None:
-            return
-        blk = _Block(pdf, exact, scale)
-        prev, q = blk.positions(starts[blk.block][0])
-        A, B = affine_prefix(*blk.maps(prev, q))
-        nf = blk.first_len()
-        yield pd.DataFrame({"block": [blk.block], "a_first": [A[nf - 1]], "b_first": [B[nf - 1]],
-                            "last_cost": [B[-1]], "zeros": [int((q == 0).sum())]})
+        block, carry = None, None
+        comp_a, comp_b, first_map, zeros = 1.0, 0.0, None, 0
+        for pdf in _batches(batches):
+            blk = _Block(pdf, exact, scale)
+            if block is None:
+                block = blk.block
+                carry = _Carry(blk.first_key, starts[block][0])
+            prev, q = blk.positions(carry.opening(blk, exact))
+            A, B = affine_prefix(*blk.maps(prev, q))
+            if first_map is None:
+                fresh = np.flatnonzero(blk.starts[1:]) + 1 if blk.first_key == carry.key else np.array([0])
+                if len(fresh):
+                    e = fresh[0] - 1
+                    first_map = (A[e] * comp_a, A[e] * comp_b + B[e]) if e >= 0 else (comp_a, comp_b)
+            comp_a, comp_b = A[-1] * comp_a, A[-1] * comp_b + B[-1]
+            zeros += int((q == 0).sum())
+            carry = _Carry(blk.last_key, q[-1])
+        if block is not None:
+            if first_map is None:
+                first_map = (comp_a, comp_b)
+            yield pd.DataFrame({"block": [block], "a_first": [first_map[0]], "b_first": [first_map[1]],
+                                "last_cost": [comp_b], "zeros": [zeros]})
     return run
 
 
@@ -239,28 +297,36 @@ def _scan_costs(pos_rows: list, cost_rows: list, initial_c=None, initial_zeros:
 
 def _states(pos_starts: dict, cost_starts: dict, exact: bool, scale: int, keyed: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _whole(batches)
-        if pdf is None:
-            return
-        blk = _Block(pdf, exact, scale)
-        q_first, n_first = pos_starts[blk.block]
-        c_first, zeros_before = cost_starts[blk.block]
-        prev, q = blk.positions(q_first)
-        A, B = affine_prefix(*blk.maps(prev, q))
-        cost = A * c_first + B
-        out = {"transaction_id": pdf["transaction_id"], "transaction_date": pdf["transaction_date"],
-               "transaction_type": pdf["transaction_type"], "qtty": pdf["qtty"], "price": pdf["price"],
-               "position": blk.as_float(q), "avg_cost": cost}
-        if keyed:
-            idx = pd.Series(np.ones(len(q), dtype=np.int64)).groupby(blk.seg).cumsum().to_numpy() - 1
-            idx = idx + np.where(blk.seg == 0, n_first, 0)
-            out = {"key": pdf["key"], "idx": idx.astype(np.int32), **out}
-        else:
-            is_zero = (q == 0).astype(np.int64)
-            # Holding episode: 1 + zero positions strictly before the row.
-            out["episode"] = 1 + zeros_before + np.cumsum(is_zero) - is_zero
-            out["position_units"] = q.astype(np.int64) if exact else np.zeros(len(q), dtype=np.int64)
-        yield pd.DataFrame(out)
+        carry = None
+        cost = 0.0
+        for pdf in _batches(batches):
+            blk = _Block(pdf, exact, scale)
+            if carry is None:
+                q_first, n_first = pos_starts[blk.block]
+                cost, zeros = cost_starts[blk.block]
+                carry = _Carry(blk.first_key, q_first)
+                count = n_first
+            same = blk.first_key == carry.key
+            prev, q = blk.positions(carry.opening(blk, exact))
+            A, B = affine_prefix(*blk.maps(prev, q))
+            c = A * (cost if same else 0.0) + B
+            out = {"transaction_id": pdf["transaction_id"], "transaction_date": pdf["transaction_date"],
+                   "transaction_type": pdf["transaction_type"], "qtty": pdf["qtty"], "price": pdf["price"],
+                   "position": blk.as_float(q), "avg_cost": c}
+            if keyed:
+                idx = pd.Series(np.ones(len(q), dtype=np.int64)).groupby(blk.seg).cumsum().to_numpy() - 1
+                idx = idx + np.where(blk.seg == 0, count if same else 0, 0)
+                out = {"key": pdf["key"], "idx": idx.astype(np.int32), **out}
+                count = int(idx[-1]) + 1
+            else:
+                is_zero = (q == 0).astype(np.int64)
+                # Holding episode: 1 + zero positions strictly before the row.
+                out["episode"] = 1 + zeros + np.cumsum(is_zero) - is_zero
+                out["position_units"] = q.astype(np.int64) if exact else np.zeros(len(q), dtype=np.int64)
+                zeros += int(is_zero.sum())
+            cost = float(c[-1])
+            carry = _Carry(blk.last_key, q[-1])
+            yield pd.DataFrame(out)
     return run
 
 

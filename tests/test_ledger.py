@@ -120,3 +120,34 @@ def test_a_fold_continues_from_a_stored_state(spark):
     assert [r["position_units"] for r in rest] == [r["position_units"] for r in whole[cut:]]
     assert [r["episode"] for r in rest] == [r["episode"] for r in whole[cut:]]
     assert np.allclose([r["avg_cost"] for r in rest], [r["avg_cost"] for r in whole[cut:]], rtol=1e-9, atol=1e-9)
+
+
+def test_small_arrow_batches_carry_state_across_batches(spark):
+    rng = np.random.default_rng(11)
+    spec = [("buy" if rng.random() < 0.55 else "sell", float(np.round(rng.uniform(0.01, 40), 2)),
+             float(np.round(rng.uniform(1, 300), 2))) for _ in range(300)]
+    trades = _trades(spec)
+    keyed_rows = []
+    for i in range(240):
+        keyed_rows.append((f"C{rng.integers(0, 3)}", f"T{i:04d}", dt.date(2024, 1, 1) + dt.timedelta(days=int(rng.integers(0, 30))),
+                           "buy" if rng.random() < 0.6 else "sell", float(np.round(rng.uniform(0.1, 9), 1)),
+                           float(np.round(rng.uniform(1, 99), 2))))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for blocks in (1, 3):
+            got = _fold(spark, trades, blocks)
+            want = sequential(trades)
+            assert [p for p, _ in got] == [p for p, _ in want]
+            assert np.allclose([c for _, c in got], [c for _, c in want], rtol=1e-9, atol=1e-9)
+            episodes = [r["episode"] for r in fold_ledger(_rows(spark, trades), blocks=blocks)
+                        .orderBy("transaction_date", "transaction_id").collect()]
+            zeros = np.cumsum([p == 0 for p, _ in want])
+            assert episodes == [1 + int(z) - int(p == 0) for z, (p, _) in zip(zeros, want)]
+        keyed = spark.createDataFrame(keyed_rows, "customer_id string, " + SCHEMA)
+        arrays = fold.ordered_trade_arrays(keyed)
+        a = sorted(map(tuple, fold.unnest_fold_states(arrays, fold.fold_arrays(arrays)).collect()))
+        for blocks in (1, 2, 5):
+            assert sorted(map(tuple, fold.fold_per_key(keyed, blocks=blocks).collect())) == a
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
