@@ -120,3 +120,22 @@ def test_removed_rows_add_up(spark, sf001):
     h, d, c = load_feeds(spark, sf001)
     removed = sum(r["removed_rows"] for r in removal_reason_counts(quarantine_invalid_rows(h, d, c)).collect())
     assert h.count() - clean_transactions(h, d, c).count() == removed
+
+
+def test_salted_dimension_join_gives_the_same_rows(spark, sf001):
+    from tally.operators.joins import join_dimension, salted_join
+
+    h, d, c = load_feeds(spark, sf001)
+    want = sorted(map(tuple, clean_transactions(h, d, c, sort=False).collect()))
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert sorted(map(tuple, clean_transactions(h, d, c, sort=False).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    fact = spark.createDataFrame([("C1", i) for i in range(50)] + [("C2", 1), (None, 2)], "k string, v int")
+    dim = spark.createDataFrame([("C1", "a")], "k string, name string")
+    for how in ("left", "inner", "left_anti", "left_semi"):
+        assert sorted(map(tuple, salted_join(fact, dim, "k", how, 4).collect()), key=str) == sorted(
+            map(tuple, fact.join(dim, "k", how).collect()), key=str)
+    assert join_dimension(fact, dim, "k", "left", max_broadcast_bytes=1 << 20).count() == 52
