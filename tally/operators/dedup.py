@@ -22,8 +22,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.where(key_ok).withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
-
-
-def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Alias of :func:`keep_first` for readability in reports."""
-    return keep_first(df, keys, order)

@@ -12,7 +12,8 @@ from tally.functions import normalize_customer_id
 from tally.operators.dedup import keep_first
 from tally.plans.curated import latest_row_order, with_total_value
 from tally.schema import CLEAN_COLUMNS
-from tally.sources.snapshots import SnapshotStore, _FileSystem
+from tally.sources.files import HadoopFiles
+from tally.sources.snapshots import SnapshotStore
 
 
 def snapshot_run_diff(snapshots: DataFrame) -> DataFrame:
@@ -20,8 +21,11 @@ def snapshot_run_diff(snapshots: DataFrame) -> DataFrame:
     previous run's distinct rows, and rows the run stored more than once.
 
     Each run's distinct rows are keyed by (next run, id) on the previous side and (run,
-    id) on the current side, so one full outer join compares every consecutive pair."""
-    distinct = snapshots.select(*CLEAN_COLUMNS, "run_id").distinct()
+    id) on the current side, so one full outer join compares every consecutive pair.
+    Rows of one run with the same id are identical copies, so a run's distinct rows are
+    its distinct (run, id) pairs: de-duplicating on those two columns partitions the rows
+    the way the join needs them."""
+    distinct = snapshots.select(*CLEAN_COLUMNS, "run_id").dropDuplicates(["run_id", "transaction_id"])
     runs = snapshots.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     runs = runs.withColumn("_next", F.lead("run_id").over(Window.orderBy("run_id")))  # one row per run
     row = F.struct(*[c for c in CLEAN_COLUMNS if c != "transaction_id"])
@@ -57,7 +61,7 @@ def compact_snapshot_history(spark: SparkSession, root: str, files_per_run: int
     folders are kept under ``root/_replaced`` for the operator to remove.  A second
     compaction finds nothing to drop and rewrites the same rows."""
     store = SnapshotStore(spark, root)
-    fs = _FileSystem(spark, store.root)
+    fs = HadoopFiles(spark, store.root)
     results = []
     for run_id in store.published_runs():
         rows = spark.read.schema(store.scan().drop("run_id").schema).parquet(store.run_folder(run_id))
@@ -96,7 +100,7 @@ def upsert_curated_runs(spark: SparkSession, snapshots: DataFrame, table_root: s
     Each merge writes a new table version ``v=<n>`` and records the merged run in
     ``_merged/<run_id>``; runs already recorded are skipped, so re-running is idempotent.
     Returns the final table with ``total_value`` and the kept row's ``run_id``."""
-    fs = _FileSystem(spark, table_root)
+    fs = HadoopFiles(spark, table_root)
     runs = [r["run_id"] for r in snapshots.select("run_id").distinct().orderBy("run_id").collect()]
     versions = sorted(int(n.split("=", 1)[1]) for n in fs.list_names() if n.startswith("v="))
     merged = set(fs.list_names("_merged"))
@@ -143,7 +147,7 @@ def upsert_customer_dimension(existing: DataFrame | None, customers: DataFrame)
 def maintain_customer_dimension(spark: SparkSession, customers: DataFrame, table_root: str) -> DataFrame:
     """Upsert ``customers`` into the dimension persisted under ``table_root`` (a new
     version per upsert) and return the stored result."""
-    fs = _FileSystem(spark, table_root)
+    fs = HadoopFiles(spark, table_root)
     versions = sorted(int(n.split("=", 1)[1]) for n in fs.list_names() if n.startswith("v="))
     existing = spark.read.parquet(f"{table_root}/v={versions[-1]}") if versions else None
     version = (versions[-1] if versions else 0) + 1

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.schema import CLEAN_COLUMNS, RUN_ID_FORMAT, SNAPSHOT_SCHEMA
+from tally.sources.files import HadoopFiles
 
 
 class SnapshotExistsError(RuntimeError):
@@ -34,51 +35,13 @@ def new_run_id(now: datetime | None = None) -> str:
     return (now or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
 
 
-class _FileSystem:
-    """Minimal Hadoop file-system access through the session's JVM."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._root = self._Path(root)
-        self.fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path(self, *parts: str):
-        p = self._root
-        for part in parts:
-            p = self._Path(p, part)
-        return p
-
-    def exists(self, *parts: str) -> bool:
-        return self.fs.exists(self.path(*parts))
-
-    def mkdirs(self, *parts: str) -> None:
-        self.fs.mkdirs(self.path(*parts))
-
-    def rename(self, src, dst) -> bool:
-        return self.fs.rename(src, dst)
-
-    def write_text(self, text: str, *parts: str) -> None:
-        out = self.fs.create(self.path(*parts), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def list_names(self, *parts: str) -> list[str]:
-        p = self.path(*parts)
-        if not self.fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(p))
-
-
 class SnapshotStore:
     """Append-only store of run snapshots under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
+        self._fs = HadoopFiles(spark, self.root)
 
     def run_folder(self, run_id: str) -> str:
         return f"{self.root}/run_id={run_id}"
