@@ -57,4 +57,5 @@ def reference_sql() -> dict[str, str]:
         "amount_outlier_flags": over_curated(analytics.AMOUNT_OUTLIER_FLAGS_SQL),
         "rejection_rate_by_amount_band": over_curated(analytics.REJECTION_RATE_BY_AMOUNT_BAND_SQL),
         "snapshot_run_summary": history.SNAPSHOT_RUN_SUMMARY_SQL,
+        "snapshot_run_diff": history.SNAPSHOT_RUN_DIFF_SQL,
     }

@@ -174,3 +174,28 @@ SELECT s.run_id, s.stored_rows, count(DISTINCT d.transaction_id) AS transactions
        max(d.transaction_date) AS last_date, sum(d.transaction_amount) AS total_amount
 FROM s JOIN d USING (run_id) GROUP BY 1, 2
 """
+
+
+SNAPSHOT_RUN_DIFF_SQL = """
+WITH d AS (SELECT DISTINCT * FROM tx_snapshots),
+runs AS (SELECT run_id, count(*) AS n, lag(run_id) OVER (ORDER BY run_id) AS prev FROM tx_snapshots GROUP BY run_id),
+cur AS (SELECT r.run_id, d.* EXCLUDE (run_id) FROM runs r JOIN d ON d.run_id = r.run_id),
+old AS (SELECT r.run_id, d.* EXCLUDE (run_id) FROM runs r JOIN d ON d.run_id = r.prev),
+j AS (
+  SELECT coalesce(c.run_id, o.run_id) AS run_id, c.transaction_id AS cid, o.transaction_id AS oid,
+         (c.customer_id IS NOT DISTINCT FROM o.customer_id AND c.transaction_date IS NOT DISTINCT FROM o.transaction_date
+          AND c.transaction_amount IS NOT DISTINCT FROM o.transaction_amount
+          AND c.transaction_status IS NOT DISTINCT FROM o.transaction_status
+          AND c.transaction_type IS NOT DISTINCT FROM o.transaction_type AND c.qtty IS NOT DISTINCT FROM o.qtty
+          AND c.price IS NOT DISTINCT FROM o.price AND c.customer_name IS NOT DISTINCT FROM o.customer_name
+          AND c.customer_email IS NOT DISTINCT FROM o.customer_email) AS same
+  FROM cur c FULL OUTER JOIN old o ON c.run_id = o.run_id AND c.transaction_id = o.transaction_id)
+SELECT r.run_id,
+       count(*) FILTER (WHERE j.oid IS NULL AND j.cid IS NOT NULL) AS added,
+       count(*) FILTER (WHERE j.cid IS NULL AND j.oid IS NOT NULL) AS removed,
+       count(*) FILTER (WHERE j.cid IS NOT NULL AND j.oid IS NOT NULL AND NOT j.same) AS changed,
+       count(*) FILTER (WHERE j.cid IS NOT NULL AND j.oid IS NOT NULL AND j.same) AS unchanged,
+       r.n - (SELECT count(*) FROM d WHERE d.run_id = r.run_id) AS repeated_rows
+FROM runs r LEFT JOIN j ON j.run_id = r.run_id
+GROUP BY r.run_id, r.n
+"""
