@@ -16,6 +16,7 @@ def reference_sql() -> dict[str, str]:
     volume = "SELECT * FROM (" + views.CUSTOMER_VOLUME_SQL + ")"
     raw_h, raw_d = cleaning.RAW_HEADERS_SQL, cleaning.RAW_DETAILS_SQL
     return {
+        **quality.quality_reference_sql(),
         "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
         "adapter_clean_transactions": ADAPTER_CLEAN_TRANSACTIONS_SQL,
         "adapter_inventory_avg_cost": ("WITH curated AS (" + ADAPTER_CLEAN_TRANSACTIONS_SQL + "), "
