@@ -25,7 +25,7 @@ Plan: range-partition the ledger by (date, id) into contiguous blocks -- samplin
 a hot day by id -- sort inside each block and checkpoint it to the shared checkpoint
 folder, which cuts the lineage and pins the blocks.  Three narrow passes follow
 (``mapInPandas``, vectorized with numpy): position summaries, cost summaries, final
-states.  Between passes only one summary row per block reaches the driver, where the
+states.  Between passes only one summary row per block reaches the Spark driver, where the
 block summaries are scanned in order.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs whose result SQL can state, keyed by job name.
+"""Expected-result SQL (DuckDB) for the jobs whose result SQL can state, keyed by job name.
 
 Each query runs over the job's input tables registered as views under their table
 names (``tx_headers``, ``tx_details``, ``customer_feed``, ``tx_snapshots``, and
@@ -12,11 +12,11 @@ from tally.plans.curated import CURATED_TRANSACTIONS_SQL, over_curated, snapshot
 from tally.sources.adapter import ADAPTER_CLEAN_TRANSACTIONS_SQL
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     volume = "SELECT * FROM (" + views.CUSTOMER_VOLUME_SQL + ")"
     raw_h, raw_d = cleaning.RAW_HEADERS_SQL, cleaning.RAW_DETAILS_SQL
     return {
-        **quality.quality_reference_sql(),
+        **quality.quality_expected_sql(),
         "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
         "adapter_clean_transactions": ADAPTER_CLEAN_TRANSACTIONS_SQL,
         "adapter_inventory_avg_cost": ("WITH curated AS (" + ADAPTER_CLEAN_TRANSACTIONS_SQL + "), "

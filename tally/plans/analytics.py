@@ -138,7 +138,7 @@ def sampled_status_share(tx: DataFrame, fraction: float = 0.1, seed: int = 7) ->
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``curated``.
+# Expected-result SQL (DuckDB) over ``curated``.
 
 STATUS_SHARE_BY_MONTH_SQL = """
 SELECT strftime(transaction_date, '%Y-%m') AS month, transaction_status, count(*) AS transaction_count,

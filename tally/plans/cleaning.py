@@ -179,7 +179,7 @@ def customer_id_map(headers: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the cleaning job returns, over the feed tables
+# Expected-result SQL (DuckDB) stating what the cleaning job returns, over the feed tables
 # tx_headers, tx_details and customer_feed.  Tests compare the Spark plans with it.
 
 _TOKENS_SQL = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None')"

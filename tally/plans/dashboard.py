@@ -112,7 +112,7 @@ def dashboard_refresh(tx: DataFrame, ledger: DataFrame, start=None, end=None, ou
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``curated``.
+# Expected-result SQL (DuckDB) over ``curated``.
 
 KPI_TOTAL_SQL = "SELECT count(*) AS total_transactions FROM curated"
 KPI_APPROVED_SQL = ("SELECT count(*) FILTER (WHERE transaction_status = 'approved') AS approved_transactions "

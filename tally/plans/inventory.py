@@ -95,7 +95,7 @@ def position_zero_episodes(states: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the sequential fold as a recursive query over ``curated``.
+# Expected-result SQL (DuckDB): the sequential fold as a recursive query over ``curated``.
 
 INVENTORY_AVG_COST_SQL = """
 WITH RECURSIVE ranked AS (

@@ -62,7 +62,7 @@ def avg_monthly_rejections(tx: DataFrame, months: int = 12) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a ``curated`` relation (see CURATED_TRANSACTIONS_SQL).
+# Expected-result SQL (DuckDB) over a ``curated`` relation (see CURATED_TRANSACTIONS_SQL).
 
 APPROVED_BY_MONTH_SQL = """
 SELECT strftime(transaction_date, '%Y-%m') AS month, count(*) AS approved_count, sum(transaction_amount) AS total_amount

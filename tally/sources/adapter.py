@@ -56,7 +56,7 @@ def customers_from_customer(customer: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the cleaned adapter feeds over orders, lineitem and customer:
+# Expected-result SQL (DuckDB) of the cleaned adapter feeds over orders, lineitem and customer:
 # the cleaning rules reduce to first detail per order, the joins and the domain checks.
 ADAPTER_CLEAN_TRANSACTIONS_SQL = """
 WITH h AS (

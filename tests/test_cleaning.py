@@ -1,4 +1,4 @@
-"""Cleaning rules on rows built here, plus the reference SQL on the shared tables."""
+"""Cleaning rules on rows built here, plus the expected-result SQL on the shared tables."""
 
 import os
 
@@ -103,7 +103,7 @@ def _duck(tables_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_clean_transactions_matches_reference_sql(spark, data_root, folder):
+def test_clean_transactions_matches_expected_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     got = clean_transactions(*load_feeds(spark, tables)).toPandas()
     want = _duck(tables).execute(CLEAN_TRANSACTIONS_SQL).df()

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the shared tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB on the shared tables."""
 
 import datetime
 import os
@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from tally import jobs
-from tally.oracle import reference_sql
+from tally.oracle import expected_sql
 
-QUERIES = sorted(reference_sql())
+QUERIES = sorted(expected_sql())
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -24,10 +24,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, duck = tables
     got = getattr(jobs, name)(spark, folder).toPandas()
-    want = duck.execute(reference_sql()[name]).df()[list(got.columns)]
+    want = duck.execute(expected_sql()[name]).df()[list(got.columns)]
     assert len(got) == len(want)
     for c in got.columns:
         sample = got[c].dropna()

@@ -14,7 +14,7 @@ SCHEMA = "transaction_id string, transaction_date date, transaction_type string,
 
 
 def sequential(trades, exact=True):
-    """Reference fold, one trade at a time."""
+    """Sequential fold, one trade at a time."""
     pos, cost, out = (Decimal(0) if exact else 0.0), 0.0, []
     for _, _, t, q, p in trades:
         qv = Decimal(repr(q)) if exact else q

@@ -1,4 +1,4 @@
-"""Properties checked against plain-Python reference implementations and plan checks."""
+"""Properties checked against plain-Python implementations and plan checks."""
 
 import contextlib
 import datetime as dt
@@ -62,20 +62,20 @@ def _apply(spark, values, fn):
     return [r["x"] for r in df.select("i", fn(F.col("v")).alias("x")).orderBy("i").collect()]
 
 
-def test_normalize_matches_reference_and_is_idempotent(spark):
+def test_normalize_matches_python_and_is_idempotent(spark):
     values = _random_strings(1, ["C", "c", "0", "1", "7", "A", "X", " ", "\t", "\xa0", "　", "​"])
     got = _apply(spark, values, normalize_customer_id)
     assert got == [ref_normalize(v) for v in values]
     assert _apply(spark, got, normalize_customer_id) == got
 
 
-def test_number_parser_matches_reference(spark):
+def test_number_parser_matches_python(spark):
     values = _random_strings(2, list("0123456789") + [".", "e", "E", "-", "+", " ", "d", ",", "\xa0"], size=7)
     values += ["Infinity", "-Infinity", " 1e3 ", "NaN", "1_000", "0x10"]
     assert _apply(spark, values, parse_number) == [ref_number(v) for v in values]
 
 
-def test_date_parser_matches_reference(spark):
+def test_date_parser_matches_python(spark):
     rng = random.Random(3)
     values = [f"{rng.randint(1999, 2025)}-{rng.randint(0, 13)}-{rng.randint(0, 32)}" for _ in range(300)]
     values += ["2024-02-29", "2023-02-29", "2024-1-5T10:00", "2024-01-05 x", "2024-01-05x", "24-01-05", "2024/01/05"]

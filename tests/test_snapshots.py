@@ -177,3 +177,17 @@ def test_publish_views_by_name(spark, scratch, sf001):
     assert again == first
     got = spark.sql("SELECT avg_rejections_per_month FROM tally_test.v_media_rejeicoes_mes").first()[0]
     assert got == jobs.avg_monthly_rejections(spark, sf001).first()[0]
+
+
+def test_time_travel_over_a_store(spark, scratch):
+    from tally.plans.curated import snapshot_as_of
+
+    store = f"{scratch}/store"
+    assert run_etl(spark, _raw(spark), store, "20240101_000000").first()["status"] == "success"
+    later = _raw(spark, details=[("T1", "buy", "1", "2", "d", 2), ("T3", "sell", "3", "4", "d", 3)])
+    assert run_etl(spark, later, store, "20240201_000000").first()["status"] == "success"
+    snaps = scan_snapshots(spark, store)
+    first = sorted(r["transaction_id"] for r in snapshot_as_of(snaps, "20240101_000000").collect())
+    both = sorted(r["transaction_id"] for r in snapshot_as_of(snaps, "20241231_000000").collect())
+    assert first == ["T1", "T2"] and both == ["T1", "T2", "T3"]
+    assert snapshot_as_of(snaps, "20231231_000000").count() == 0
