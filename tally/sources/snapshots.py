@@ -11,6 +11,8 @@ A run is written into a private attempt folder and published by renaming that fo
 ``run_id=<run_id>`` once Spark's job commit has finished, so readers never see a partial
 snapshot.  An attempt stopped by a crash or lost executors leaves only its attempt folder,
 which readers ignore (names starting with ``_`` are hidden) and a resumed run never reuses.
+Folder renames are atomic on HDFS and local disks; on an object store without atomic
+renames, write through a committer that publishes on job commit instead.
 """
 
 from __future__ import annotations
