@@ -32,3 +32,9 @@ def window_start(anchor, months: int) -> Column:
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_day_start(ts) -> Column:
+    """Start of the UTC day holding a timestamp, as a timestamp (midnight UTC), whatever
+    the session time zone."""
+    return F.timestamp_seconds(F.unix_date(utc_date(ts)).cast("long") * F.lit(86400))

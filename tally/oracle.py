@@ -12,10 +12,31 @@ from tally.plans.curated import CURATED_TRANSACTIONS_SQL, over_curated, snapshot
 from tally.sources.adapter import ADAPTER_CLEAN_TRANSACTIONS_SQL
 
 
+LANDING_VOLUME_SQL = """
+WITH h AS ({headers}),
+first AS (SELECT transaction_id, {date} AS d FROM h WHERE transaction_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY src_file, src_line) = 1),
+rows AS (
+  SELECT 'headers' AS feed, landed_at, {date} AS d FROM h
+  UNION ALL
+  SELECT 'details', x.landed_at, first.d FROM ({details}) x LEFT JOIN first ON x.transaction_id = first.transaction_id)
+SELECT feed, CAST(CAST(timezone('UTC', landed_at) AS DATE) AS TIMESTAMP) AS window_start, count(*) AS rows,
+       count(*) FILTER (WHERE d IS NOT NULL AND date_diff('day', d, CAST(timezone('UTC', landed_at) AS DATE)) > 7)
+         AS late_rows
+FROM rows GROUP BY 1, 2
+"""
+
+
 def expected_sql() -> dict[str, str]:
     volume = "SELECT * FROM (" + views.CUSTOMER_VOLUME_SQL + ")"
     raw_h, raw_d = cleaning.RAW_HEADERS_SQL, cleaning.RAW_DETAILS_SQL
-    return {
+    clean = cleaning.CLEAN_TRANSACTIONS_SQL
+
+    def over_clean(sql: str) -> str:
+        return "WITH curated AS (" + clean + ") " + sql
+
+    landing = LANDING_VOLUME_SQL.format(headers=raw_h, details=raw_d, date=cleaning._date_sql("transaction_date"))
+    batch = {
         **quality.quality_expected_sql(),
         "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
         "adapter_clean_transactions": ADAPTER_CLEAN_TRANSACTIONS_SQL,
@@ -41,6 +62,7 @@ def expected_sql() -> dict[str, str]:
         "avg_monthly_rejections": over_curated(views.AVG_MONTHLY_REJECTIONS_SQL),
         "kpi_avg_rejections": over_curated(views.AVG_MONTHLY_REJECTIONS_SQL),
         "inventory_avg_cost": over_curated(inventory.INVENTORY_AVG_COST_SQL),
+        **{name: over_curated(sql) for name, sql in inventory.ledger_report_sql().items()},
         "kpi_total": over_curated(dashboard.KPI_TOTAL_SQL),
         "kpi_approved": over_curated(dashboard.KPI_APPROVED_SQL),
         "kpi_top_customer": over_curated(dashboard.KPI_TOP_CUSTOMER_TEMPLATE.format(volume=volume)),
@@ -57,6 +79,25 @@ def expected_sql() -> dict[str, str]:
         "monthly_active_customers": over_curated(analytics.MONTHLY_ACTIVE_CUSTOMERS_SQL),
         "amount_outlier_flags": over_curated(analytics.AMOUNT_OUTLIER_FLAGS_SQL),
         "rejection_rate_by_amount_band": over_curated(analytics.REJECTION_RATE_BY_AMOUNT_BAND_SQL),
+        "feed_landing_volume": landing,
+        "upsert_curated_run": ("SELECT transaction_id, customer_id, transaction_date, transaction_amount, transaction_status, "
+                               "transaction_type, qtty, price, customer_name, customer_email, qtty * price AS total_value, "
+                               "run_id FROM tx_snapshots QUALIFY row_number() OVER (PARTITION BY transaction_id "
+                               "ORDER BY transaction_date, run_id DESC) = 1"),
         "snapshot_run_summary": history.SNAPSHOT_RUN_SUMMARY_SQL,
         "snapshot_run_diff": history.SNAPSHOT_RUN_DIFF_SQL,
     }
+    # Once every landed file is processed, each stream holds its batch job's result.
+    stream = {
+        "stream_clean_transactions": clean,
+        "stream_dedup_headers": batch["dedup_feed_keep_first"],
+        "stream_quarantine": batch["quarantine_invalid_rows"],
+        "stream_landing_volume": landing,
+        "stream_approved_by_month": over_clean(views.APPROVED_BY_MONTH_SQL),
+        "stream_customer_volume": over_clean(
+            "SELECT customer_id, customer_name, count(*) AS transaction_count, sum(transaction_amount) AS total_volume "
+            "FROM curated WHERE transaction_status = 'approved' GROUP BY 1, 2"),
+        "stream_inventory_avg_cost": "WITH RECURSIVE curated AS (" + clean + "), "
+                                     + inventory.INVENTORY_AVG_COST_SQL.lstrip()[len("WITH RECURSIVE "):],
+    }
+    return {**batch, **stream}

@@ -97,30 +97,82 @@ def position_zero_episodes(states: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB): the sequential fold as a recursive query over ``curated``.
 
-INVENTORY_AVG_COST_SQL = """
+def _fold_sql(partition: str, exact: bool) -> str:
+    """Recursive fold over ``ledger`` rows numbered ``rn`` within ``partition``."""
+    num = "CAST({} AS DECIMAL(38, 6))" if exact else "CAST({} AS DOUBLE)"
+    zero = num.format(0)
+    q = num.format("l.qtty")
+    dbl = "CAST({} AS DOUBLE)"
+    key_cols = f"{partition}, " if partition else ""
+    join_key = f"l.{partition} = f.{partition} AND " if partition else ""
+    return f"""
+fold({key_cols}rn, transaction_id, pos, cost) AS (
+  SELECT {key_cols}rn, transaction_id,
+         CASE WHEN transaction_type = 'buy' THEN {num.format('qtty')} ELSE {zero} END,
+         CASE WHEN transaction_type = 'buy' THEN (qtty * price) / {dbl.format(num.format('qtty'))} ELSE 0.0 END
+  FROM ledger l WHERE rn = 1
+  UNION ALL
+  SELECT {', '.join('l.' + c for c in ([partition] if partition else []) + ['rn', 'transaction_id'])},
+         CASE WHEN l.transaction_type = 'buy' THEN f.pos + {q}
+              WHEN f.pos - {q} > 0 THEN f.pos - {q} ELSE {zero} END,
+         CASE WHEN l.transaction_type = 'buy'
+              THEN ({dbl.format('f.pos')} * f.cost + l.qtty * l.price) / {dbl.format('f.pos + ' + q)}
+              WHEN f.pos - {q} > 0 THEN f.cost ELSE 0.0 END
+  FROM fold f JOIN ledger l ON {join_key}l.rn = f.rn + 1
+)"""
+
+
+# Unrounded ledger states: every approved trade but each customer's first, folded in
+# (date, id) order with exact decimal positions.
+LEDGER_STATES_SQL = """
 WITH RECURSIVE ranked AS (
   SELECT transaction_id, transaction_date, transaction_type, qtty, price,
          row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS k
   FROM curated WHERE transaction_status = 'approved'
 ), ledger AS (
   SELECT *, row_number() OVER (ORDER BY transaction_date, transaction_id) AS rn FROM ranked WHERE k > 1
-), fold(rn, transaction_id, pos, cost) AS (
-  SELECT rn, transaction_id,
-         CASE WHEN transaction_type = 'buy' THEN CAST(qtty AS DECIMAL(38, 6)) ELSE CAST(0 AS DECIMAL(38, 6)) END,
-         CASE WHEN transaction_type = 'buy' THEN (qtty * price) / CAST(CAST(qtty AS DECIMAL(38, 6)) AS DOUBLE) ELSE 0.0 END
-  FROM ledger WHERE rn = 1
-  UNION ALL
-  SELECT l.rn, l.transaction_id,
-         CASE WHEN l.transaction_type = 'buy' THEN f.pos + CAST(l.qtty AS DECIMAL(38, 6))
-              WHEN f.pos - CAST(l.qtty AS DECIMAL(38, 6)) > 0 THEN f.pos - CAST(l.qtty AS DECIMAL(38, 6))
-              ELSE CAST(0 AS DECIMAL(38, 6)) END,
-         CASE WHEN l.transaction_type = 'buy'
-              THEN (CAST(f.pos AS DOUBLE) * f.cost + l.qtty * l.price) / CAST(f.pos + CAST(l.qtty AS DECIMAL(38, 6)) AS DOUBLE)
-              WHEN f.pos - CAST(l.qtty AS DECIMAL(38, 6)) > 0 THEN f.cost
-              ELSE 0.0 END
-  FROM fold f JOIN ledger l ON l.rn = f.rn + 1
-)
-SELECT l.transaction_id, l.transaction_date, l.transaction_type, l.qtty, l.price,
-       round(CAST(f.pos AS DOUBLE) * 100) / 100 AS position, round(f.cost * 100) / 100 AS avg_cost
+), """ + _fold_sql("", True).lstrip() + """
+SELECT l.rn, l.transaction_id, l.transaction_date, l.transaction_type, l.qtty, l.price, f.pos, f.cost
 FROM fold f JOIN ledger l USING (rn)
 """
+
+INVENTORY_AVG_COST_SQL = LEDGER_STATES_SQL.replace(
+    "SELECT l.rn, l.transaction_id, l.transaction_date, l.transaction_type, l.qtty, l.price, f.pos, f.cost",
+    "SELECT l.transaction_id, l.transaction_date, l.transaction_type, l.qtty, l.price,\n"
+    "       round(CAST(f.pos AS DOUBLE) * 100) / 100 AS position, round(f.cost * 100) / 100 AS avg_cost")
+
+# Per-customer fold in double arithmetic over all approved trades (openings included).
+CUSTOMER_FOLD_STATES_SQL = """
+WITH RECURSIVE ledger AS (
+  SELECT customer_id, transaction_id, transaction_date, transaction_type, qtty, price,
+         row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS rn
+  FROM curated WHERE transaction_status = 'approved'
+), """ + _fold_sql("customer_id", False).lstrip() + """
+SELECT l.customer_id, CAST(l.rn - 1 AS INTEGER) AS idx, l.transaction_id, l.transaction_date, l.transaction_type,
+       l.qtty, l.price, round(f.pos * 100) / 100 AS position, round(f.cost * 100) / 100 AS avg_cost
+FROM fold f JOIN ledger l USING (customer_id, rn)
+"""
+
+
+def ledger_report_sql() -> dict[str, str]:
+    """Expected-result SQL of the reports derived from the ledger, over ``curated``."""
+    rounded_rows = "SELECT * FROM (" + INVENTORY_AVG_COST_SQL + ")"
+    states = "SELECT * FROM (" + LEDGER_STATES_SQL + ")"
+    return {
+        "inventory_avg_cost_in_range": f"SELECT * FROM ({rounded_rows}) "
+                                       "WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'",
+        "daily_cost_position": f"""
+SELECT transaction_date, count(*) AS trades, arg_max(position, transaction_id) AS position,
+       arg_max(avg_cost, transaction_id) AS avg_cost
+FROM ({rounded_rows}) GROUP BY 1""",
+        "position_zero_episodes": f"""
+WITH s AS ({states}),
+e AS (SELECT *, 1 + coalesce(sum(CASE WHEN pos = 0 THEN 1 ELSE 0 END)
+                   OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS episode FROM s)
+SELECT CAST(episode AS BIGINT) AS episode, arg_min(transaction_id, rn) AS first_transaction_id,
+       arg_max(transaction_id, rn) AS last_transaction_id, min(transaction_date) AS start_date,
+       max(transaction_date) AS end_date, count(*) AS trades,
+       round(CAST(max(pos) AS DOUBLE) * 100) / 100 AS max_position, arg_max(pos = 0, rn) AS closed
+FROM e GROUP BY episode""",
+        "unnest_fold_states": CUSTOMER_FOLD_STATES_SQL,
+    }
