@@ -191,3 +191,24 @@ def test_time_travel_over_a_store(spark, scratch):
     both = sorted(r["transaction_id"] for r in snapshot_as_of(snaps, "20241231_000000").collect())
     assert first == ["T1", "T2"] and both == ["T1", "T2", "T3"]
     assert snapshot_as_of(snaps, "20231231_000000").count() == 0
+
+
+def test_csv_file_missing_a_column_gives_an_error_report(spark, scratch):
+    import os
+
+    from tally.sources.feeds import read_csv_feeds
+
+    raw_dir = f"{scratch}/raw"
+    os.makedirs(raw_dir)
+    _write(f"{raw_dir}/transactions_file1_20240101_000.csv",
+           "transaction_id,customer_id,transaction_date,transaction_amount,transaction_status",
+           [("T1", "C1", "2024-01-01", "10", "approved")])
+    # The second header file lacks the status column.
+    _write(f"{raw_dir}/transactions_file1_20240102_000.csv", "transaction_id,customer_id,transaction_date,transaction_amount",
+           [("T2", "C1", "2024-01-02", "5")])
+    _write(f"{raw_dir}/transactions_file2_20240102_000.csv", "transaction_id,transaction_type,qtty,price",
+           [("T1", "buy", "1", "2")])
+    _write(f"{raw_dir}/customers_file3_000.csv", "customer_id,customer_name,customer_email", [("C1", "Ana", "a@example.com")])
+    report = run_etl(spark, read_csv_feeds(spark, raw_dir), f"{scratch}/store", "20240103_000000").first()
+    assert report["status"] == "error" and "transaction_status" in report["message"]
+    assert not os.path.exists(f"{scratch}/store/run_id=20240103_000000")
