@@ -52,14 +52,17 @@ def import_snapshots(spark: SparkSession, snapshots: DataFrame, root: str) -> Sn
     return store
 
 
-def compact_snapshot_history(spark: SparkSession, root: str, files_per_run: int = 1) -> DataFrame:
-    """Rewrite every run of the store into ``files_per_run`` date-ordered files with rows
-    identical in every column kept once; returns ``run_id, rows_before, rows_after``.
-
-    Each run is written to a private folder first and swapped in by renaming folders, so
-    a reader sees either the old or the new files of a run, never a mix.  Replaced
-    folders are kept under ``root/_replaced`` for the operator to remove.  A second
-    compaction finds nothing to drop and rewrites the same rows."""
+def compact_snapshot_history(spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Rewrite every run of the store into date-ordered files of about ``rows_per_file``
+    rows, with rows identical in every column kept once; returns ``run_id, rows_before,
+    rows_after``.
+
+    The distinct rows are range-partitioned by (date, id), so the rewrite is spread over
+    as many tasks as files.  Each run is written to a private folder first and swapped in
+    by renaming folders, so a reader sees either the old or the new files of a run, never
+    a mix (between the two renames the run is briefly absent).  Replaced folders are kept
+    under ``root/_replaced`` for the operator to remove.  A second compaction finds
+    nothing to drop and rewrites the same rows."""
     store = SnapshotStore(spark, root)
     fs = HadoopFiles(spark, store.root)
     results = []
@@ -68,7 +71,8 @@ def compact_snapshot_history(spark: SparkSession, root: str, files_per_run: int
         before = rows.count()
         distinct = rows.distinct()
         staging = f"_attempts/{run_id}/compact-{uuid.uuid4().hex}"
-        (distinct.repartitionByRange(files_per_run, "transaction_date", "transaction_id")
+        files = max(1, -(-before // rows_per_file))
+        (distinct.repartitionByRange(files, "transaction_date", "transaction_id")
          .sortWithinPartitions("transaction_date", "transaction_id")
          .write.mode("errorifexists").parquet(f"{store.root}/{staging}"))
         after = spark.read.parquet(f"{store.root}/{staging}").count()
