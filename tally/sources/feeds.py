@@ -72,9 +72,12 @@ def feed_column_report(spark: SparkSession, feeds: dict[str, DataFrame]) -> Data
     return spark.createDataFrame(rows, "feed string, column_name string, present boolean")
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def csv_headers(spark: SparkSession, path: str, threads: int = 32) -> dict[str, list[str]]:
     """Header line of every CSV file matching ``path`` (a file, folder or glob), keyed by
-    file path.  One short read per file, through Hadoop's file system."""
+    file path.  One short read per file through Hadoop's file system, issued from a
+    thread pool so thousands of daily files take seconds."""
+    from concurrent.futures import ThreadPoolExecutor
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,15 +90,17 @@ def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
                       if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
         else:
             files.append(st.getPath())
-    headers = {}
-    for f in files:
+
+    def first_line(f):
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(f), "UTF-8"))
         try:
             line = reader.readLine() or ""
         finally:
             reader.close()
-        headers[f.toString()] = next(csv.reader([line.lstrip("\ufeff")]), [])
-    return headers
+        return f.toString(), next(csv.reader([line.lstrip("\ufeff")]), [])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(files)))) as pool:
+        return dict(pool.map(first_line, files))
 
 
 def _read_csv_group(spark: SparkSession, files: list[str], multi_line: bool) -> DataFrame:
