@@ -1,5 +1,7 @@
 """Cleaning rules on rows built here, plus the expected-result SQL on the shared tables."""
 
+# Every transaction, customer, name and e-mail address in these tests is made up.
+
 import os
 
 import duckdb

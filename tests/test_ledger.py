@@ -1,5 +1,7 @@
 """The parallel average-cost ledger against a sequential fold written out here."""
 
+# Every transaction, customer, name and e-mail address in these tests is made up.
+
 import datetime as dt
 from decimal import Decimal
 

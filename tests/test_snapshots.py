@@ -1,5 +1,7 @@
 """ETL runs, the snapshot store and the history jobs, on tables built here."""
 
+# Every transaction, customer, name and e-mail address in these tests is made up.
+
 import datetime as dt
 
 import pytest

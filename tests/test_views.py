@@ -1,5 +1,7 @@
 """Business views and dashboard datasets on rows built here."""
 
+# Every transaction, customer, name and e-mail address in these tests is made up.
+
 import datetime as dt
 
 import pytest
