@@ -141,3 +141,32 @@ def test_salted_dimension_join_gives_the_same_rows(spark, sf001):
         assert sorted(map(tuple, salted_join(fact, dim, "k", how, 4).collect()), key=str) == sorted(
             map(tuple, fact.join(dim, "k", how).collect()), key=str)
     assert join_dimension(fact, dim, "k", "left", max_broadcast_bytes=1 << 20).count() == 52
+
+
+def test_csv_line_numbers_are_exact_across_many_splits(spark, scratch):
+    path = os.path.join(scratch, "transactions_file1_big.csv")
+    with open(path, "w") as f:
+        f.write("transaction_id,customer_id,transaction_date,transaction_amount,transaction_status\n")
+        for i in range(1, 3001):
+            f.write(f"T{i:06d},C{i % 17},2023-01-01,{i}.25,approved\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv_feed(spark, path, "headers")
+        assert df.rdd.getNumPartitions() > 10
+        rows = df.select("transaction_id", "src_line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3000
+    assert all(r["src_line"] == int(r["transaction_id"][1:]) + 1 for r in rows)
+
+
+def test_distributed_row_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from tally.operators.ranking import number_rows
+
+    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id"))
+    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], partitions=7).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 1001))
+    assert [r["v"] for r in got] == sorted((r["v"] for r in got), reverse=True)

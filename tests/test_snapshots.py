@@ -214,3 +214,12 @@ def test_csv_file_missing_a_column_gives_an_error_report(spark, scratch):
     report = run_etl(spark, read_csv_feeds(spark, raw_dir), f"{scratch}/store", "20240103_000000").first()
     assert report["status"] == "error" and "transaction_status" in report["message"]
     assert not os.path.exists(f"{scratch}/store/run_id=20240103_000000")
+
+
+def test_quarantine_is_written_next_to_the_snapshot(spark, scratch):
+    report = run_etl(spark, _raw(spark), f"{scratch}/store", "20240101_000000", write_quarantine=True).first()
+    quarantine = spark.read.parquet(f"{scratch}/store/_quarantine/run_id=20240101_000000")
+    assert quarantine.count() == report["removed_records"] == 1
+    assert quarantine.first()["reason"] == "no_detail"
+    # Readers of the store do not see the quarantine.
+    assert scan_snapshots(spark, f"{scratch}/store").count() == report["clean_records"]
