@@ -9,7 +9,9 @@ The package is a set of plain ``DataFrame -> DataFrame`` functions:
 * ``tally.plans``      the cleaning job, curated and business views, dashboard datasets,
                        data-quality reports, approximate statistics and models
 * ``tally.streaming``  incremental versions of the cleaning job and its views
-* ``tally.jobs``       one entry point per job, taking ``(spark, tables_dir)``
+* ``tally.jobs``       one entry point per job, taking ``(spark, tables_dir)``;
+                       ``python -m tally JOB TABLES_DIR`` runs one from the command line
+* ``tally.oracle``     expected-result SQL (DuckDB) for the jobs whose result SQL can state
 """
 
 __version__ = "0.1.0"
