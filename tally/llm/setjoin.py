@@ -24,55 +24,24 @@ from pyspark.sql import DataFrame, functions as F
 
 from tally.llm.common import map_arrow, stored, table
 from tally.llm.components import connected_components
+from tally.llm.counts import slot_counts, slots
 from tally.llm.textgrams import distinct_per_doc, shingles_of, text_blocks, words_of
 
-#: Slots of the document-frequency table (one byte each once broadcast).
-FREQUENCY_BITS = 20
-_PIECE_BITS = 14
 _NO_ID = (1 << 63) - 1
 
 
-def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """Frequency rank (0 to 255, logarithmic) per hash slot, over all texts.
+def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
+    """Logarithmic document-frequency rank (0 to 255) per counting slot, over all texts."""
+    def keys(data, offsets):
+        return distinct_per_doc(*shingles_of(words_of(data, offsets, lower=True), words))[0]
 
-    Tasks count into fixed-size tables that are summed piece by piece on the executors;
-    the Spark driver receives one byte per slot, whatever the size of the corpus.
-    """
-    pieces = 1 << (FREQUENCY_BITS - _PIECE_BITS)
-
-    def count(batches):
-        total = np.zeros(1 << FREQUENCY_BITS, np.uint64)
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                value, doc = distinct_per_doc(*shingles_of(words_of(data, offsets, lower=True), words))
-                total += np.bincount((value >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64),
-                                     minlength=len(total)).astype(np.uint64)
-        if total.any():
-            yield pa.RecordBatch.from_pydict({
-                "piece": pa.array(range(pieces), pa.int32()),
-                "counts": pa.array([p.tobytes() for p in np.split(total, pieces)], pa.binary())})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[piece] = sums.get(piece, np.uint64(0)) + np.frombuffer(counts.as_buffer(), np.uint64)
-        if sums:
-            ranks = [np.minimum(np.log2(s + np.uint64(1)) * 5, 255).astype(np.uint8).tobytes() for s in sums.values()]
-            yield pa.RecordBatch.from_pydict({"piece": pa.array(sums, pa.int32()), "ranks": pa.array(ranks, pa.binary())})
-
-    counted = map_arrow(texts.select("text"), count, "piece int, counts binary")
-    rows = map_arrow(counted.repartition(pieces, "piece"), add, "piece int, ranks binary").collect()
-    out = np.zeros((pieces, 1 << _PIECE_BITS), np.uint8)
-    for row in rows:
-        out[row.piece] = np.frombuffer(row.ranks, np.uint8)
-    return out.reshape(-1)
+    return np.minimum(np.log2(slot_counts(texts.select("text"), keys) + np.uint64(1)) * 5, 255).astype(np.uint8)
 
 
 def _ordered_sets(data, offsets, words, ranks):
     """Distinct shingle keys per document, rare ones first."""
     value, doc = shingles_of(words_of(data, offsets, lower=True), words)
-    rank = ranks[(value >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)].astype(np.uint64)
+    rank = ranks[slots(value)].astype(np.uint64)
     # The low bits of the hash follow the rank, as the slot bits say little within a rank.
     return distinct_per_doc((rank << np.uint64(56)) | (value & np.uint64((1 << 56) - 1)), doc)
 
@@ -164,7 +133,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(shingle_frequencies(docs, words))
+    ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
     sets = stored(_shingle_sets(docs, words, percent, ranks, full=False), "shingle-prefixes")
 
     classes = (sets.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
