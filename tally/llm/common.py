@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tally.session import scratch_dir, ship_package
 from tally.sources.feeds import load_table
@@ -31,3 +31,14 @@ def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[p
     """``mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
+
+
+def text_mark() -> Column:
+    """A hash of the column ``text``; with doc_id it tells rows apart that repeat an id."""
+    return F.xxhash64("text")
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` less the rows named by doc_id and ``mark`` in ``gone``; nulls match nulls."""
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    return docs.join(gone, (text_mark() == F.col("_mark")) & docs.doc_id.eqNullSafe(F.col("_id")), "left_anti")

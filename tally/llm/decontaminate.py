@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tally.llm.common import stored, table
+from tally.llm.common import stored, table, text_mark, without_rows
 
 #: ASCII characters other than digits and letters separate words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -92,7 +92,7 @@ aggregate(array_sort(flatten(spans)), struct(0 AS stop, 0L AS n),
 def contamination(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFrame:
     """Overlap of every row of ``docs`` (doc_id, text) with ``items`` (item_id, text).
 
-    Returns doc_id, n_words, n_hit (words inside a shared window) and ``items`` (sorted
+    Returns doc_id, ``mark`` (a hash of the text), n_words, n_hit (words inside a shared window) and ``items`` (sorted
     distinct ids, as strings, of items with a shared window).  A null or empty text has no
     words and no hits.  Repeated rows give repeated results.  Items without an id still hit
     words but are not listed.
@@ -100,9 +100,9 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFr
     items = items.select("item_id", words_column(F.col("text")).alias("item_words")).where("size(item_words) > 0")
     items = stored(items.withColumn("length", F.least(F.size("item_words"), F.lit(length))), "benchmark-words")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
-    docs = docs.select("doc_id", F.xxhash64("text").alias("mark"), words_column(F.col("text")).alias("words"))
+    docs = docs.select("doc_id", text_mark().alias("mark"), words_column(F.col("text")).alias("words"))
     if not lengths:
-        return docs.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+        return docs.select("doc_id", "mark", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                            F.array().cast("array<string>").alias("items"))
     prints = None
     for n in lengths:
@@ -133,7 +133,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFr
         F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("copies"),
         F.collect_set("spans").alias("spans"), F.collect_set(F.when(F.size("spans") > 0, F.col("item_id"))).alias("ids"))
     return per_doc.select(
-        "doc_id", "n_words", F.expr(_COVERED).alias("n_hit"), F.array_sort(F.transform("ids", lambda i: i.cast("string"))).alias("items"),
+        "doc_id", "mark", "n_words", F.expr(_COVERED).alias("n_hit"), F.array_sort(F.transform("ids", lambda i: i.cast("string"))).alias("items"),
         F.explode(F.expr("array_repeat(0, int(copies))")).alias("_copy")).drop("_copy")
 
 
@@ -151,5 +151,4 @@ def document_contamination(spark, tables_dir):
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` of which benchmark windows cover less than 5 % of the words."""
-    bad = contamination(docs, items).where(_contaminated()).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs.doc_id.eqNullSafe(F.col("_bad")), "left_anti")
+    return without_rows(docs, contamination(docs, items).where(_contaminated()))

@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tally.llm.common import map_arrow, stored, table
+from tally.llm.common import map_arrow, stored, table, text_mark, without_rows
 from tally.llm.textgrams import shingles_of, text_blocks, words_of
 from tally.session import ship_package
 
@@ -27,7 +27,7 @@ MIN_GROUP = 200
 CUTOFF = 64.0
 STEPS = 4
 
-_BASE = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_BASE = "doc_id long, lang string, source string, mark long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     def build(batches):
         for batch in batches:
-            ids, texts, langs, sources = batch.columns
+            ids, texts, langs, sources, row_marks = batch.columns
             for first, last, data, offsets in text_blocks(texts):
                 words = words_of(data, offsets)
                 sums = [np.diff(np.concatenate(([0], np.cumsum(k[data])))[offsets]) for k in per_byte]
@@ -75,11 +75,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                             np.sqrt(np.maximum(repeats - 40, 0) / (some + 20)), marks / (some + 20))
                 cut = lambda c: c.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [cut(ids), cut(langs), cut(sources), *(pa.array(np.asarray(x, np.int64)) for x in (n, chars, symbols, lines, repeats)),
+                    [cut(ids), cut(langs), cut(sources), cut(row_marks), *(pa.array(np.asarray(x, np.int64)) for x in (n, chars, symbols, lines, repeats)),
                      *(pa.array(f.astype(np.float64)) for f in features)],
-                    names=["doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *FEATURES])
+                    names=["doc_id", "lang", "source", "mark", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *FEATURES])
 
-    return map_arrow(docs.select("doc_id", "text", "lang", "source"), build, _BASE + "".join(f", {f} double" for f in FEATURES))
+    return map_arrow(docs.select("doc_id", "text", "lang", "source", text_mark()), build, _BASE + "".join(f", {f} double" for f in FEATURES))
 
 
 def _distance(k: int) -> str:
@@ -151,3 +151,8 @@ def document_quality_rules(spark, tables_dir):
     """Base statistics of every document and whether the quality rules keep it."""
     return judge_quality(table(spark, tables_dir, "documents", "doc_id", "text", "lang", "source")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def without_rejected(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang, source and any others) that the rules keep."""
+    return without_rows(docs, judge_quality(docs).where("NOT kept"))

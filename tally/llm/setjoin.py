@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tally.llm.common import map_arrow, stored, table
+from tally.llm.common import map_arrow, stored, table, text_mark, without_rows
 from tally.llm.components import connected_components
 from tally.llm.counts import slot_counts, slots
 from tally.llm.textgrams import distinct_per_doc, shingles_of, text_blocks, words_of
@@ -62,11 +62,12 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, ranks, full: bool)
                 keep = n if full else np.where(n > 0, n - (-(-n * percent // 100)) + 1, 0)
                 tokens = [keys[s:s + k].tobytes() for s, k in zip(starts[:-1], keep)]
                 yield pa.RecordBatch.from_pydict({
-                    "id": ids.slice(first, last - first), "n": pa.array(n, pa.int64()), "k1": pa.array(k1),
+                    "id": ids.slice(first, last - first),
+                    "mark": batch.column(2).slice(first, last - first), "n": pa.array(n, pa.int64()), "k1": pa.array(k1),
                     "k2": pa.array(k2), "tokens": pa.array(tokens, pa.binary())})
 
-    ids = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text")
-    return map_arrow(ids, build, "id long, n long, k1 long, k2 long, tokens binary")
+    ids = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text", text_mark())
+    return map_arrow(ids, build, "id long, mark long, n long, k1 long, k2 long, tokens binary")
 
 
 def _unpacked(df: DataFrame) -> DataFrame:
@@ -122,16 +123,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, ranks
     return map_arrow(full, similar, "a struct<id:bigint,k:bigint>, b struct<id:bigint,k:bigint>")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
-
-    Texts are split at ASCII white space with A-Z lower-cased.  A text shorter than
-    ``words`` counts as one shingle; a null or empty text has none and is linked with
-    nothing.  ``component_id`` is the smallest doc_id reachable by links.  Rows without a
-    doc_id take part and get the component of their text, null if no linked row has an id.
-    Repeated rows are copies like any others.
-    """
-    docs = docs.select("doc_id", "text")
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): id, mark of the text, set size and component."""
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
     sets = stored(_shingle_sets(docs, words, percent, ranks, full=False), "shingle-prefixes")
@@ -177,9 +170,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         more.join(root_of.toDF("a", "ra"), "a").join(root_of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")))
     final = (placed.join(joined.withColumnRenamed("root", "top"), placed.root == joined.vertex, "left")
              .select("n", "k1", "k2", F.coalesce("top", "root").getField("id").alias("component")))
-    return (sets.select("id", "n", "k1", "k2").join(final, ["n", "k1", "k2"], "left")
-            .select(F.expr(f"nullif(id, {_NO_ID})").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.expr(f"nullif(coalesce(component, id), {_NO_ID})").alias("component_id")))
+    return (sets.select("id", "mark", "n", "k1", "k2").join(final, ["n", "k1", "k2"], "left")
+            .select("id", "mark", "n", F.coalesce("component", "id").alias("component")))
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
+
+    Texts are split at ASCII white space with A-Z lower-cased.  A text shorter than
+    ``words`` counts as one shingle; a null or empty text has none and is linked with
+    nothing.  ``component_id`` is the smallest doc_id reachable by links.  Rows without a
+    doc_id take part and get the component of their text, null if no linked row has an id.
+    Repeated rows are copies like any others.
+    """
+    return _components(docs.select("doc_id", "text"), words, percent).select(
+        F.expr(f"nullif(id, {_NO_ID})").alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.expr(f"nullif(component, {_NO_ID})").alias("component_id"))
 
 
 def document_components(spark, tables_dir):
@@ -188,11 +194,17 @@ def document_components(spark, tables_dir):
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its component.
+    """``docs`` (doc_id, text and any others) with one row of each group of near copies.
 
-    Of repeated rows with one doc_id a single one stays; rows without a doc_id stay only
-    if no row with an id is linked with them.
+    The row with the smallest doc_id stays; rows without an id come last.  Of rows equal in
+    id and text one stays.  Rows without words are linked with nothing and all stay.
     """
-    found = similar_documents(docs, words, percent).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.join(found, docs.doc_id.eqNullSafe(found.doc_id), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    found = stored(_components(docs.select("doc_id", "text"), words, percent).where("n > 0"), "near-copies")
+    rows = found.groupBy("component", "id", "mark").agg(F.count("*").alias("rows"))
+    first = found.groupBy("component").agg(F.min(F.struct("id", "mark")).alias("first"))
+    chosen = rows.join(first, "component").withColumn("stays", F.struct("id", "mark") == F.col("first"))
+    name = F.expr(f"nullif(id, {_NO_ID})").alias("doc_id")
+    repeated = docs.join(chosen.where("stays AND rows > 1").select(name, "mark").toDF("_id", "_mark"),
+                         (text_mark() == F.col("_mark")) & docs.doc_id.eqNullSafe(F.col("_id")), "left_semi")
+    return without_rows(docs, chosen.where("NOT stays OR rows > 1").select(name, "mark")).unionByName(
+        repeated.dropDuplicates(["doc_id", "text"]))
