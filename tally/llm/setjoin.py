@@ -97,15 +97,16 @@ def _compatible(percent: int) -> str:
             f"{p} * n1 div 100, {p} * n2 div 100)) >= {p} * (n1 + n2)")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
     pairs = stored(pairs.select("a", "b").distinct(), "shingle-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct()
-    texts = docs.join(wanted.select(F.col("v.id").alias("_id")).distinct(),
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct().join(classes, "v").select("v", "id", "k1", "k2"),
+                    "shingle-wanted")
+    texts = docs.join(wanted.select(F.col("id").alias("_id")).distinct(),
                       F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("_id"), "left_semi")
-    sets = _shingle_sets(texts, words, percent, ranks, full=True).select(
-        F.struct("id", F.col("k1").alias("k")).alias("v"), "tokens")
-    sets = stored(sets.join(wanted, "v", "left_semi").dropDuplicates(["v"]), "shingle-sets")
+    sets = _shingle_sets(texts, words, percent, ranks, full=True).join(wanted, ["id", "k1", "k2"]).select("v", "tokens")
+    # Rows that repeat an id and a text give their class the same set again.
+    sets = stored(sets, "shingle-sets").dropDuplicates(["v"])
 
     def similar(batches):
         for batch in batches:
@@ -120,7 +121,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, ranks
 
     full = (pairs.join(sets.select(F.col("v").alias("a"), F.col("tokens").alias("x")), "a")
             .join(sets.select(F.col("v").alias("b"), F.col("tokens").alias("y")), "b").select("a", "b", "x", "y"))
-    return map_arrow(full, similar, "a struct<id:bigint,k:bigint>, b struct<id:bigint,k:bigint>")
+    return map_arrow(full, similar, "a long, b long").distinct()
 
 
 def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -129,24 +130,25 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
     sets = stored(_shingle_sets(docs, words, percent, ranks, full=False), "shingle-prefixes")
 
-    classes = (sets.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
-               .select(F.struct("id", F.col("k1").alias("k")).alias("v"), "n", "tokens", "k1", "k2"))
-    grouped = classes.groupBy("n", "tokens").agg(F.min("v").alias("g"))
-    members = stored(classes.join(grouped, ["n", "tokens"]).select("v", "g", "n", "k1", "k2"), "shingle-groups")
+    classes = stored(sets.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
+                     .withColumn("v", F.monotonically_increasing_id()), "shingle-classes")
+    grouped = stored(classes.groupBy("n", "tokens").agg(F.min("v").alias("g")), "shingle-groups")
+    members = classes.join(grouped, ["n", "tokens"]).select("v", "g", "n", "k1", "k2", "id")
     index = stored(_unpacked(grouped.select("g", "n", "tokens")), "shingle-index")
     # Tokens of a single group make no pair.
-    heads = index.groupBy("token").agg(F.min(F.struct("g", "n")).alias("head"), F.count("*").alias("groups")).where("groups > 1")
+    heads = index.groupBy("token").agg(F.min("g").alias("head"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     index = stored(index.join(heads, "token"), "shingle-shared")
 
     enough = _compatible(percent)
-    stars = (index.where("g <> head.g").groupBy("g", "n", "head").agg(F.count("*").alias("shared"))
-             .select(F.col("g").alias("a"), F.col("head.g").alias("b"), F.col("n").alias("n1"), F.col("head.n").alias("n2"), "shared")
-             .where(enough).select("a", "b"))
+    stars = (index.where("g <> head").groupBy("g", "n", "head").agg(F.count("*").alias("shared"))
+             .join(grouped.select(F.col("g").alias("head"), F.col("n").alias("n2")), "head").withColumnRenamed("n", "n1")
+             .where(enough).select(F.col("g").alias("a"), F.col("head").alias("b")))
+    members = stored(members, "shingle-members")
     same_prefix = members.where("v <> g").select(F.col("v").alias("a"), F.col("g").alias("b"))
-    links = stored(_verified(stars.unionByName(same_prefix), docs, words, percent, ranks), "shingle-links")
+    links = stored(_verified(stars.unionByName(same_prefix), classes, docs, words, percent, ranks), "shingle-links")
     roots = connected_components(links)
     placed = stored(members.join(roots, members.v == roots.vertex, "left")
-                    .select("v", "g", "n", "k1", "k2", F.coalesce("root", "v").alias("root")), "shingle-placed")
+                    .select("v", "g", "n", "k1", "k2", "id", F.coalesce("root", "v").alias("root")), "shingle-placed")
 
     # Groups per token, with the range of components their members lie in.
     spans = placed.groupBy("g").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -164,12 +166,13 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     one, two = (placed.select(F.col("g").alias(f"g{i}"), F.col("v").alias(v), F.col("root").alias(f"r{i}"))
                 for i, v in ((1, "a"), (2, "b")))
     rest = across.join(one, "g1").join(two, "g2").where("r1 <> r2 AND (g1 <> g2 OR a < b)").select("a", "b")
-    more = _verified(rest, docs, words, percent, ranks)
+    more = _verified(rest, classes, docs, words, percent, ranks)
     root_of = placed.select("v", "root")
     joined = connected_components(
         more.join(root_of.toDF("a", "ra"), "a").join(root_of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")))
-    final = (placed.join(joined.withColumnRenamed("root", "top"), placed.root == joined.vertex, "left")
-             .select("n", "k1", "k2", F.coalesce("top", "root").getField("id").alias("component")))
+    tops = placed.join(joined.withColumnRenamed("root", "top"), placed.root == joined.vertex, "left").select(
+        "n", "k1", "k2", "id", F.coalesce("top", "root").alias("top"))
+    final = tops.join(tops.groupBy("top").agg(F.min("id").alias("component")), "top").select("n", "k1", "k2", "component")
     return (sets.select("id", "mark", "n", "k1", "k2").join(final, ["n", "k1", "k2"], "left")
             .select("id", "mark", "n", F.coalesce("component", "id").alias("component")))
 
