@@ -54,6 +54,8 @@ LABELLED_BLOCKS = (
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 8, 0.0, 0, 0), (22, 0.9, 5, 1.0, 12, 0.8, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0), (40, 0.8, 3, 1.0, 3, 1.0, 0, 0),
     (3, 0.0, 2, 0.0, 4, 0.0, 0, 0), (8, 0.5, 1, 1.0, 2, 1.0, 0, 0), (2, 0.0, 0, 0.0, 1, 1.0, 0, 0),
+    (1, 1.0, 50, 0.0, 0, 0.0, 0, 0), (2, 1.0, 62, 0.0, 3, 1.0, 0, 0), (3, 1.0, 35, 0.1, 1, 1.0, 0, 0),
+    (6, 0.9, 80, 0.0, 2, 1.0, 0, 0), (5, 1.0, 90, 0.0, 40, 0.0, 0, 0), (12, 0.8, 45, 0.0, 8, 1.0, 0, 0),
 )
 
 

@@ -41,6 +41,8 @@ class ContextTrees:
     def __init__(self, languages: list[str], grams: list[np.ndarray], counts: list[np.ndarray]):
         """``grams[l]``: distinct four-byte strings (big-endian numbers) with their ``counts``."""
         self.languages = languages
+        if not languages:
+            return
         seen = np.unique(np.concatenate([(g >> np.uint32(8 * k)) & np.uint32(255) for g in grams for k in range(4)]))
         # Codes 1.. for bytes seen in training, 0 for all others.
         self.code = np.zeros(256, np.int64)

@@ -125,7 +125,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
 
 
 def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): id, mark of the text, set size and component."""
+    """Per row of ``docs`` (doc_id, text): id, mark of the text, set size, component and its key ``top``.
+
+    Where an id is repeated, two components can have the same smallest id but not the same key.
+    """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
     sets = stored(_shingle_sets(docs, words, percent, ranks, full=False), "shingle-prefixes")
@@ -172,9 +175,9 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         more.join(root_of.toDF("a", "ra"), "a").join(root_of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")))
     tops = placed.join(joined.withColumnRenamed("root", "top"), placed.root == joined.vertex, "left").select(
         "n", "k1", "k2", "id", F.coalesce("top", "root").alias("top"))
-    final = tops.join(tops.groupBy("top").agg(F.min("id").alias("component")), "top").select("n", "k1", "k2", "component")
+    final = tops.join(tops.groupBy("top").agg(F.min("id").alias("component")), "top").select("n", "k1", "k2", "component", "top")
     return (sets.select("id", "mark", "n", "k1", "k2").join(final, ["n", "k1", "k2"], "left")
-            .select("id", "mark", "n", F.coalesce("component", "id").alias("component")))
+            .select("id", "mark", "n", "top", F.coalesce("component", "id").alias("component")))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,9 +206,9 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     id and text one stays.  Rows without words are linked with nothing and all stay.
     """
     found = stored(_components(docs.select("doc_id", "text"), words, percent).where("n > 0"), "near-copies")
-    rows = found.groupBy("component", "id", "mark").agg(F.count("*").alias("rows"))
-    first = found.groupBy("component").agg(F.min(F.struct("id", "mark")).alias("first"))
-    chosen = rows.join(first, "component").withColumn("stays", F.struct("id", "mark") == F.col("first"))
+    rows = found.groupBy("top", "id", "mark").agg(F.count("*").alias("rows"))
+    first = found.groupBy("top").agg(F.min(F.struct("id", "mark")).alias("first"))
+    chosen = rows.join(first, "top").withColumn("stays", F.struct("id", "mark") == F.col("first"))
     name = F.expr(f"nullif(id, {_NO_ID})").alias("doc_id")
     repeated = docs.join(chosen.where("stays AND rows > 1").select(name, "mark").toDF("_id", "_mark"),
                          (text_mark() == F.col("_mark")) & docs.doc_id.eqNullSafe(F.col("_id")), "left_semi")
