@@ -10,11 +10,11 @@ from tally.functions.text import _col, trim_unicode
 
 # ISO year-month-day with one- or two-digit month and day; a time part after a space or
 # 'T' is ignored.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T](?s:.*))?$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T](?s:.*))?\z"
 
 # A decimal number with optional sign, fraction and exponent, or Infinity.  Type
 # suffixes ('1d'), decimal commas, NaN and text are rejected.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)$"
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)\z"
 
 
 def parse_iso_date(c) -> Column:

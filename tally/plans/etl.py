@@ -65,12 +65,14 @@ def run_etl(spark: SparkSession, raw_feeds: dict[str, DataFrame], root: str, run
         quarantine = rows.where(F.col("reason").isNotNull()).select("src_file", "src_line", "transaction_id", "reason")
     else:
         clean = clean_transactions(headers, details, customers, sort=False, **orders)
+    if write_quarantine:
+        # Before publishing: a run that stops in between is simply run again.
+        store.write_quarantine(quarantine, run_id)
     try:
         path = store.write(clean, run_id)
     except SnapshotExistsError as exc:
         return _error(spark, str(exc))
     if write_quarantine:
-        quarantine.write.mode("errorifexists").parquet(f"{store.root}/_quarantine/run_id={run_id}")
         rows.unpersist()
     raw_records = headers.count()
     clean_records = spark.read.parquet(path).count()

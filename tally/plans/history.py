@@ -97,6 +97,15 @@ def merge_run(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _complete_versions(fs: HadoopFiles) -> tuple[list[int], int]:
+    """Versions of a stored table that were written to the end, and the highest number in use.
+
+    A write that was stopped leaves a folder without the ``_SUCCESS`` file; it is passed over
+    and its number is not used again."""
+    numbers = sorted(int(n.split("=", 1)[1]) for n in fs.list_names() if n.startswith("v="))
+    return [n for n in numbers if fs.exists(f"v={n}", "_SUCCESS")], numbers[-1] if numbers else 0
+
+
 def upsert_curated_runs(spark: SparkSession, snapshots: DataFrame, table_root: str) -> DataFrame:
     """Merge the runs of ``snapshots`` one at a time, in run id order, into a curated table
     persisted under ``table_root``.
@@ -106,10 +115,10 @@ def upsert_curated_runs(spark: SparkSession, snapshots: DataFrame, table_root: s
     Returns the final table with ``total_value`` and the kept row's ``run_id``."""
     fs = HadoopFiles(spark, table_root)
     runs = [r["run_id"] for r in snapshots.select("run_id").distinct().orderBy("run_id").collect()]
-    versions = sorted(int(n.split("=", 1)[1]) for n in fs.list_names() if n.startswith("v="))
+    versions, newest = _complete_versions(fs)
     merged = set(fs.list_names("_merged"))
-    version = versions[-1] if versions else 0
-    stored = spark.read.parquet(f"{table_root}/v={version}") if versions else None
+    version = newest
+    stored = spark.read.parquet(f"{table_root}/v={versions[-1]}") if versions else None
     for run_id in runs:
         if run_id in merged:
             continue
@@ -152,9 +161,9 @@ def maintain_customer_dimension(spark: SparkSession, customers: DataFrame, table
     """Upsert ``customers`` into the dimension persisted under ``table_root`` (a new
     version per upsert) and return the stored result."""
     fs = HadoopFiles(spark, table_root)
-    versions = sorted(int(n.split("=", 1)[1]) for n in fs.list_names() if n.startswith("v="))
+    versions, newest = _complete_versions(fs)
     existing = spark.read.parquet(f"{table_root}/v={versions[-1]}") if versions else None
-    version = (versions[-1] if versions else 0) + 1
+    version = newest + 1
     upsert_customer_dimension(existing, customers).write.mode("errorifexists").parquet(f"{table_root}/v={version}")
     return spark.read.parquet(f"{table_root}/v={version}").select(
         "customer_id", "customer_name", "customer_email", "src_file", "src_line", "listings")

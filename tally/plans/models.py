@@ -64,7 +64,7 @@ def rejection_risk_model(tx: DataFrame, model_path: str, months: int = 3) -> tup
                                                  F.sum("label").alias("_hist_rej"))
     train = _risk_features(train_rows, hist, overall, leave_one_out=True)
     score = _risk_features(score_rows, hist, overall, leave_one_out=False)
-    encoder = OneHotEncoder(inputCols=["month"], outputCols=["month_vec"], dropLast=True)
+    encoder = OneHotEncoder(inputCols=["month"], outputCols=["month_vec"], dropLast=True, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["log_amount", "log_qtty", "log_price", "is_buy", "month_vec",
                                            "customer_rate", "customer_activity"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
@@ -86,6 +86,7 @@ def customer_segments(tx: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     on standardized features; ``segment`` is 0 .. k-1."""
     s = F.col("transaction_status")
     feats = tx.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("transaction_amount").alias("total_amount"),
         F.log1p(F.count(F.lit(1))).alias("frequency"), F.log1p(F.sum("transaction_amount")).alias("volume"),
         F.avg((s == "rejected").cast("double")).alias("rejection_rate"),
         F.avg((F.col("transaction_type") == "buy").cast("double")).alias("buy_share"))
@@ -94,8 +95,7 @@ def customer_segments(tx: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50)
     model = Pipeline(stages=[assembler, scaler, km]).fit(feats)
     return model.transform(feats).select(
-        "customer_id", F.col("segment").cast("int"), F.expm1("frequency").cast("long").alias("transactions"),
-        F.expm1("volume").alias("total_amount"), "rejection_rate", "buy_share")
+        "customer_id", F.col("segment").cast("int"), "transactions", "total_amount", "rejection_rate", "buy_share")
 
 
 def monthly_approved_forecast(tx: DataFrame, horizon: int = 3) -> DataFrame:

@@ -1,8 +1,7 @@
 """Publish the curated and business views by name for SQL users and the dashboard.
 
-The snapshot store is registered as an external table; the curated view and the three
-aggregate views are persistent SQL views over it, so they reflect snapshots written
-later.  The average-cost ledger is computed by a Spark job, so its view points at a
+The curated view and the three aggregate views are persistent SQL views over the files of
+the snapshot store, so they reflect snapshots written later.  The average-cost ledger is computed by a Spark job, so its view points at a
 table written at publishing time and is refreshed by publishing again.
 """
 
@@ -54,10 +53,12 @@ def publish_views(spark: SparkSession, snapshots_path: str, tables_root: str, da
     row_count`` as queried right after publishing."""
     db = database
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tables_root.rstrip('/')}/{db}.db'")
-    # An external table: dropping it to re-point it leaves the snapshot files alone.
-    spark.sql(f"DROP TABLE IF EXISTS {db}.transactions_raw")
-    spark.sql(f"CREATE TABLE {db}.transactions_raw USING parquet LOCATION '{snapshots_path}'")
+    # A view over the path lists the files whenever it is queried, so the run folders of later
+    # ETL runs show without registering partitions.  Earlier versions left a table here.
+    if any(t.name == "transactions_raw" and t.tableType != "VIEW" for t in spark.catalog.listTables(db)):
+        spark.sql(f"DROP TABLE {db}.transactions_raw")
     definitions = {
+        "transactions_raw": f"SELECT * FROM parquet.`{snapshots_path}`",
         "v_transactions": CURATED_VIEW_SQL,
         "v_aprovadas_por_mes": APPROVED_BY_MONTH_VIEW_SQL,
         "v_top_cliente_3m": CUSTOMER_VOLUME_VIEW_SQL,

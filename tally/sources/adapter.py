@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _tid(key) -> F.Column:
-    return F.concat(F.lit("T"), F.lpad(F.col(key).cast("string"), 9, "0"))
+def _padded(prefix: str, key: str) -> F.Column:
+    """``prefix`` and the key, zero-padded to nine digits; longer keys stay whole."""
+    digits = F.col(key).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(9)), F.lit("0")))
+
+
+def _tid(key: str) -> F.Column:
+    return _padded("T", key)
 
 
 def headers_from_orders(orders: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def details_from_lineitem(lineitem: DataFrame) -> DataFrame:
         _tid("l_orderkey").alias("transaction_id"),
         ttype.alias("transaction_type"),
         F.col("l_quantity").cast("double").alias("qtty"),
-        (F.col("l_extendedprice").cast("double") / F.col("l_quantity").cast("double")).alias("price"),
+        F.try_divide(F.col("l_extendedprice").cast("double"), F.col("l_quantity").cast("double")).alias("price"),
         F.lit("lineitem").alias("src_file"),
         F.col("l_orderkey").cast("long").alias("src_line"),
         order.alias("_line_order"),
@@ -48,7 +54,7 @@ def details_from_lineitem(lineitem: DataFrame) -> DataFrame:
 
 def customers_from_customer(customer: DataFrame) -> DataFrame:
     return customer.select(
-        F.concat(F.lit("C"), F.lpad(F.col("c_custkey").cast("string"), 9, "0")).alias("customer_id"),
+        _padded("C", "c_custkey").alias("customer_id"),
         F.col("c_name").cast("string").alias("customer_name"),
         F.concat(F.lit("customer"), F.col("c_custkey").cast("string"), F.lit("@example.com")).alias("customer_email"),
         F.lit("customer").alias("src_file"),
@@ -60,12 +66,12 @@ def customers_from_customer(customer: DataFrame) -> DataFrame:
 # the cleaning rules reduce to first detail per order, the joins and the domain checks.
 ADAPTER_CLEAN_TRANSACTIONS_SQL = """
 WITH h AS (
-  SELECT 'T' || lpad(CAST(o_orderkey AS VARCHAR), 9, '0') AS transaction_id, 'C' || CAST(o_custkey AS VARCHAR) AS customer_id,
+  SELECT 'T' || lpad(CAST(o_orderkey AS VARCHAR), greatest(9, length(CAST(o_orderkey AS VARCHAR))), '0') AS transaction_id, 'C' || CAST(o_custkey AS VARCHAR) AS customer_id,
          CAST(o_orderdate AS DATE) AS transaction_date, CAST(o_totalprice AS DOUBLE) AS transaction_amount,
          CASE o_orderstatus WHEN 'F' THEN 'approved' WHEN 'O' THEN 'rejected' WHEN 'P' THEN 'pending' END AS transaction_status
   FROM orders
 ), d AS (
-  SELECT 'T' || lpad(CAST(l_orderkey AS VARCHAR), 9, '0') AS transaction_id,
+  SELECT 'T' || lpad(CAST(l_orderkey AS VARCHAR), greatest(9, length(CAST(l_orderkey AS VARCHAR))), '0') AS transaction_id,
          CASE l_linestatus WHEN 'O' THEN 'buy' WHEN 'F' THEN 'sell' END AS transaction_type,
          CAST(l_quantity AS DOUBLE) AS qtty, CAST(l_extendedprice AS DOUBLE) / CAST(l_quantity AS DOUBLE) AS price
   FROM lineitem

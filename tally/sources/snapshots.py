@@ -80,6 +80,18 @@ class SnapshotStore:
             raise RuntimeError(f"could not publish run {run_id}")
         return self.run_folder(run_id)
 
+    def write_quarantine(self, df: DataFrame, run_id: str) -> None:
+        """Write the removed rows of a run that is not published yet under ``_quarantine``.
+
+        What a stopped attempt left there is set aside among the run's attempts."""
+        attempt, folder = uuid.uuid4().hex, ("_quarantine", f"run_id={run_id}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/_attempts/{run_id}/quarantine-{attempt}")
+        self._fs.mkdirs("_quarantine")
+        if self._fs.exists(*folder):
+            self._fs.rename(self._fs.path(*folder), self._fs.path("_attempts", run_id, f"stopped-{attempt}"))
+        if not self._fs.rename(self._fs.path("_attempts", run_id, f"quarantine-{attempt}"), self._fs.path(*folder)):
+            raise RuntimeError(f"could not store the quarantine of run {run_id}")
+
     def record(self, run_id: str, report: dict) -> None:
         """Store the run report next to the snapshot, marking the run complete."""
         self._fs.mkdirs("_runs")
