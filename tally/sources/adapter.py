@@ -66,12 +66,12 @@ def customers_from_customer(customer: DataFrame) -> DataFrame:
 # the cleaning rules reduce to first detail per order, the joins and the domain checks.
 ADAPTER_CLEAN_TRANSACTIONS_SQL = """
 WITH h AS (
-  SELECT 'T' || lpad(CAST(o_orderkey AS VARCHAR), greatest(9, length(CAST(o_orderkey AS VARCHAR))), '0') AS transaction_id, 'C' || CAST(o_custkey AS VARCHAR) AS customer_id,
+  SELECT 'T' || lpad(CAST(o_orderkey AS VARCHAR), CAST(greatest(9, length(CAST(o_orderkey AS VARCHAR))) AS INTEGER), '0') AS transaction_id, 'C' || CAST(o_custkey AS VARCHAR) AS customer_id,
          CAST(o_orderdate AS DATE) AS transaction_date, CAST(o_totalprice AS DOUBLE) AS transaction_amount,
          CASE o_orderstatus WHEN 'F' THEN 'approved' WHEN 'O' THEN 'rejected' WHEN 'P' THEN 'pending' END AS transaction_status
   FROM orders
 ), d AS (
-  SELECT 'T' || lpad(CAST(l_orderkey AS VARCHAR), greatest(9, length(CAST(l_orderkey AS VARCHAR))), '0') AS transaction_id,
+  SELECT 'T' || lpad(CAST(l_orderkey AS VARCHAR), CAST(greatest(9, length(CAST(l_orderkey AS VARCHAR))) AS INTEGER), '0') AS transaction_id,
          CASE l_linestatus WHEN 'O' THEN 'buy' WHEN 'F' THEN 'sell' END AS transaction_type,
          CAST(l_quantity AS DOUBLE) AS qtty, CAST(l_extendedprice AS DOUBLE) / CAST(l_quantity AS DOUBLE) AS price
   FROM lineitem
