@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from tally.llm.common import map_arrow, table
+from tally.llm.common import map_arrow, stored, table
 from tally.llm.language import sampled, trained_rows
 from tally.llm.textgrams import text_blocks
 
@@ -68,10 +68,27 @@ def _built(texts: list[bytes]) -> bytes:
         return b"".join(pieces)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def train_compression_model(labelled: DataFrame, per_class: int = TRAINING_TEXTS) -> CompressionModel:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1), a bounded sample of which is used."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS) -> tuple[DataFrame, dict[int, int]]:
+    """Texts of about ``per_class`` labels of each quality, and the number of labels of each.
+
+    The labels are sampled before they meet the texts, so the join broadcasts a few thousand
+    ids and no text is shuffled.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
+    totals = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    chosen = sampled(labels, "quality", per_class, by=("doc_id",))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts"), totals
+
+
+def train_compression_model(labelled: DataFrame, per_class: int = TRAINING_TEXTS,
+                            totals: dict[int, int] | None = None) -> CompressionModel:
+    """Learn from ``labelled`` (doc_id, text, quality 0 or 1), a bounded sample of which is used.
+
+    ``totals`` gives the number of labels of each quality where ``labelled`` is a sample itself.
+    """
     labelled = labelled.where("text IS NOT NULL AND quality IN (0, 1)")
-    totals = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
+    if totals is None:
+        totals = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
     rows = sampled(labelled, "quality", per_class)
     rows = sorted((r.quality, r.doc_id if r.doc_id is not None else -1, r.text.encode()) for r in rows.select("doc_id", "text", "quality").collect())
     sides = [[t for q, _, t in rows if q == side] for side in (1, 0)]
@@ -111,6 +128,7 @@ def document_quality(spark, tables_dir):
     """Quality score of every document, learnt from the labels that are not held out."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")
     labels = table(spark, tables_dir, "labels", "doc_id", "quality").where(trained_rows(F.col("doc_id")))
-    model = train_compression_model(docs.join(labels, "doc_id"))
+    texts, totals = labelled_texts(docs, labels)
+    model = train_compression_model(texts, totals=totals)
     return quality_scores(docs, model).select("doc_id", (~trained_rows(F.col("doc_id"))).alias("held_out"), "score",
                                               (F.col("score") >= 0.7).cast("int").alias("predicted"))

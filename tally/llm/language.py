@@ -28,10 +28,10 @@ def trained_rows(doc_id: Column) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(4)) != 2
 
 
-def sampled(df: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` rows per value of ``label``, chosen by hash; all rows if there are fewer."""
+def sampled(df: DataFrame, label: str, size: int, by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """About ``size`` rows per value of ``label``, chosen by a hash of ``by``; all rows if there are fewer."""
     share = df.groupBy(label).agg((F.lit(float(size)) / F.count("*")).alias("_share"))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(*by), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.join(F.broadcast(share), label).where(draw < F.col("_share")).drop("_share")
 
 
