@@ -21,7 +21,7 @@ from tally.llm.common import stored, table, text_mark, without_rows
 
 #: ASCII characters other than digits and letters separate words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-_SEPARATOR_PATTERN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Words per fingerprinted gram.
 GRAM = 6
@@ -32,15 +32,16 @@ BLOCK_FINGERPRINTS = 500_000
 
 def words_column(text: Column) -> Column:
     """Words of a text with A-Z lower-cased; null and empty texts have none."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    inner = F.btrim(F.coalesce(lower, F.lit("")), F.lit(SEPARATORS))
-    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _SEPARATOR_PATTERN))
+    # All separators become line feeds: splitting at one plain character needs no regular expression.
+    spaced = F.translate(F.coalesce(text, F.lit("")), _UPPER + SEPARATORS, _LOWER + "\n" * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, "\n"), "")
 
 
 def _runs(df: DataFrame, column: str, length: int, combine: str) -> DataFrame:
     """Replace each element of an array column by the combination of it and the next ``length`` - 1.
 
-    Spans double in length, so a run of n costs about log2(n) passes over the array.
+    Spans double in length, so a run of n costs about log2(n) passes over the array.  Runs that
+    would pass the end of the array are cut off last.
     """
     have, spans = 1, {1: column}
     while have < length:
@@ -48,12 +49,11 @@ def _runs(df: DataFrame, column: str, length: int, combine: str) -> DataFrame:
         name = f"{column}_{have + step}"
         # The array for ``step``, moved ahead by ``have`` places, ends the combined spans.
         df = df.withColumn(name, F.expr(
-            f"if(size({column}) < {have + step}, cast(array() AS array<long>), zip_with("
-            f"slice({spans[have]}, 1, greatest(0, size({column}) - {have + step - 1})), "
-            f"slice({spans[step]}, {have + 1}, greatest(0, size({column}) - {have + step - 1})), (a, b) -> {combine}))"))
+            f"zip_with({spans[have]}, slice({spans[step]}, {have + 1}, size({column})), (a, b) -> {combine})"))
         have += step
         spans[have] = name
-    return df.withColumn(column, F.col(spans[length])).drop(*(n for n in spans.values() if n != column))
+    whole = F.expr(f"slice({spans[length]}, 1, greatest(0, size({column}) - {length - 1}))")
+    return df.withColumn(column, whole).drop(*(n for n in spans.values() if n != column))
 
 
 def _with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
@@ -71,11 +71,11 @@ def _with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
 _EXTENDED = """
 flatten(transform(
   filter(sequence(0, greatest(0, size(words) - gram)),
-         i -> size(words) >= i + gram AND forall(sequence(0, gram - 1), k -> words[i + k] = item_words[item_at + k])),
+         i -> words[i] = item_words[item_at] AND size(words) >= i + gram AND forall(sequence(0, gram - 1), k -> words[i + k] = item_words[item_at + k])),
   i -> transform(
     filter(sequence(0, length - gram),
            back -> i >= back AND item_at >= back AND i - back + length <= size(words)
-                   AND item_at - back + length <= size(item_words)
+                   AND item_at - back + length <= size(item_words) AND words[i - back] = item_words[item_at - back]
                    AND forall(sequence(0, length - 1), k -> words[i - back + k] = item_words[item_at - back + k])),
     back -> struct(i - back AS start, i - back + length AS stop))))
 """
@@ -126,9 +126,11 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFr
         flow = marked.join(F.broadcast(part), "print", "left").where(
             "item_words IS NOT NULL" + (" OR print IS NULL" if block == 0 else ""))
         found = flow if found is None else found.unionByName(flow)
+    # Hits that extend to no window stay: a filter on their spans would be merged into the one
+    # above, and every fingerprint would then carry a copy of its document's words.
     hits = found.select(
         "doc_id", "mark", F.when(F.col("print").isNull(), F.size("words")).alias("n_words"), "item_id",
-        F.when(F.col("print").isNotNull(), F.expr(_EXTENDED)).alias("spans")).where("n_words IS NOT NULL OR size(spans) > 0")
+        F.when(F.col("print").isNotNull(), F.expr(_EXTENDED)).alias("spans"))
     per_doc = hits.groupBy("doc_id", "mark").agg(
         F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("copies"),
         F.collect_set("spans").alias("spans"), F.collect_set(F.when(F.size("spans") > 0, F.col("item_id"))).alias("ids"))
