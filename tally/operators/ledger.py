@@ -66,8 +66,12 @@ def sorted_blocks(ledger: DataFrame, blocks: int | None = None, scale: int = DEF
     sign = F.when(F.col("transaction_type") == "buy", F.lit(1)).otherwise(F.lit(-1))
     if exact:
         finite = ~(F.isnan("qtty") | (F.abs(F.col("qtty")) == F.lit(float("inf"))))
-        units = (F.col("qtty").cast(f"decimal(38,{scale})") * F.lit(10 ** scale)).cast("long")
-        d = F.when(finite, units * sign).otherwise(F.raise_error(F.lit("ledger quantity is not a finite number")))
+        rounded = F.col("qtty").cast(f"decimal(38,{scale})")
+        units = (rounded * F.lit(10 ** scale)).cast("long")
+        d = (F.when(~finite, F.raise_error(F.lit("ledger quantity is not a finite number")).cast("long"))
+             .when(rounded.cast("double") != F.col("qtty"),
+                   F.raise_error(F.lit(f"ledger quantity has more than {scale} decimal places; raise the scale")).cast("long"))
+             .otherwise(units * sign))
     else:
         d = F.col("qtty") * sign.cast("double")
     order = ([key] if key else []) + ["transaction_date", "transaction_id"]
@@ -119,14 +123,20 @@ class _Block:
         self.first_key = keys[0]
         self.last_key = keys[-1]
         self.multi = bool(self.seg[-1] > 0)
-        if exact and np.abs(self.d.astype(np.float64)).sum() > _INT_LIMIT:
-            raise OverflowError("ledger position exceeds the exact integer range; lower the scale")
+        self.moved = np.abs(self.d.astype(np.float64)).sum()
+        self._check_range(0)
         grouped = pd.Series(self.d).groupby(self.seg)
         self.s = grouped.cumsum().to_numpy()
         self.m = pd.Series(self.s).groupby(self.seg).cummin().to_numpy()
 
+    def _check_range(self, q_first) -> None:
+        """Stop where a position opening at ``q_first`` might pass the exact integers."""
+        if self.exact and float(q_first) + self.moved > _INT_LIMIT:
+            raise OverflowError("ledger position exceeds the exact integer range; lower the scale")
+
     def positions(self, q_first):
         """Positions after each trade and before it, the first segment opening at ``q_first``."""
+        self._check_range(q_first)
         zero = 0 if self.exact else 0.0
         q0 = np.where(self.seg == 0, q_first, zero)
         q = self.s + np.maximum(q0, -self.m)
@@ -186,7 +196,8 @@ def _position_summaries(exact: bool, scale: int):
             for i, e in enumerate(ends):
                 seg_start = 0 if i == 0 else ends[i - 1] + 1
                 key = pdf["key"].iloc[seg_start]
-                total, low, count = blk.s[e], blk.m[e], int(e - seg_start + 1)
+                # Python numbers, since sums over many batches may pass 64 bits.
+                total, low, count = _plain(blk.s[e]), _plain(blk.m[e]), int(e - seg_start + 1)
                 continues = i == 0 and key == last_key
                 if continues and not multi:
                     m_first = low + s_first if m_first is None else min(m_first, s_first + low)

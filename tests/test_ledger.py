@@ -71,6 +71,26 @@ def test_random_ledgers_match_a_sequential_fold_for_any_block_count(spark, seed)
         assert np.allclose([c for _, c in got], [c for _, c in want], rtol=1e-9, atol=1e-9)
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_positions_past_the_exact_range_stop_the_fold(spark, blocks):
+    # Each batch of one trade is within the range; their sum is not.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        with pytest.raises(Exception, match="exact integer range"):
+            _fold(spark, _trades([("buy", 4e12, 1)] * 6), blocks)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_quantities_finer_than_the_scale_stop_the_fold_or_stay_exact(spark):
+    trades = _trades([("buy", 1e-7, 1), ("buy", 2e-7, 1)])
+    with pytest.raises(Exception, match="decimal places"):
+        _fold(spark, trades, 1)
+    got = fold_ledger(_rows(spark, trades), blocks=1, scale=7).orderBy("transaction_id").collect()
+    assert [r["position"] for r in got] == [1e-7, 3e-7]
+
+
 def test_openings_are_dropped_per_customer_and_rounding(spark):
     rows = [("T9", "C1", dt.date(2024, 1, 2), "approved", "buy", 1.0, 1.0),
             ("T10", "C1", dt.date(2024, 1, 2), "approved", "buy", 1.0, 1.005),
