@@ -1,7 +1,9 @@
 """Run one job from the command line.
 
-    python -m tally JOB TABLES_DIR [--output PATH] [--master URL] [--show N]
+    python -m tally JOB TABLES_DIR [--start DATE] [--end DATE] [--output PATH] [--master URL] [--show N]
 
+``--start`` and ``--end`` (yyyy-MM-dd, both included) limit the jobs that take a date range,
+such as the dashboard's.
 Without ``--output`` the first rows are printed; with it the result is written as
 Parquet (an existing path is an error).  ``python -m tally --list`` names every job.
 """
@@ -9,6 +11,7 @@ Parquet (an existing path is an error).  ``python -m tally --list`` names every
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tally import jobs
@@ -24,6 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tally", description="Run one tally job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder of the input Parquet tables")
+    parser.add_argument("--start", help="first date of the range, for jobs that take one")
+    parser.add_argument("--end", help="last date of the range")
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--master", help="Spark master URL; default: the environment's")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -35,8 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.tables_dir:
         parser.error("give a job name (see --list) and a tables folder")
+    date_range = {k: v for k, v in (("start", args.start), ("end", args.end)) if v}
+    if not date_range.keys() <= inspect.signature(getattr(jobs, args.job)).parameters.keys():
+        parser.error(f"{args.job} takes no date range")
     spark = build_session(args.master, app_name=f"tally-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **date_range)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

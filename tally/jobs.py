@@ -237,9 +237,9 @@ def daily_cost_position(spark, d):
     return inventory.daily_cost_position(inventory_avg_cost(spark, d))
 
 
-def monthly_cost_position(spark, d):
+def monthly_cost_position(spark, d, start=None, end=None):
     """Ledger position and cost at the end of each month."""
-    return inventory.monthly_cost_position(inventory_avg_cost(spark, d))
+    return inventory.monthly_cost_position(inventory_avg_cost(spark, d), start, end)
 
 
 def position_zero_episodes(spark, d):
@@ -254,14 +254,14 @@ def unnest_fold_states(spark, d):
 
 # --- dashboard --------------------------------------------------------------------------------
 
-def kpi_total(spark, d):
+def kpi_total(spark, d, start=None, end=None):
     """Dashboard tile: number of transactions."""
-    return dashboard.kpi_total(_curated(spark, d))
+    return dashboard.kpi_total(_curated(spark, d), start, end)
 
 
-def kpi_approved(spark, d):
+def kpi_approved(spark, d, start=None, end=None):
     """Dashboard tile: number of approved transactions."""
-    return dashboard.kpi_approved(_curated(spark, d))
+    return dashboard.kpi_approved(_curated(spark, d), start, end)
 
 
 def kpi_avg_rejections(spark, d):
@@ -274,24 +274,24 @@ def kpi_top_customer(spark, d):
     return dashboard.kpi_top_customer(_curated(spark, d))
 
 
-def monthly_status_counts(spark, d):
+def monthly_status_counts(spark, d, start=None, end=None):
     """Dashboard chart: transactions per month of year and status."""
-    return dashboard.monthly_status_counts(_curated(spark, d))
+    return dashboard.monthly_status_counts(_curated(spark, d), start, end)
 
 
-def monthly_status_pivot(spark, d):
+def monthly_status_pivot(spark, d, start=None, end=None):
     """Dashboard chart, wide form: one count column per status."""
-    return dashboard.monthly_status_pivot(_curated(spark, d))
+    return dashboard.monthly_status_pivot(_curated(spark, d), start, end)
 
 
-def top_transactions(spark, d):
+def top_transactions(spark, d, start=None, end=None):
     """Dashboard chart: the five largest transactions."""
-    return dashboard.top_transactions(_curated(spark, d))
+    return dashboard.top_transactions(_curated(spark, d), start, end)
 
 
-def status_share(spark, d):
+def status_share(spark, d, start=None, end=None):
     """Dashboard chart: count and share of each status."""
-    return dashboard.status_share(_curated(spark, d))
+    return dashboard.status_share(_curated(spark, d), start, end)
 
 
 def customer_ranking(spark, d):
