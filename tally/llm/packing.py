@@ -15,7 +15,7 @@ from bisect import bisect_left, insort
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from tally.llm.common import table
+from tally.llm.common import stored, table
 from tally.session import ship_package
 
 #: Pieces per block on average; a block is one task's unit of work.
@@ -79,6 +79,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     cluster = F.xxhash64(F.regexp_replace(F.trim(F.lower("text")), r"[\x20\x09-\x0D]+", " "))
     sized = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
                         F.coalesce(words, F.lit(0)).cast("long").alias("total"), cluster.alias("cluster"))
+    # Both kinds of piece below start from the sizes; the texts are read once.
+    sized = stored(sized, "document-sizes")
     pieces = sized.select("*", F.explode(F.expr(f"sequence(0L, greatest(0L, (total - 1) div {capacity}))")).alias("part")).select(
         "doc_id", "source", "cluster", "part", (F.col("part") * capacity).alias("first_word"),
         F.least(F.lit(capacity), F.col("total") - F.col("part") * capacity).alias("n_words"))
@@ -88,7 +90,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
                                                  F.hex(F.monotonically_increasing_id()))).alias("bin_id"),
         F.when(F.col("n_words") > 0, 0).alias("place"))
     rest = pieces.where((F.col("n_words") > 0) & (F.col("n_words") < capacity))
-    blocks = max(1, -(-docs.count() // BLOCK_PIECES))
+    blocks = max(1, -(-sized.count() // BLOCK_PIECES))
     ship_package(docs.sparkSession)
 
     def pack(key, block: pd.DataFrame) -> pd.DataFrame:
