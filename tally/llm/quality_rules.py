@@ -3,7 +3,8 @@
 Each text becomes a vector of transformed statistics.  Per language and source, the minimum
 covariance determinant (MCD) gives a centre and a scatter that the outliers themselves
 cannot pull: starting from medians, it repeatedly re-estimates both from the half of the
-texts that lie nearest.  Texts with a large Mahalanobis distance are rejected.
+texts that lie nearest.  Texts with a large Mahalanobis distance are rejected.  Sources with
+few texts are measured against all texts of their language, or against the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tally.session import ship_package
 FEATURES = ("f_word_length", "f_symbols", "f_capitals", "f_repeats", "f_marks")
 #: Spread below which a statistic counts as constant (floors of the robust scatter).
 FLOORS = (0.06, 0.05, 0.05, 0.05, 0.05)
-#: Groups of fewer texts are judged with their language, or with all texts.
+#: Sources of fewer texts are judged by all texts of their language, languages of fewer by all texts.
 MIN_GROUP = 200
 #: Squared distance beyond which a text is rejected: chi-square with 5 degrees of freedom
 #: exceeds it once in 10^12 ordinary texts.
@@ -105,14 +106,18 @@ def _inverted(moments: DataFrame, scale: float) -> DataFrame:
 
 
 def robust_distances(stats: DataFrame) -> DataFrame:
-    """Add ``distance``, squared, from the MCD centre of the row's group (column ``grp``)."""
+    """Add ``distance``, squared, from the MCD centre of the first of the row's ``groups``.
+
+    A row takes part in the estimates of all groups it names.
+    """
     k = len(FEATURES)
     ship_package(stats.sparkSession)
-    medians = stats.groupBy("grp").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES))
+    members = stats.select(F.explode("groups").alias("grp"), *FEATURES)
+    medians = members.groupBy("grp").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES))
     floors = [f"{1 / w ** 2}D" if i == j else "0D" for i, w in enumerate(FLOORS) for j in range(k)]
     model = medians.select("grp", F.array(*(f"m_{f}" for f in FEATURES)).alias("centre"), F.expr(f"array({', '.join(floors)})").alias("inverse"))
     for step in range(STEPS):
-        measured = stats.join(model, "grp").withColumn("distance", F.expr(_distance(k)))
+        measured = members.join(model, "grp").withColumn("distance", F.expr(_distance(k)))
         near = measured.groupBy("grp").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
         core = measured.join(near, "grp").where("distance <= half")
         moments = core.groupBy("grp").agg(
@@ -120,7 +125,8 @@ def robust_distances(stats: DataFrame) -> DataFrame:
             F.array(*(F.sum(F.col(a) * F.col(b)) for a in FEATURES for b in FEATURES)).alias("products"))
         # The nearest half of normal data in 5 dimensions has about 0.48 of its variance.
         model = _inverted(moments, 1 / 0.48).checkpoint()
-    return stats.join(model, "grp").withColumn("distance", F.expr(_distance(k))).drop("centre", "inverse")
+    return (stats.withColumn("grp", F.col("groups")[0]).join(model, "grp").withColumn("distance", F.expr(_distance(k)))
+            .drop("centre", "inverse", "grp", "groups"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -128,21 +134,26 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words in three-word
     windows that occur twice.  ``kept`` is false then, and otherwise unless the text is an
-    outlier of its language and source.  Only texts that pass the base rules form the
-    estimates.  A null text has no words; null languages and sources form groups of their own.
+    outlier of its source; texts of a source with fewer than ``MIN_GROUP`` are compared with all
+    texts of the language, or of the corpus if the language has too few.  Only texts that pass
+    the base rules form the estimates.  A null text has no words; null languages and sources
+    form groups of their own.
     """
     stats = stored(text_statistics(docs), "text-statistics").withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     passed = stats.where("NOT base_failed")
     fine = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    broad = fine.groupBy("lang").agg(F.sum("n").alias("m"))
+    broad = fine.groupBy("lang").agg(F.sum("n").alias("m"), F.min("n").alias("least"))
+    # Large sources enter the wider estimates too, where a small source or language needs them.
+    some_small = not broad.where(F.col("m") < MIN_GROUP).isEmpty()
     groups = (fine.alias("f").join(broad.alias("b"), F.col("f.lang").eqNullSafe(F.col("b.lang")))
-              .select(F.col("f.lang").alias("l"), F.col("f.source").alias("s"), F.when(
-                  F.col("n") >= MIN_GROUP, F.to_json(F.array("f.lang", "f.source"))).when(
-                  F.col("m") >= MIN_GROUP, F.to_json(F.array("f.lang"))).otherwise("[]").alias("grp")))
+              .select(F.col("f.lang").alias("l"), F.col("f.source").alias("s"), F.array_compact(F.array(
+                  F.when(F.col("n") >= MIN_GROUP, F.to_json(F.array("f.lang", "f.source"))),
+                  F.when((F.col("m") >= MIN_GROUP) & (F.col("least") < MIN_GROUP), F.to_json(F.array("f.lang"))),
+                  F.when(F.lit(some_small), "[]"))).alias("groups")))
     keyed = stored(passed.join(groups, passed.lang.eqNullSafe(F.col("l")) & passed.source.eqNullSafe(F.col("s"))).drop("l", "s"),
                    "text-groups")
-    judged = robust_distances(keyed).drop("grp")
+    judged = robust_distances(keyed)
     return judged.withColumn("kept", F.col("distance") <= CUTOFF).unionByName(
         stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False)))
 

@@ -141,6 +141,17 @@ def test_quality_statistics_and_outliers(spark):
     assert (r.n_words, r.n_dup_lines, r.n_repeat_words, r.n_symbols) == (66, 1, 6, 0) and found[900].n_symbols == 300
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(2)
+    large = [(i, _sentence(rng, rng.randrange(60, 300)), "en", "large", "x") for i in range(300)]
+    # Made-up junk that outnumbers the ordinary texts of the small sources and languages.
+    noise = lambda: " ".join(w + "###" for w in _sentence(rng, 100).split())
+    small = [(900, noise(), "en", "rare", "x"), (901, noise(), "en", "rare", "x"), (902, _sentence(rng, 100), "en", "other", "x"),
+             (903, noise(), "fr", "rare", "x"), (904, noise(), "fr", "rare", "x"), (905, _sentence(rng, 100), None, None, "x")]
+    found = {r.doc_id: r.kept for r in quality_rules.judge_quality(spark.createDataFrame(large + small, DOCS)).collect()}
+    assert len(found) == 306 and {i for i, kept in found.items() if not kept} == {900, 901, 903, 904}
+
+
 def test_rendezvous_law(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     placed = shards.assign_shards(many, [1.0, 1.0, 2.0]).cache()
