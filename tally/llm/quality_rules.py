@@ -24,8 +24,8 @@ FLOORS = (0.06, 0.05, 0.05, 0.05, 0.05)
 #: Sources of fewer texts are judged by all texts of their language, languages of fewer by all texts.
 MIN_GROUP = 200
 #: Squared distance beyond which a text is rejected: chi-square with 5 degrees of freedom
-#: exceeds it once in 10^12 ordinary texts.
-CUTOFF = 64.0
+#: exceeds it once in 100,000 ordinary texts.
+CUTOFF = 30.9
 STEPS = 4
 
 _BASE = "doc_id long, lang string, source string, mark long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"

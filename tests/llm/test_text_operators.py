@@ -141,6 +141,15 @@ def test_quality_statistics_and_outliers(spark):
     assert (r.n_words, r.n_dup_lines, r.n_repeat_words, r.n_symbols) == (66, 1, 6, 0) and found[900].n_symbols == 300
 
 
+def test_tables_of_figures_are_outliers(spark):
+    rng = random.Random(3)
+    clean = [(i, _sentence(rng, rng.randrange(60, 300)), "en", "a", "x") for i in range(400)]
+    # Made-up remains of a table: a bar after every third or fourth word.
+    rest = " ".join(w + "|" * (i % 7 in (0, 3)) for i, w in enumerate(_sentence(rng, 100).split()))
+    found = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame([*clean, (900, rest, "en", "a", "x")], DOCS)).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [900] and found[900].distance < 64
+
+
 def test_small_sources_are_judged_by_their_language(spark):
     rng = random.Random(2)
     large = [(i, _sentence(rng, rng.randrange(60, 300)), "en", "large", "x") for i in range(300)]
