@@ -25,6 +25,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 SKIPPED_TAGS = frozenset("script style noscript template iframe object svg math head title textarea select button canvas audio video".split())
+#: What a head may hold; anything else ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 MARGIN_TAGS = frozenset("nav header footer aside form menu dialog".split())
 #: Words in class, id or role that name parts around an article.
@@ -32,6 +34,9 @@ MARGIN_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|header|masthead|"
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|signup|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-]|\d)", re.I)
+#: Of these, parts that follow a story and may hold short article elements of their own.
+FOLLOWING_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:comments?|disqus|promo\w*|related|repl(?:y|ies)|respond|widget)(?=$|[\s_-]|\d)|(?:^|\s)sidebar(?=$|\s)", re.I)
 ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|body|text)(?=$|[\s_-]|\d)", re.I)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
@@ -104,21 +109,28 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
     blocks: list[tuple[str, int, float, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, container, hidden
+    # Tag, container, hidden.  Container -1 is a margin by its names only, which may also be those
+    # of a wrapper ("has-sidebar"), so an article element inside opens it again; -2 stays a margin.
+    stack: list[tuple[str, int, bool]] = []
     links = at = 0
+    told = False  # whether a block of an article has been seen
 
     def text(piece: str) -> None:
+        if stack and stack[-1][0] == "head" and piece.strip():
+            stack.pop()
         if piece and not (stack and stack[-1][2]):
             parts.append(piece)
             if links:
                 linked.append(piece)
 
     def close() -> None:
+        nonlocal told
         joined = " ".join(unescape("".join(parts)).split())
         if joined:
             words = len(joined.split(" "))
             inside = len(unescape(" ".join(linked)).split())
-            blocks.append((joined, words, min(1.0, inside / words), stack[-1][1] if stack else 0))
+            blocks.append((joined, words, min(1.0, inside / words), max(-1, stack[-1][1]) if stack else 0))
+            told = told or blocks[-1][3] == 1
         parts.clear(), linked.clear()
 
     while at < len(html):
@@ -132,6 +144,10 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         if name is None:
             continue
         name = name.lower()
+        if not closing and name == "body":
+            del stack[next((k for k, entry in enumerate(stack) if entry[0] == "head"), len(stack)):]
+        elif not closing and stack and stack[-1][0] == "head" and name not in HEAD_TAGS:
+            stack.pop()
         if name == "br":
             text(" ")
             continue
@@ -157,12 +173,14 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
             while name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and stack and stack[-1][0] == "p":
                 stack.pop()  # a paragraph ends where the next block begins
             named = " ".join(x for m in _NAMES.findall(attributes) for x in m if x) if attributes else ""
-            if container >= 0:
+            if container > -2 and name not in ("html", "body"):
                 if name in ARTICLE_TAGS:
                     container = 1
-                elif name in MARGIN_TAGS and not (name == "header" and container == 1) or MARGIN_WORDS.search(named):
-                    container = -1
-                elif ARTICLE_WORDS.search(named) and name != "body":
+                elif name in MARGIN_TAGS and not (name == "header" and container == 1):
+                    container = -2
+                elif MARGIN_WORDS.search(named):
+                    container = -2 if told and FOLLOWING_WORDS.search(named) else -1
+                elif container >= 0 and ARTICLE_WORDS.search(named):
                     container = 1
             hidden = hidden or name in SKIPPED_TAGS or bool(attributes and _HIDDEN.search(attributes))
             stack.append((name, container, hidden))

@@ -84,6 +84,22 @@ def test_main_text(spark):
     assert len(found) == 5 and found[2] == "" and found[None] == ""
 
 
+def test_articles_inside_wrappers_named_like_margins():
+    story = "<article><h1>Title</h1><p>" + "word " * 60 + "</p></article>"
+    text = "Title\n" + ("word " * 60).strip()
+    head = "<html><head><title>T</title><meta charset=utf-8>"
+    comment = "<article><p>I liked this long story very much, thank you for writing all of it down.</p></article>"
+    for page in (
+            f'<body class="single has-sidebar">{story}</body>', f'<html class="has-nav"><body>{story}</body></html>',
+            f'<div class="content-sidebar-wrap">{story}</div>', f'<div class="content-sidebar-wrap"><main>{story}</main></div>',
+            f"{head}<body>{story}</body></html>", f"{head}{story}</html>", f"{head}<noscript><p>Off</p></noscript><body>{story}",
+            # Comments stay out, also as article elements and inside such a wrapper.
+            f'<div class="has-sidebar">{story}<div id="comments">{comment}</div></div>', f"{story}<aside>{comment}</aside>"):
+        assert extract.main_text(page) == text, page
+    assert extract.main_text('<body class="has-sidebar"><p>' + "word " * 60) == ("word " * 60).strip()
+    assert extract.main_text(f"{head}" + "word " * 60) == ("word " * 60).strip()
+
+
 def test_archives_round_trip(spark, scratch):
     pages = spark.createDataFrame(
         [(1, "http://a/ b", "<p>é\r\n\r\nx</p>"), (5, "http://c", "same"), (3, None, "same"), (7, "http://d", "same"), (8, "u", None), (9, "u", ""),
