@@ -66,19 +66,22 @@ def pack_block(sizes: list[int], sources: list[int], clusters: list[int], capaci
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, cluster: str | None = None) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text, source) into bins of ``capacity`` words.
 
     Returns one row per piece: doc_id, part, first_word and n_words (its span of the text's
     white-space separated words), bin_id and place (its order in the bin).  Rows with equal
-    words in equal order, upper or lower case, form a duplicate cluster.  A text without
+    words in equal order, upper or lower case, form a duplicate cluster; the column named by ``cluster``, such as
+    the component of near copies, takes its place where it is not null.  A text without
     words gives one piece of no words and no bin.  Rows without a source conflict with each
     other as if they shared one.
     """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    cluster = F.xxhash64(F.regexp_replace(F.trim(F.lower("text")), r"[\x20\x09-\x0D]+", " "))
+    same = F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"[\x20\x09-\x0D]+", " ")))
+    if cluster:
+        same = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(same)
     sized = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
-                        F.coalesce(words, F.lit(0)).cast("long").alias("total"), cluster.alias("cluster"))
+                        F.coalesce(words, F.lit(0)).cast("long").alias("total"), same.alias("cluster"))
     # Both kinds of piece below start from the sizes; the texts are read once.
     sized = stored(sized, "document-sizes")
     pieces = sized.select("*", F.explode(F.expr(f"sequence(0L, greatest(0L, (total - 1) div {capacity}))")).alias("part")).select(

@@ -186,6 +186,15 @@ def test_packing_keeps_every_word_and_constraint(docs):
     assert {r.doc_id for r in found if r.bin_id is None} == {14, 15, 16}
 
 
+def test_copies_never_share_a_sequence(spark):
+    copies = spark.createDataFrame([(1, "one two", "a", None), (2, "One\ttwo\n", "b", None), (3, "near copy", "c", 7), (4, "near copies", "d", 7)],
+                                   "doc_id long, text string, source string, component long")
+    bins = {r.doc_id: r.bin_id for r in packing.pack_documents(copies, 100, cluster="component").collect()}
+    assert bins[1] != bins[2] and bins[3] != bins[4]
+    bins = {r.doc_id: r.bin_id for r in packing.pack_documents(copies, 100).collect()}
+    assert bins[1] != bins[2]
+
+
 def test_block_packing_takes_the_tightest_bin_without_conflict():
     # Rooms after two pieces: 2 (source 0) and 4 (source 1); source 0 must skip the tighter one.
     placed = packing.pack_block([8, 6, 2, 2], [0, 1, 0, 2], [0, 1, 2, 3], 10)
