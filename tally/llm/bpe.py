@@ -11,7 +11,7 @@ byte-pair encoding make that possible:
   A node's last token is therefore the one vocabulary entry ending there that may follow
   the last token of the node where it begins.
 
-The trie is walked depth first.  Texts are independent, so the work is one narrow pass.
+The trie is walked depth first, which visits its words in sorted order.  Texts are independent, so the work is one narrow pass.
 """
 
 from __future__ import annotations
@@ -86,43 +86,38 @@ class WordEncoder:
                    default=float("inf"))
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each of the distinct ``words``."""
-        ends, trie = {}, {}
-        for number, word in enumerate(words):
-            node = trie
-            for letter in word[:-1] if self.suffix else word:
-                node = node.setdefault(letter, {})
-            if self.suffix:
-                node = node.setdefault(chr(ord(word[-1]) + _END), {})
-            ends[id(node)] = number
+        """Token ids of each of the distinct ``words``.
+
+        Sorted words spell out their trie depth first, so only the path to the current word is kept."""
+        if self.suffix:
+            words = [word[:-1] + chr(ord(word[-1]) + _END) for word in words]
         found: list[list[int]] = [[]] * len(words)
-        path, last = [], [-1]
-        todo = [(0, letter, node) for letter, node in trie.items()]
-        while todo:
-            depth, letter, node = todo.pop()
-            del path[depth:], last[depth + 1:]
-            path.append(letter)
-            last.append(self._last_token("".join(path[-self.longest:]), last))
-            if (number := ends.get(id(node))) is not None:
-                found[number] = self._tokens(last)
-            todo += [(depth + 1, x, child) for x, child in node.items()]
+        ids, follows, longest = self.ids, self.follows, self.longest
+        path, last = "", [-1]
+        for number in sorted(range(len(words)), key=words.__getitem__):
+            word, shared = words[number], 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(max(0, end - longest), end):
+                    token = ids.get(word[start:end])
+                    if token is None:
+                        continue
+                    before = last[start]
+                    fits = follows.get((before, token))
+                    if fits is None:
+                        fits = follows[before, token] = before < 0 or self._first_crossing(before, token) == float("inf")
+                    if fits:
+                        last.append(token)
+                        break
+                else:
+                    raise ValueError(f"the vocabulary has no token for the last letter of {word[:end]!r}")
+            found[number], path = self._tokens(last), word
         return found
 
-    def _last_token(self, tail: str, last: list[int]) -> int:
-        for length in range(len(tail), 0, -1):
-            token = self.ids.get(tail[-length:])
-            if token is None:
-                continue
-            before = last[-length]
-            if before < 0:
-                return token
-            fits = self.follows.get((before, token))
-            if fits is None:
-                fits = self.follows[before, token] = self._first_crossing(before, token) == float("inf")
-            if fits:
-                return token
-        raise ValueError(f"the vocabulary has no token for the last letter of {tail!r}")
-
     def _tokens(self, last: list[int]) -> list[int]:
         tokens, at = [], len(last) - 1
         while at:

@@ -3,11 +3,13 @@
 Two sets with a Jaccard similarity of at least ``percent`` / 100 share a token in the first
 ``n - ceil(percent * n / 100) + 1`` tokens of any common order.  The order used here puts
 rare shingles first, by document frequencies counted over all documents, so frequent
-passages seldom enter a prefix.
+passages seldom enter a prefix.  Of the smaller set of a pair an even shorter prefix does: since
+the sets share at least ``2p / (100 + p)`` of it, a token among the first
+``n - ceil(2 * percent * n / (100 + percent)) + 1`` lies in the other set's prefix.
 
 1. Documents with equal sets form one class.  Classes with the same size and the same
    prefix form one group; only groups are indexed by their prefix tokens.
-2. Each group is paired with the smallest group of each of its tokens, and the pairs are
+2. Each group is paired with the group of the smallest set of each of its tokens, and the pairs are
    verified.  This star joins most of a family of copies with one pair per member.
 3. Every other pair of groups that shares a token, has compatible sizes and enough shared
    prefix tokens, and is not yet within one component, is expanded to its members and
@@ -70,8 +72,8 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, ranks, full: bool)
     return map_arrow(ids, build, "id long, mark long, n long, k1 long, k2 long, tokens binary")
 
 
-def _unpacked(df: DataFrame) -> DataFrame:
-    """One row per prefix token of each group."""
+def _unpacked(df: DataFrame, percent: int) -> DataFrame:
+    """One row per prefix token of each group; ``first`` marks those that matter if its set is the smaller one."""
     def explode(batches):
         for batch in batches:
             tokens = batch.column(batch.schema.get_field_index("tokens"))
@@ -80,21 +82,26 @@ def _unpacked(df: DataFrame) -> DataFrame:
                                               names=[f for f in batch.schema.names if f != "tokens"])
             rows = rest.take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
             flat = np.frombuffer(b"".join(t.as_py() for t in tokens), np.int64)
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            n = rows.column(rows.schema.get_field_index("n")).to_numpy()
+            first = pa.array(place <= n + (-2 * percent * n) // (100 + percent))
             for at in range(0, len(flat), 100_000):
                 piece = rows.slice(at, 100_000)
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(flat[at:at + 100_000])],
-                                                 names=[*piece.schema.names, "token"])
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(flat[at:at + 100_000]), first.slice(at, 100_000)],
+                                                 names=[*piece.schema.names, "token", "first"])
 
     kept = [f for f in df.schema.fields if f.name != "tokens"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + ", token long"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + ", token long, first boolean"
     return map_arrow(df.select(*(f.name for f in kept), "tokens"), explode, schema)
 
 
 def _compatible(percent: int) -> str:
-    """Sizes allow the similarity, and enough prefix tokens are shared for it."""
+    """Sizes (``n1`` the smaller) allow the similarity, and enough prefix tokens are shared for it.
+
+    Tokens that are not counted lie behind the prefix of one of the sets."""
     p = percent
-    return (f"100 * least(n1, n2) >= {p} * greatest(n1, n2) AND {100 + p} * (shared + greatest("
-            f"{p} * n1 div 100, {p} * n2 div 100)) >= {p} * (n1 + n2)")
+    return (f"100 * n1 >= {p} * n2 AND {100 + p} * (shared + greatest("
+            f"(2 * {p} * n1 - 1) div {100 + p}, ({p} * n2 - 1) div 100)) >= {p} * (n1 + n2)")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
@@ -137,15 +144,15 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
                      .withColumn("v", F.monotonically_increasing_id()), "shingle-classes")
     grouped = stored(classes.groupBy("n", "tokens").agg(F.min("v").alias("g")), "shingle-groups")
     members = classes.join(grouped, ["n", "tokens"]).select("v", "g", "n", "k1", "k2", "id")
-    index = stored(_unpacked(grouped.select("g", "n", "tokens")), "shingle-index")
-    # Tokens of a single group make no pair.
-    heads = index.groupBy("token").agg(F.min("g").alias("head"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    index = stored(index.join(heads, "token"), "shingle-shared")
+    index = stored(_unpacked(grouped.select("g", "n", "tokens"), percent), "shingle-index")
+    # Tokens of a single group, or of no smaller set's short prefix, make no pair.
+    heads = (index.groupBy("token").agg(F.min(F.when(F.col("first"), F.struct("n", "g"))).alias("head"), F.count("*").alias("groups"))
+             .where("groups > 1 AND head IS NOT NULL").drop("groups"))
+    index = stored(index.join(heads, "token").where("struct(n, g) >= head"), "shingle-shared")
 
     enough = _compatible(percent)
-    stars = (index.where("g <> head").groupBy("g", "n", "head").agg(F.count("*").alias("shared"))
-             .join(grouped.select(F.col("g").alias("head"), F.col("n").alias("n2")), "head").withColumnRenamed("n", "n1")
-             .where(enough).select(F.col("g").alias("a"), F.col("head").alias("b")))
+    stars = (index.where("g <> head.g").groupBy("g", F.col("n").alias("n2"), F.col("head.g").alias("head"), F.col("head.n").alias("n1"))
+             .agg(F.count("*").alias("shared")).where(enough).select(F.col("g").alias("a"), F.col("head").alias("b")))
     members = stored(members, "shingle-members")
     same_prefix = members.where("v <> g").select(F.col("v").alias("a"), F.col("g").alias("b"))
     links = stored(_verified(stars.unionByName(same_prefix), classes, docs, words, percent, ranks), "shingle-links")
@@ -153,17 +160,23 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     placed = stored(members.join(roots, members.v == roots.vertex, "left")
                     .select("v", "g", "n", "k1", "k2", "id", F.coalesce("root", "v").alias("root")), "shingle-placed")
 
-    # Groups per token, with the range of components their members lie in.
+    # Groups per token, with the range of components their members lie in.  Most groups of a
+    # token tend to lie in one component; they only need to meet the other groups.
     spans = placed.groupBy("g").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    open_index = index.select("token", "g", "n").join(spans, "g")
-    mixed_tokens = (open_index.groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-                    .where("low <> high").select("token"))
-    open_index = stored(open_index.join(mixed_tokens, "token", "left_semi"), "shingle-open")
-    left = open_index.select("token", F.col("g").alias("g1"), F.col("n").alias("n1"), F.col("low").alias("l1"), F.col("high").alias("h1"))
-    right = open_index.select("token", F.col("g").alias("g2"), F.col("n").alias("n2"), F.col("low").alias("l2"), F.col("high").alias("h2"))
-    across = (left.join(right, "token")
-              .where(f"g1 < g2 AND NOT (l1 = h1 AND l2 = h2 AND l1 = l2) "
-                     f"AND 100 * least(n1, n2) >= {percent} * greatest(n1, n2)")
+    open_index = index.select("token", "g", "n", "first").join(spans, "g")
+    common = (open_index.where("low = high").groupBy("token", "low").agg(F.count("*").alias("groups"))
+              .groupBy("token").agg(F.max_by("low", "groups").alias("common")))
+    open_index = stored(open_index.join(common, "token", "left").withColumn(
+        "other", F.expr("low <> high OR low <> common")).drop("common"), "shingle-open")
+    left, right = (open_index.select("token", *(F.col(c).alias(c + side) for c in ("g", "n", "first", "low", "high", "other")))
+                   for side in ("_l", "_r"))
+    below = "struct(n_l, g_l) < struct(n_r, g_r)"
+    across = (left.where("other_l").join(right, "token")
+              .where(f"g_l <> g_r AND (NOT other_r OR {below}) AND if({below}, first_l, first_r) "
+                     "AND NOT (low_l = high_l AND low_r = high_r AND low_l = low_r) "
+                     f"AND 100 * least(n_l, n_r) >= {percent} * greatest(n_l, n_r)")
+              .selectExpr(f"if({below}, g_l, g_r) AS g1", f"if({below}, g_r, g_l) AS g2", "least(n_l, n_r) AS n1",
+                          "greatest(n_l, n_r) AS n2")
               .groupBy("g1", "g2", "n1", "n2").agg(F.count("*").alias("shared")).where(enough).select("g1", "g2")
               .unionByName(spans.where("low <> high").select(F.col("g").alias("g1"), F.col("g").alias("g2"))))
     one, two = (placed.select(F.col("g").alias(f"g{i}"), F.col("v").alias(v), F.col("root").alias(f"r{i}"))
