@@ -6,20 +6,24 @@ Two forms of the same computation:
   (types, quantities, prices) that returns the state after every trade.  It suits short,
   bounded histories: appending to the state array copies it, and one row holds the
   whole history.
-* :func:`fold_per_key` computes the same states as rows with the parallel block scan of
-  :mod:`tally.operators.ledger`, resetting at each key; nothing is gathered per key, so
-  a customer holding a large share of all trades is spread over many tasks.
+* :func:`fold_per_key` computes the same states as rows and gathers nothing per key.
 
 Arithmetic is in double, including the test against 0: buying 0.1 and 0.2 and selling
-0.3 leaves a tiny positive position and keeps the cost.
+0.3 leaves a tiny positive position and keeps the cost.  Sums of doubles depend on their
+order, so they cannot be split at any place.  But a sale that clearly passes the stock leaves
+0 whatever came before, and the trades after it can be folded on their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import round_cents
+from tally.operators.joins import join_dimension
 from tally.operators.ledger import fold_ledger
 
 STATE_TYPE = "array<struct<position:double,avg_cost:double>>"
@@ -77,10 +81,52 @@ def unnest_fold_states(arrays: DataFrame, states: DataFrame, key: str = "custome
                            F.col("_e.states.position").alias("position"), F.col("_e.states.avg_cost").alias("avg_cost"))
 
 
+def _fold_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fold as a plain loop over sorted trades, starting afresh at every key and episode."""
+    stretch, position, cost = None, 0.0, 0.0
+    for batch in batches:
+        positions, costs = [], []
+        for key, episode, type_, qty, price in zip(*(batch.column(c).to_pylist() for c in
+                                                     ("_key", "episode", "transaction_type", "qtty", "price"))):
+            if (key, episode) != stretch:
+                stretch, position, cost = (key, episode), 0.0, 0.0
+            if type_ == "buy":
+                bought = position + qty
+                position, cost = bought, (position * cost + qty * price) / bought if bought > 0 else 0.0
+            elif position - qty > 0:
+                position -= qty
+            else:
+                position, cost = 0.0, 0.0
+            positions.append(position)
+            costs.append(cost)
+        kept = [c for name, c in zip(batch.schema.names, batch.columns) if name != "episode"]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(positions, pa.float64()), pa.array(costs, pa.float64())],
+                                         names=[n for n in batch.schema.names if n != "episode"] + ["position", "avg_cost"])
+
+
 def fold_per_key(trades: DataFrame, key: str = "customer_id", blocks: int | None = None) -> DataFrame:
-    """Per-key fold states as rows (same columns as :func:`unnest_fold_states`), computed
-    by the parallel block scan in double arithmetic."""
-    states = fold_ledger(trades, blocks=blocks, key=key, exact=False)
-    return states.select(F.col("key").alias(key), "idx", "transaction_id", "transaction_date", "transaction_type",
-                         "qtty", "price", round_cents("position").alias("position"),
-                         round_cents("avg_cost").alias("avg_cost"))
+    """Per-key fold states as rows (same columns as :func:`unnest_fold_states`), equal to a
+    loop over each key's trades in double arithmetic.
+
+    The exact ledger scan, which does split anywhere, runs over the trades of all keys one key
+    after the other; a sale of more than the next key ever buys stands between them.  It tells
+    by how much each sale passes the stock.  Where that is more than all rounding errors of the
+    key's sums together, a new stretch begins.  Stretches are spread over the tasks and folded in order,
+    row by row, so a customer with a large share of all trades is split at its stock-outs.
+    """
+    rows = trades.select(F.col(key).alias("_key"), "transaction_id", "transaction_date", "transaction_type",
+                         F.col("qtty").cast("double"), F.col("price").cast("double"))
+    totals = rows.groupBy("_key").agg(F.sum("qtty").alias("_moved"), F.count(F.lit(1)).alias("_trades"))
+    slack = F.col("_moved") * F.col("_trades") * F.lit(2.0 ** -52)
+    between = totals.select("_key", F.lit(None).cast("string").alias("transaction_id"),
+                            F.lit(None).cast("date").alias("transaction_date"), F.lit("sell").alias("transaction_type"),
+                            (F.rint(F.col("_moved") * 2) + 1).alias("qtty"), F.lit(0.0).alias("price"), F.lit(0.0).alias("slack"))
+    ledger = join_dimension(rows, totals, "_key").withColumn("slack", slack).select(*between.columns).unionByName(between)
+    found = fold_ledger(ledger, blocks=blocks, order=("_key", "transaction_date", "transaction_id")).where(
+        F.col("transaction_id").isNotNull())
+    stretches = found.select("_key", F.col("place").cast("int").alias("idx"), "transaction_id", "transaction_date", "transaction_type",
+                             "qtty", "price", "episode").repartition("_key", "episode").sortWithinPartitions("_key", "episode", "idx")
+    folded = stretches.mapInArrow(_fold_in_order, "_key string, idx int, transaction_id string, transaction_date date, "
+                                                  "transaction_type string, qtty double, price double, position double, avg_cost double")
+    return folded.select(F.col("_key").alias(key), "idx", "transaction_id", "transaction_date", "transaction_type",
+                         "qtty", "price", round_cents("position").alias("position"), round_cents("avg_cost").alias("avg_cost"))

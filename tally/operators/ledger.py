@@ -14,74 +14,60 @@ Applications", 1990):
 * **Position** is Lindley's recursion ``q[i] = max(0, q[i-1] + d[i])`` with ``d`` the
   signed quantity.  With ``s`` the running sum of ``d`` inside a block and ``m`` its
   running minimum, ``q[i] = s[i] + max(q0, -m[i])`` for the block's opening position
-  ``q0``; a block is summarized by ``(s[n], m[n])``.  Quantities are exact integers of
-  ``10^-scale`` units, so selling exactly the holding gives exactly 0.
+  ``q0``; a block is summarized by ``(s[n], m[n])``.  Quantities count by their decimal
+  values, as whole numbers of the smallest decimal place that the rows at hand use, so
+  selling exactly the holding gives exactly 0.  Where such numbers outgrow 53 bits, Python's
+  unbounded integers take over.
 * **Cost**, once positions are known, is an affine map per trade, ``c -> a*c + b``
-  (buy: ``a = q[i-1]/q[i]``, ``b = qty*price/q[i]``; sell keeping stock: ``a = 1, b = 0``;
+  (buy: ``a = q[i-1]/q[i]``, ``b = price * qty/q[i]``; sell keeping stock: ``a = 1, b = 0``;
   position 0: ``a = b = 0``).  Maps compose associatively; no running product is ever
-  divided by, so nothing underflows into a wrong answer.
+  divided by, so nothing underflows into a wrong answer.  A cost made infinite by an infinite
+  price lasts until the stock runs out, so it is followed as a state beside the maps.
 
-Plan: range-partition the ledger by (date, id) into contiguous blocks -- sampling splits
+An infinite quantity gives an infinite position at the price of that trade, until an infinite
+quantity is sold.
+
+Plan: range-partition the ledger by its order into contiguous blocks -- sampling splits
 a hot day by id -- sort inside each block and checkpoint it to the shared checkpoint
-folder, which cuts the lineage and pins the blocks.  Three narrow passes follow
-(``mapInPandas``, vectorized with numpy): position summaries, cost summaries, final
-states.  Between passes only one summary row per block reaches the Spark driver, where the
-block summaries are scanned in order.
+folder, which cuts the lineage and pins the blocks.  Three narrow passes over Arrow batches
+follow: position summaries, cost summaries, final states.  Between passes only one summary
+row per block reaches the Spark driver, where the block summaries are scanned in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import checkpoint_dir, ship_package
 
-DEFAULT_SCALE = 6
-_INT_LIMIT = float(2 ** 62)
-
-LEDGER_STATE_SCHEMA = (
-    "transaction_id string, transaction_date date, transaction_type string, qtty double, price double, "
-    "position double, avg_cost double, episode long, position_units long"
-)
-KEYED_STATE_SCHEMA = (
-    "key string, idx int, transaction_id string, transaction_date date, transaction_type string, qtty double, "
-    "price double, position double, avg_cost double"
-)
+LEDGER_ORDER = ("transaction_date", "transaction_id")
+STATE_COLUMNS = ("position double, avg_cost double, position_before double, cost_before double, forgotten double, "
+                 "episode long, place long")
 
+_EXACT_FLOAT = 2.0 ** 53
+#: Stands for an infinite quantity bought; an infinite sale takes more than many of them.
+_INFINITE = 10 ** 400
+_INFINITE_SALE = _INFINITE * 10 ** 20
 
-def sorted_blocks(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE,
-                  key: str | None = None, exact: bool = True) -> DataFrame:
-    """Range-partition trades into contiguous blocks of the fold order ((key,) date, id),
-    sort each block, add the signed quantity ``d`` and checkpoint the result.
 
-    ``d`` is an exact integer of ``10^-scale`` units when ``exact``, else the double."""
+def sorted_blocks(ledger: DataFrame, order: Sequence[str] = LEDGER_ORDER, blocks: int | None = None) -> DataFrame:
+    """Range-partition trades into contiguous blocks of the fold order, sort each block,
+    number it and checkpoint the result."""
     spark = ledger.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
     n = int(blocks or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sign = F.when(F.col("transaction_type") == "buy", F.lit(1)).otherwise(F.lit(-1))
-    if exact:
-        finite = ~(F.isnan("qtty") | (F.abs(F.col("qtty")) == F.lit(float("inf"))))
-        rounded = F.col("qtty").cast(f"decimal(38,{scale})")
-        units = (rounded * F.lit(10 ** scale)).cast("long")
-        d = (F.when(~finite, F.raise_error(F.lit("ledger quantity is not a finite number")).cast("long"))
-             .when(rounded.cast("double") != F.col("qtty"),
-                   F.raise_error(F.lit(f"ledger quantity has more than {scale} decimal places; raise the scale")).cast("long"))
-             .otherwise(units * sign))
-    else:
-        d = F.col("qtty") * sign.cast("double")
-    order = ([key] if key else []) + ["transaction_date", "transaction_id"]
-    prepared = ledger.select(
-        F.col(key).cast("string").alias("key") if key else F.lit(None).cast("string").alias("key"),
-        "transaction_id", "transaction_date", "transaction_type", "qtty", "price", d.alias("d"))
-    sort_cols = ["key", "transaction_date", "transaction_id"] if key else ["transaction_date", "transaction_id"]
-    blocked = (prepared.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-               .withColumn("block", F.spark_partition_id()))
-    return blocked.checkpoint(eager=True)
+    return (ledger.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("block", F.spark_partition_id()).checkpoint(eager=True))
 
 
 def affine_prefix(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,271 +85,190 @@ def affine_prefix(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return A, B
 
 
-
-def _num(x: str):
-    return float(x) if ("." in x or "e" in x or "n" in x) else int(x)
-
-
-class _Block:
-    """One block of the fold order, held as numpy arrays."""
-
-    def __init__(self, pdf: pd.DataFrame, exact: bool, scale: int):
-        self.pdf = pdf
-        self.exact = exact
-        self.scale = scale
-        self.block = int(pdf["block"].iloc[0])
-        self.d = pdf["d"].to_numpy(dtype=np.int64 if exact else np.float64)
-        keys = pdf["key"].to_numpy(dtype=object)
-        n = len(keys)
-        starts = np.ones(n, dtype=bool)
-        if n > 1:
-            starts[1:] = keys[1:] != keys[:-1]
-        self.seg = np.cumsum(starts) - 1
-        self.starts = starts
-        self.first_key = keys[0]
-        self.last_key = keys[-1]
-        self.multi = bool(self.seg[-1] > 0)
-        self.moved = np.abs(self.d.astype(np.float64)).sum()
-        self._check_range(0)
-        grouped = pd.Series(self.d).groupby(self.seg)
-        self.s = grouped.cumsum().to_numpy()
-        self.m = pd.Series(self.s).groupby(self.seg).cummin().to_numpy()
-
-    def _check_range(self, q_first) -> None:
-        """Stop where a position opening at ``q_first`` might pass the exact integers."""
-        if self.exact and float(q_first) + self.moved > _INT_LIMIT:
-            raise OverflowError("ledger position exceeds the exact integer range; lower the scale")
-
-    def positions(self, q_first):
-        """Positions after each trade and before it, the first segment opening at ``q_first``."""
-        self._check_range(q_first)
-        zero = 0 if self.exact else 0.0
-        q0 = np.where(self.seg == 0, q_first, zero)
-        q = self.s + np.maximum(q0, -self.m)
-        prev = np.empty_like(q)
-        prev[0] = q_first
-        if len(q) > 1:
-            prev[1:] = np.where(self.starts[1:], zero, q[:-1])
-        return prev, q
-
-    def as_float(self, x: np.ndarray) -> np.ndarray:
-        return x.astype(np.float64) / 10 ** self.scale if self.exact else x
-
-    def maps(self, prev: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        buy = self.pdf["transaction_type"].to_numpy() == "buy"
-        qp, qn = self.as_float(prev), self.as_float(q)
-        zero = q == 0
-        safe = np.where(zero, 1.0, qn)
-        value = self.pdf["qtty"].to_numpy(dtype=np.float64) * self.pdf["price"].to_numpy(dtype=np.float64)
-        a = np.where(zero, 0.0, np.where(buy, qp / safe, 1.0))
-        b = np.where(zero, 0.0, np.where(buy, value / safe, 0.0))
-        return a, b
-
-    def first_len(self) -> int:
-        return int((self.seg == 0).sum())
-
-    def last_len(self) -> int:
-        return int((self.seg == self.seg[-1]).sum())
-
-
-def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (p for p in batches if not p.empty)
-
-
-def _segment_ends(blk: _Block) -> np.ndarray:
-    """Index of the last row of each segment of a batch."""
-    ends = np.flatnonzero(np.r_[blk.starts[1:], True])
-    return ends
-
-
-def _position_summaries(exact: bool, scale: int):
-    """One summary row per block, streaming over its Arrow batches.
-
-    The first key segment is summarized by its running-sum total and minimum (which
-    compose across batches as ``(S, M) + (s, m) = (S + s, min(M, S + m))``); a later
-    segment starts from position 0, so its end position is known inside the block."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        zero = 0 if exact else 0.0
-        block = first_key = last_key = None
-        multi = False
-        s_first, m_first, n_first = zero, None, 0
-        last_end, n_last = zero, 0
-        for pdf in _batches(batches):
-            blk = _Block(pdf, exact, scale)
-            ends = _segment_ends(blk)
-            if block is None:
-                block, first_key, last_key = blk.block, blk.first_key, blk.first_key
-            for i, e in enumerate(ends):
-                seg_start = 0 if i == 0 else ends[i - 1] + 1
-                key = pdf["key"].iloc[seg_start]
-                # Python numbers, since sums over many batches may pass 64 bits.
-                total, low, count = _plain(blk.s[e]), _plain(blk.m[e]), int(e - seg_start + 1)
-                continues = i == 0 and key == last_key
-                if continues and not multi:
-                    m_first = low + s_first if m_first is None else min(m_first, s_first + low)
-                    s_first = s_first + total
-                    n_first += count
-                elif continues:
-                    last_end = total + max(last_end, -low)
-                    n_last += count
-                else:
-                    multi, last_key = True, key
-                    last_end, n_last = total + max(zero, -low), count
-        if block is not None:
-            yield pd.DataFrame({
-                "block": [block], "first_key": [first_key], "last_key": [last_key], "multi": [multi],
-                "s_first": [repr(_plain(s_first))], "m_first": [repr(_plain(m_first))],
-                "last_end": [repr(_plain(last_end)) if multi else ""], "n_first": [n_first],
-                "n_last": [n_last if multi else n_first]})
-    return run
-
-
-def _plain(x):
-    return x.item() if hasattr(x, "item") else x
-
-
-_POSITION_SUMMARY = ("block int, first_key string, last_key string, multi boolean, s_first string, m_first string, "
-                     "last_end string, n_first long, n_last long")
-
-
-def _scan_positions(rows: list, exact: bool, initial_q=None) -> dict[int, tuple]:
-    """Opening (position, index) of each block's first segment, in block order."""
-    zero = 0 if exact else 0.0
-    carry_key, carry_q, carry_n, starts = object(), zero, 0, {}
-    if initial_q is not None:
-        carry_key, carry_q = None, initial_q
-    for r in sorted(rows, key=lambda r: r["block"]):
-        same = r["first_key"] == carry_key
-        q0, n0 = (carry_q, carry_n) if same else (zero, 0)
-        starts[r["block"]] = (q0, n0)
-        if r["multi"]:
-            carry_key, carry_q, carry_n = r["last_key"], _num(r["last_end"]), r["n_last"]
-        else:
-            carry_key = r["first_key"]
-            carry_q = _num(r["s_first"]) + max(q0, -_num(r["m_first"]))
-            carry_n = n0 + r["n_first"]
-    return starts
-
-
-class _Carry:
-    """Position, cost map and counters carried from one Arrow batch to the next."""
-
-    def __init__(self, key, q):
-        self.key, self.q = key, q
-
-    def opening(self, blk: _Block, exact: bool):
-        zero = 0 if exact else 0.0
-        return self.q if blk.first_key == self.key else zero
-
-
-def _cost_summaries(starts: dict[int, tuple], exact: bool, scale: int):
-    """Per block: the cost map of its first key segment, the final cost of its last
-    segment (which starts from cost 0 inside the block) and its zero positions."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, carry = None, None
-        comp_a, comp_b, first_map, zeros = 1.0, 0.0, None, 0
-        for pdf in _batches(batches):
-            blk = _Block(pdf, exact, scale)
-            if block is None:
-                block = blk.block
-                carry = _Carry(blk.first_key, starts[block][0])
-            prev, q = blk.positions(carry.opening(blk, exact))
-            A, B = affine_prefix(*blk.maps(prev, q))
-            if first_map is None:
-                fresh = np.flatnonzero(blk.starts[1:]) + 1 if blk.first_key == carry.key else np.array([0])
-                if len(fresh):
-                    e = fresh[0] - 1
-                    first_map = (A[e] * comp_a, A[e] * comp_b + B[e]) if e >= 0 else (comp_a, comp_b)
-            comp_a, comp_b = A[-1] * comp_a, A[-1] * comp_b + B[-1]
-            zeros += int((q == 0).sum())
-            carry = _Carry(blk.last_key, q[-1])
-        if block is not None:
-            if first_map is None:
-                first_map = (comp_a, comp_b)
-            yield pd.DataFrame({"block": [block], "a_first": [first_map[0]], "b_first": [first_map[1]],
-                                "last_cost": [comp_b], "zeros": [zeros]})
+def _whole_units(qty: np.ndarray, buy: np.ndarray, opening: Fraction) -> tuple[np.ndarray, int, int]:
+    """Quantities and the opening position as whole numbers of ``10^-scale``, and the scale."""
+    moved = qty.sum() + (float(opening) if opening < _INFINITE // 10 ** 100 else np.inf)
+    for scale in range(16):
+        factor = 10.0 ** scale
+        if not moved * factor < _EXACT_FLOAT:
+            break
+        units = np.rint(qty * factor)
+        if (units / factor == qty).all() and (opening * 10 ** scale).denominator == 1:
+            return units.astype(np.int64), int(opening * 10 ** scale), scale
+    exact = [Fraction(repr(q)) if q < np.inf else Fraction(_INFINITE if b else _INFINITE_SALE) for q, b in zip(qty.tolist(), buy)]
+    parts = {q.denominator for q in (*exact, opening)}
+    scale = next(k for k in count() if all(10 ** k % part == 0 for part in parts))
+    units = np.empty(len(exact), dtype=object)
+    units[:] = [int(q * 10 ** scale) for q in exact]
+    return units, int(opening * 10 ** scale), scale
+
+
+def _as_float(units: np.ndarray, scale: int) -> np.ndarray:
+    if units.dtype != object:
+        return units / 10.0 ** scale
+    infinite = _INFINITE * 10 ** scale // 2
+    return np.array([np.inf if u > infinite else u / 10 ** scale for u in units], dtype=np.float64)
+
+
+def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a / b``, and 0 where ``b`` is 0."""
+    return np.divide(a, np.where(b == 0, 1, b)).astype(np.float64) * (b != 0)
+
+
+def _latest(happened: np.ndarray) -> np.ndarray:
+    """Index of the latest row up to each one where something happened, or -1."""
+    return np.maximum.accumulate(np.where(happened, np.arange(len(happened)), -1))
+
+
+class _Positions:
+    """Exact positions of one Arrow batch of a block, given the position before it."""
+
+    def __init__(self, batch: pa.RecordBatch, opening: Fraction):
+        self.batch = batch
+        self.buy = pc.equal(batch.column("transaction_type"), "buy").to_numpy(zero_copy_only=False)
+        self.price = batch.column("price").to_numpy()
+        self.units, start, self.scale = _whole_units(batch.column("qtty").to_numpy(), self.buy, opening)
+        self.sums = np.cumsum(np.where(self.buy, self.units, -self.units))
+        self.lows = np.minimum.accumulate(self.sums)
+        self.after = self.sums + np.maximum(-self.lows, start)
+        self.before = np.concatenate((np.array([start], dtype=self.after.dtype), self.after[:-1]))
+        self.empty = (self.after == 0).astype(bool)
+        self.closing = self.exact(self.after[-1])
+
+    def exact(self, units) -> Fraction:
+        return Fraction(int(units), 10 ** self.scale)
+
+    def forgotten(self) -> np.ndarray:
+        """Units of each sale that the stock could not cover."""
+        return _as_float(np.where(self.buy, 0, np.maximum(self.units - self.before, 0)), self.scale)
+
+    def costs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Running composition of the cost maps, and where an infinite price enters."""
+        infinite = self.buy & np.isinf(self.price)
+        a = np.where(self.buy, _ratio(np.where(self.buy, self.before, 0), self.after), ~self.empty)
+        b = _ratio(np.where(self.buy, self.units, 0), self.after) * np.where(self.buy & ~infinite, self.price, 0.0)
+        return *affine_prefix(a, b), infinite
+
+    def ends(self, forgotten: np.ndarray) -> np.ndarray:
+        """Rows that end an episode: a position of 0, or with a column ``slack`` a sale that passes the stock by more."""
+        if "slack" in self.batch.schema.names:
+            return forgotten > self.batch.column("slack").to_numpy()
+        return self.empty
+
+
+@dataclass
+class _State:
+    """What a block or batch needs to know of all earlier trades."""
+
+    position: Fraction = Fraction(0)
+    cost: float = 0.0
+    infinite: bool = False
+    episodes: int = 0
+    place: int = 0
+
+
+def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b for b in batches if len(b))
+
+
+def _position_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum and running minimum of a block; batches compose as ``(S + s, min(M, S + m))``."""
+    block, total, low = None, Fraction(0), Fraction(0)
+    for batch in _filled(batches):
+        block = batch.column("block")[0].as_py()
+        p = _Positions(batch, Fraction(0))
+        low = min(low, total + p.exact(p.lows[-1]))
+        total += p.exact(p.sums[-1])
+    if block is not None:
+        yield pa.RecordBatch.from_pylist([{"block": block, "total": str(total), "low": str(low)}])
+
+
+def _cost_summaries(positions: dict[int, Fraction]):
+    """Per block: its cost map, whether an infinite cost starts or ends in it, and its counts."""
+    def run(batches):
+        out, position = None, None
+        for batch in _filled(batches):
+            if out is None:
+                out = {"block": batch.column("block")[0].as_py(), "a": 1.0, "b": 0.0, "infinite": False, "emptied": False,
+                       "episodes": 0, "place": 0, "opened": False}
+                position = positions[out["block"]]
+            p = _Positions(batch, position)
+            a, b, infinite = p.costs()
+            out["a"], out["b"] = float(a[-1] * out["a"]), float(a[-1] * out["b"] + b[-1])
+            emptied = _latest(p.empty)[-1]
+            out["infinite"] = bool(_latest(infinite)[-1] > emptied or out["infinite"] and emptied < 0)
+            out["emptied"] |= bool(emptied >= 0)
+            out["episodes"] += int(p.ends(p.forgotten()).sum())
+            opened = _latest(batch.column("transaction_id").is_null().to_numpy(zero_copy_only=False))[-1]
+            out["place"] = int(len(batch) - 1 - opened if opened >= 0 else out["place"] + len(batch))
+            out["opened"] |= bool(opened >= 0)
+            position = p.closing
+        if out:
+            yield pa.RecordBatch.from_pylist([out])
     return run
 
 
-_COST_SUMMARY = "block int, a_first double, b_first double, last_cost double, zeros long"
-
-
-def _scan_costs(pos_rows: list, cost_rows: list, initial_c=None, initial_zeros: int = 0) -> dict[int, tuple]:
-    """Opening cost of each block's first segment and zero positions before the block."""
-    info = {r["block"]: r for r in pos_rows}
-    carry_key, carry_c, zeros, starts = object(), 0.0, initial_zeros, {}
-    if initial_c is not None:
-        carry_key, carry_c = None, initial_c
-    for r in sorted(cost_rows, key=lambda r: r["block"]):
-        p = info[r["block"]]
-        c0 = carry_c if p["first_key"] == carry_key else 0.0
-        starts[r["block"]] = (c0, zeros)
-        zeros += int(r["zeros"])
-        if p["multi"]:
-            carry_key, carry_c = p["last_key"], r["last_cost"]
-        else:
-            carry_key, carry_c = p["first_key"], r["a_first"] * c0 + r["b_first"]
-    return starts
-
-
-def _states(pos_starts: dict, cost_starts: dict, exact: bool, scale: int, keyed: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        cost = 0.0
-        for pdf in _batches(batches):
-            blk = _Block(pdf, exact, scale)
-            if carry is None:
-                q_first, n_first = pos_starts[blk.block]
-                cost, zeros = cost_starts[blk.block]
-                carry = _Carry(blk.first_key, q_first)
-                count = n_first
-            same = blk.first_key == carry.key
-            prev, q = blk.positions(carry.opening(blk, exact))
-            A, B = affine_prefix(*blk.maps(prev, q))
-            c = A * (cost if same else 0.0) + B
-            out = {"transaction_id": pdf["transaction_id"], "transaction_date": pdf["transaction_date"],
-                   "transaction_type": pdf["transaction_type"], "qtty": pdf["qtty"], "price": pdf["price"],
-                   "position": blk.as_float(q), "avg_cost": c}
-            if keyed:
-                idx = pd.Series(np.ones(len(q), dtype=np.int64)).groupby(blk.seg).cumsum().to_numpy() - 1
-                idx = idx + np.where(blk.seg == 0, count if same else 0, 0)
-                out = {"key": pdf["key"], "idx": idx.astype(np.int32), **out}
-                count = int(idx[-1]) + 1
-            else:
-                is_zero = (q == 0).astype(np.int64)
-                # Holding episode: 1 + zero positions strictly before the row.
-                out["episode"] = 1 + zeros + np.cumsum(is_zero) - is_zero
-                out["position_units"] = q.astype(np.int64) if exact else np.zeros(len(q), dtype=np.int64)
-                zeros += int(is_zero.sum())
-            cost = float(c[-1])
-            carry = _Carry(blk.last_key, q[-1])
-            yield pd.DataFrame(out)
+def _states(starts: dict[int, _State], exact_position: bool):
+    def run(batches):
+        state = None
+        for batch in _filled(batches):
+            if state is None:
+                state = starts[batch.column("block")[0].as_py()]
+            p = _Positions(batch, state.position)
+            a, b, infinite = p.costs()
+            emptied = _latest(p.empty)
+            is_infinite = (_latest(infinite) > emptied) | (state.infinite & (emptied < 0))
+            finite = a * state.cost + b
+            cost = np.where(is_infinite, np.inf, finite)
+            before = np.concatenate(([np.inf if state.infinite else state.cost], cost[:-1]))
+            forgotten = p.forgotten()
+            ends = p.ends(forgotten)
+            ended = np.cumsum(ends)
+            opened = _latest(batch.column("transaction_id").is_null().to_numpy(zero_copy_only=False))
+            rows = np.arange(len(batch))
+            place = np.where(opened >= 0, rows - opened - 1, state.place + rows)
+            columns = [_as_float(p.after, p.scale), cost, _as_float(p.before, p.scale), before, forgotten,
+                       state.episodes + 1 + ended - ends, place]
+            if exact_position:
+                columns.append([f"{q}/{10 ** p.scale}" for q in p.after])
+            kept = [c for name, c in zip(batch.schema.names, batch.columns) if name != "block"]
+            names = [n for n in batch.schema.names if n != "block"] + [c.split()[0] for c in STATE_COLUMNS.split(", ")]
+            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], names=names + ["exact_position"] * exact_position)
+            state = _State(p.closing, float(finite[-1]), bool(is_infinite[-1]), state.episodes + int(ended[-1]), int(place[-1]) + 1)
     return run
 
 
-def fold_ledger(ledger: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE,
-                key: str | None = None, exact: bool = True, initial: tuple | None = None) -> DataFrame:
-    """Unrounded state after every trade of ``ledger`` (columns ``transaction_id,
-    transaction_date, transaction_type, qtty, price`` and ``key`` if given).
+def fold_ledger(ledger: DataFrame, blocks: int | None = None, order: Sequence[str] = LEDGER_ORDER,
+                initial: tuple | None = None, exact_position: bool = False) -> DataFrame:
+    """Unrounded state after every trade of ``ledger`` (at least ``transaction_id,
+    transaction_date, transaction_type, qtty, price``), folded in ``order``.
 
-    Without ``key`` all trades form one ledger in (date, id) order and the result adds
-    ``position``, ``avg_cost`` and ``episode`` (1 + number of earlier rows at position 0).
-    With ``key`` each key is folded on its own from position 0 and the result has
-    ``key`` and ``idx`` (0-based place of the trade within its key) instead of ``episode``.
-    ``exact`` keeps positions as exact decimals of ``scale`` places; otherwise they are
-    doubles, compared with 0 as doubles.
+    Adds ``position`` and ``avg_cost`` after the trade, ``position_before`` and ``cost_before``,
+    ``forgotten`` (units of a sale beyond the stock), ``episode`` (1 + number of earlier rows at
+    position 0) and ``place`` (rows since the ledger's start, or since a row without an id).
+    With a column ``slack``, episodes end only where a sale passes the stock by more than that.
 
-    ``initial`` continues an earlier fold of the trades before these (global ledger only):
-    ``(position_units, avg_cost, zero_rows)`` after the last earlier trade, with the
-    position in exact units and the number of earlier rows at position 0.
+    ``initial`` continues an earlier fold of the trades before these: ``(position, avg_cost,
+    zero_rows)`` after the last earlier trade, with the position as its ``exact_position``
+    text and the number of earlier rows at position 0.
     """
-    if initial is not None and key:
-        raise ValueError("a starting state applies to the global ledger only")
-    q0, c0, z0 = initial if initial is not None else (None, None, 0)
-    data = sorted_blocks(ledger, blocks, scale, key, exact)
-    pos_rows = [r.asDict() for r in data.mapInPandas(_position_summaries(exact, scale), _POSITION_SUMMARY).collect()]
-    pos_starts = _scan_positions(pos_rows, exact, q0)
-    cost_rows = [r.asDict() for r in data.mapInPandas(_cost_summaries(pos_starts, exact, scale), _COST_SUMMARY).collect()]
-    cost_starts = _scan_costs(pos_rows, cost_rows, c0, z0)
-    schema = KEYED_STATE_SCHEMA if key else LEDGER_STATE_SCHEMA
-    return data.mapInPandas(_states(pos_starts, cost_starts, exact, scale, bool(key)), schema)
+    data = sorted_blocks(ledger, order, blocks)
+    state = _State()
+    if initial:
+        infinite = initial[1] == float("inf")
+        state = _State(Fraction(initial[0]), 0.0 if infinite else initial[1], infinite, initial[2])
+    position, positions = state.position, {}
+    for r in sorted(data.mapInArrow(_position_summaries, "block long, total string, low string").collect()):
+        positions[r.block] = position
+        position = Fraction(r.total) + max(position, -Fraction(r.low))
+    summaries = data.mapInArrow(_cost_summaries(positions), "block long, a double, b double, infinite boolean, emptied boolean, "
+                                                            "episodes long, place long, opened boolean").collect()
+    starts = {}
+    for r in sorted(summaries):
+        state.position = positions[r.block]
+        starts[r.block] = state
+        state = _State(Fraction(0), r.a * state.cost + r.b, r.infinite or state.infinite and not r.emptied,
+                       state.episodes + r.episodes, r.place if r.opened else state.place + r.place)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name != "block")
+    schema = f"{kept}, {STATE_COLUMNS}" + ", exact_position string" * exact_position
+    return data.mapInArrow(_states(starts, exact_position), schema)

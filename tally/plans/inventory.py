@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import month_label, round_cents
 from tally.operators.filters import date_range_filter
-from tally.operators.ledger import DEFAULT_SCALE, fold_ledger
+from tally.operators.ledger import fold_ledger
 
 LEDGER_COLUMNS = ("transaction_id", "transaction_date", "transaction_type", "qtty", "price", "position", "avg_cost")
 
@@ -36,9 +36,9 @@ def drop_opening_trades(trades: DataFrame) -> DataFrame:
     return trades.join(openings, "transaction_id", "left_anti")
 
 
-def ledger_states(tx: DataFrame, blocks: int | None = None, scale: int = DEFAULT_SCALE) -> DataFrame:
-    """Unrounded ledger states (with ``episode``) of the curated table ``tx``."""
-    return fold_ledger(drop_opening_trades(approved_trades(tx)), blocks=blocks, scale=scale)
+def ledger_states(tx: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Unrounded ledger states, before and after each trade, of the curated table ``tx``."""
+    return fold_ledger(drop_opening_trades(approved_trades(tx)).drop("customer_id"), blocks=blocks)
 
 
 def rounded(states: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 # Every transaction, customer, name and e-mail address in these tests is made up.
 
 import datetime as dt
+import decimal
 from decimal import Decimal
 
 import numpy as np
@@ -12,6 +13,9 @@ from tally.operators import fold
 from tally.operators.ledger import fold_ledger
 from tally.plans.inventory import drop_opening_trades, inventory_avg_cost
 
+# Sums of far apart numbers need many digits.
+decimal.getcontext().prec = 100
+
 SCHEMA = "transaction_id string, transaction_date date, transaction_type string, qtty double, price double"
 
 
@@ -72,23 +76,28 @@ def test_random_ledgers_match_a_sequential_fold_for_any_block_count(spark, seed)
 
 
 @pytest.mark.parametrize("blocks", [1, 3])
-def test_positions_past_the_exact_range_stop_the_fold(spark, blocks):
-    # Each batch of one trade is within the range; their sum is not.
+@pytest.mark.parametrize("spec", [
+    [("buy", 1e-7, 1), ("buy", 0.1234567, 2), ("sell", 1e-7, 1), ("sell", 0.1234567, 1), ("buy", 3, 4)],
+    [("buy", 4e17, 1), ("buy", 4e17 + 64, 3), ("buy", 0.01, 1), ("sell", 8e17, 1), ("sell", 64.01, 1), ("buy", 1, 9)],
+    [("buy", 1e25, 2), ("buy", 1e-20, 2), ("sell", 1e25, 1), ("buy", 1e-20, 4), ("sell", 2e-20, 1), ("buy", 2, 2)],
+    [("buy", 5, 10), ("buy", 5, float("inf")), ("sell", 4, 1), ("buy", 2, 3), ("sell", 8, 1), ("buy", 4, 6), ("sell", 1, float("inf"))],
+])
+def test_fine_huge_and_infinite_values_equal_a_sequential_fold(spark, spec, blocks):
+    # With batches of two trades, states are also handed from batch to batch.
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
-        with pytest.raises(Exception, match="exact integer range"):
-            _fold(spark, _trades([("buy", 4e12, 1)] * 6), blocks)
+        got, want = _fold(spark, _trades(spec), blocks), sequential(_trades(spec))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert [p for p, _ in got] == [p for p, _ in want]
+    assert np.allclose([c for _, c in got], [c for _, c in want], rtol=1e-12, atol=0)
 
 
-def test_quantities_finer_than_the_scale_stop_the_fold_or_stay_exact(spark):
-    trades = _trades([("buy", 1e-7, 1), ("buy", 2e-7, 1)])
-    with pytest.raises(Exception, match="decimal places"):
-        _fold(spark, trades, 1)
-    got = fold_ledger(_rows(spark, trades), blocks=1, scale=7).orderBy("transaction_id").collect()
-    assert [r["position"] for r in got] == [1e-7, 3e-7]
+def test_an_infinite_quantity_lasts_until_an_infinite_sale(spark):
+    inf = float("inf")
+    spec = [("buy", 5, 10), ("buy", inf, 7), ("sell", 100, 1), ("buy", 3, 9), ("sell", inf, 1), ("buy", 2, 4)]
+    assert _fold(spark, _trades(spec), 2) == [(5, 10), (inf, 7), (inf, 7), (inf, 7), (0, 0), (2, 4)]
 
 
 def test_openings_are_dropped_per_customer_and_rounding(spark):
@@ -132,14 +141,14 @@ def test_a_fold_continues_from_a_stored_state(spark):
     spec = [("buy" if rng.random() < 0.55 else "sell", float(np.round(rng.uniform(0.01, 30), 2)),
              float(np.round(rng.uniform(1, 100), 2))) for _ in range(200)]
     trades = _trades(spec)
-    whole = fold_ledger(_rows(spark, trades), blocks=4).orderBy("transaction_date", "transaction_id").collect()
+    whole = fold_ledger(_rows(spark, trades), blocks=4, exact_position=True).orderBy("transaction_date", "transaction_id").collect()
     cut = 120
     last = whole[cut - 1]
-    zeros = sum(1 for r in whole[:cut] if r["position_units"] == 0)
+    zeros = sum(1 for r in whole[:cut] if r["position"] == 0)
     rest = fold_ledger(_rows(spark, trades[cut:]), blocks=3,
-                       initial=(last["position_units"], last["avg_cost"], zeros)).orderBy(
+                       initial=(last["exact_position"], last["avg_cost"], zeros)).orderBy(
         "transaction_date", "transaction_id").collect()
-    assert [r["position_units"] for r in rest] == [r["position_units"] for r in whole[cut:]]
+    assert [r["position"] for r in rest] == [r["position"] for r in whole[cut:]]
     assert [r["episode"] for r in rest] == [r["episode"] for r in whole[cut:]]
     assert np.allclose([r["avg_cost"] for r in rest], [r["avg_cost"] for r in whole[cut:]], rtol=1e-9, atol=1e-9)
 
@@ -173,3 +182,30 @@ def test_small_arrow_batches_carry_state_across_batches(spark):
             assert sorted(map(tuple, fold.fold_per_key(keyed, blocks=blocks).collect())) == a
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_per_key_states_equal_a_loop_after_exact_sell_outs(spark, blocks):
+    rng = np.random.default_rng(21)
+    rows, want = [], []
+    for c in range(60):
+        held, pos, cost = Decimal(0), 0.0, 0.0
+        for i in range(int(rng.integers(1, 40))):
+            q = Decimal(int(rng.integers(1, 6000))) / 100
+            if held and rng.random() < 0.3:
+                type_, q = "sell", held
+            else:
+                type_ = "buy" if rng.random() < 0.6 else "sell"
+            held = held + q if type_ == "buy" else max(held - q, Decimal(0))
+            price = float(rng.integers(1, 9999)) / 100
+            rows.append((f"C{c}", f"T{c:03d}{i:03d}", dt.date(2024, 1, 1), type_, float(q), price))
+            if type_ == "buy":
+                pos, cost = pos + float(q), (pos * cost + float(q) * price) / (pos + float(q))
+            elif pos - float(q) > 0:
+                pos -= float(q)
+            else:
+                pos, cost = 0.0, 0.0
+            want.append((f"C{c}", i, rows[-1][1], np.floor(pos * 100 + 0.5) / 100, np.floor(cost * 100 + 0.5) / 100))
+    got = fold.fold_per_key(spark.createDataFrame(rows, "customer_id string, " + SCHEMA), blocks=blocks).select(
+        "customer_id", "idx", "transaction_id", "position", "avg_cost")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
