@@ -17,7 +17,7 @@ from tally.operators import fold
 from tally.plans import analytics, cleaning, dashboard, history, inventory, models, quality, views
 from tally.plans.curated import curated_transactions as _curate, snapshot_as_of as _as_of
 from tally.plans.etl import run_etl as _run_etl
-from tally.plans.publish import publish_views as _publish
+from tally.plans.publish import customer_month_states, publish_avg_cost_function as _publish_function, publish_views as _publish
 from tally.session import scratch_dir
 from tally.sources import adapter
 from tally.sources.feeds import bind_feed, feed_column_report, load_feeds, load_table
@@ -98,6 +98,11 @@ def quarantine_invalid_rows(spark, d):
     return cleaning.quarantine_invalid_rows(h, de, c)
 
 
+def recover_dropped_transactions(spark, d):
+    """Dropped transactions whose first copy was bad and a later one good."""
+    return cleaning.recover_dropped_transactions(*load_feeds(spark, d))
+
+
 def removal_reason_counts(spark, d):
     """Removed header rows per cleaning rule."""
     return cleaning.removal_reason_counts(quarantine_invalid_rows(spark, d))
@@ -178,6 +183,18 @@ def compact_snapshot_history(spark, d):
     return history.compact_snapshot_history(spark, root)
 
 
+def retire_old_runs(spark, d, keep_runs: int = 2):
+    """Reduce the old runs of a snapshot store to what the curated table can still need."""
+    root = scratch_dir(spark, "snapshot-store")
+    history.import_snapshots(spark, load_table(spark, d, "tx_snapshots"), root)
+    return history.retire_old_runs(spark, root, keep_runs)
+
+
+def transaction_version_history(spark, d):
+    """Each version of a transaction with the runs in which it held."""
+    return history.transaction_version_history(load_table(spark, d, "tx_snapshots"))
+
+
 def upsert_curated_run(spark, d):
     """The curated table maintained run by run in a stored table."""
     return history.upsert_curated_runs(spark, load_table(spark, d, "tx_snapshots"), scratch_dir(spark, "curated"))
@@ -193,6 +210,12 @@ def publish_views(spark, d):
     return _publish(spark, os.path.join(d, "tx_snapshots.parquet"), scratch_dir(spark, "warehouse"))
 
 
+def publish_avg_cost_function(spark, d):
+    """Publish the average-cost function for SQL and apply it to each customer's trading months."""
+    _publish_function(spark, scratch_dir(spark, "warehouse"))
+    return customer_month_states(_curated(spark, d))
+
+
 # --- business views ---------------------------------------------------------------------------
 
 def approved_by_month(spark, d):
@@ -247,6 +270,11 @@ def position_zero_episodes(spark, d):
     return inventory.position_zero_episodes(inventory.ledger_states(_curated(spark, d)))
 
 
+def realized_gain_by_month(spark, d):
+    """Gain or loss of each month's sales against the average cost."""
+    return inventory.realized_gain_by_month(inventory.ledger_states(_curated(spark, d)))
+
+
 def unnest_fold_states(spark, d):
     """Each customer's own average-cost states, one row per approved trade."""
     return fold.fold_per_key(inventory.approved_trades(_curated(spark, d)))

@@ -86,6 +86,8 @@ def expected_sql() -> dict[str, str]:
                                "ORDER BY transaction_date, run_id DESC) = 1"),
         "snapshot_run_summary": history.SNAPSHOT_RUN_SUMMARY_SQL,
         "snapshot_run_diff": history.SNAPSHOT_RUN_DIFF_SQL,
+        "transaction_version_history": history.TRANSACTION_VERSION_HISTORY_SQL,
+        "recover_dropped_transactions": cleaning.RECOVER_DROPPED_SQL,
     }
     # Once every landed file is processed, each stream holds its batch job's result.
     stream = {

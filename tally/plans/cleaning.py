@@ -138,6 +138,41 @@ def classify_header_rows(headers: DataFrame, details: DataFrame, customers: Data
     return rows.withColumn("reason", reason).drop("_copy", "_has_detail")
 
 
+def _first_and_first_valid(feed: DataFrame, fields: Sequence[str], valid: Column, order: Sequence[str]) -> DataFrame:
+    """Per non-null id: the place of its first row, and place and fields of its first valid row."""
+    place = F.struct(*order)
+    return feed.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.min(place).alias("first"), F.min(F.when(valid, F.struct(place.alias("place"), *fields))).alias("valid"))
+
+
+def recover_dropped_transactions(headers: DataFrame, details: DataFrame, customers: DataFrame,
+                                 customer_order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Transactions that the cleaning drops although they arrived in good order later.
+
+    The cleaning keeps the first header and detail row of an id, good or bad.  For every id it
+    drops, this takes the first valid header row and the first valid detail row, if there are
+    both, and builds the clean row from them; values of several rows are never mixed.  Adds the
+    file and line of both rows, so that they can be replayed.  Both feeds are aggregated by
+    id before they meet, so repeated ids shrink ahead of the shuffle."""
+    h = headers.select("transaction_id", normalize_customer_id("customer_id").alias("customer_id"),
+                       _as_date(headers, "transaction_date").alias("transaction_date"),
+                       _as_number(headers, "transaction_amount").alias("transaction_amount"), "transaction_status", *FILE_ORDER)
+    d = details.select("transaction_id", "transaction_type", _as_number(details, "qtty").alias("qtty"),
+                       _as_number(details, "price").alias("price"), *FILE_ORDER)
+    good_header = (F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("transaction_amount") > 0)
+                   & F.col("transaction_status").isin(*STATUSES))
+    good_detail = F.col("transaction_type").isin(*TRADE_TYPES) & (F.col("qtty") > 0) & (F.col("price") > 0)
+    h = _first_and_first_valid(h, HEADER_COLUMNS[1:], good_header, FILE_ORDER)
+    d = _first_and_first_valid(d, ("transaction_type", "qtty", "price"), good_detail, FILE_ORDER)
+    both = (h.join(d.toDF("transaction_id", "first_detail", "detail"), "transaction_id")
+            .where("valid IS NOT NULL AND detail IS NOT NULL AND NOT (valid.place = first AND detail.place = first_detail)"))
+    rows = both.select("transaction_id", *(f"valid.{c}" for c in HEADER_COLUMNS[1:]), "detail.transaction_type", "detail.qtty",
+                       "detail.price", F.col("valid.place.src_file").alias("header_file"), F.col("valid.place.src_line").alias("header_line"),
+                       F.col("detail.place.src_file").alias("detail_file"), F.col("detail.place.src_line").alias("detail_line"))
+    named = join_dimension(rows, customer_dimension(customers, customer_order), "customer_id", "left")
+    return named.select(*CLEAN_COLUMNS, "header_file", "header_line", "detail_file", "detail_line")
+
+
 def quarantine_invalid_rows(headers: DataFrame, details: DataFrame, customers: DataFrame, **orders) -> DataFrame:
     """Header rows removed by the cleaning, with the first reason: ``src_file, src_line,
     transaction_id, reason``."""
@@ -248,3 +283,30 @@ FROM j LEFT JOIN c ON j.customer_id = c.customer_id
 WHERE j.customer_id IS NOT NULL AND j.transaction_date IS NOT NULL AND j.transaction_amount > 0 AND j.qtty > 0
   AND j.price > 0 AND j.transaction_status IN ('approved', 'rejected', 'pending') AND j.transaction_type IN ('buy', 'sell')
 """
+
+# The first valid header and detail row of every id that the cleaning drops.
+RECOVER_DROPPED_SQL = f"""
+WITH h AS (
+  SELECT transaction_id, {_norm_sql('customer_id')} AS customer_id, {_date_sql('transaction_date')} AS transaction_date,
+         {_num_sql('transaction_amount')} AS transaction_amount, transaction_status, src_file, src_line FROM ({RAW_HEADERS_SQL})
+), gh AS (
+  SELECT * FROM h WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_amount > 0
+    AND transaction_status IN ('approved', 'rejected', 'pending') AND transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY src_file, src_line) = 1
+), d AS (
+  SELECT transaction_id, transaction_type, {_num_sql('qtty')} AS qtty, {_num_sql('price')} AS price, src_file, src_line
+  FROM ({RAW_DETAILS_SQL})
+), gd AS (
+  SELECT * FROM d WHERE transaction_type IN ('buy', 'sell') AND qtty > 0 AND price > 0 AND transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY src_file, src_line) = 1
+), c AS (
+  SELECT * FROM (SELECT {_norm_sql('customer_id')} AS customer_id, customer_name, customer_email, src_file, src_line
+                 FROM ({RAW_CUSTOMERS_SQL}))
+  WHERE customer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY src_file, src_line) = 1
+)
+SELECT gh.transaction_id, gh.customer_id, gh.transaction_date, gh.transaction_amount, gh.transaction_status, gd.transaction_type,
+       gd.qtty, gd.price, c.customer_name, c.customer_email, gh.src_file AS header_file, gh.src_line AS header_line,
+       gd.src_file AS detail_file, gd.src_line AS detail_line
+FROM gh JOIN gd USING (transaction_id) LEFT JOIN c ON gh.customer_id = c.customer_id
+WHERE gh.transaction_id NOT IN (SELECT transaction_id FROM ({CLEAN_TRANSACTIONS_SQL}))
+"""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.plans.cleaning import classify_header_rows, clean_transactions
+from tally.plans.publish import publish_views
 from tally.schema import CLEAN_COLUMNS
-from tally.sources.feeds import FeedSchemaError, bind_feed, missing_columns
+from tally.sources.feeds import bind_feed, missing_columns, read_csv_feeds
 from tally.sources.snapshots import SnapshotExistsError, SnapshotStore, new_run_id
 
 REPORT_SCHEMA = T.StructType([
@@ -94,8 +95,17 @@ def resume_etl_run(spark: SparkSession, raw_feeds: dict[str, DataFrame], root: s
     return run_etl(spark, raw_feeds, root, run_id, **orders)
 
 
-def check_feed_columns(raw_feeds: dict[str, DataFrame]) -> None:
-    """Raise :class:`FeedSchemaError` when a feed lacks a required column."""
-    problem = _check_feeds(raw_feeds)
-    if problem:
-        raise FeedSchemaError(problem)
+def daily_run(spark: SparkSession, landing_dir: str, root: str, run_id: str | None = None, tables_root: str | None = None,
+              database: str = "tally") -> tuple[DataFrame, DataFrame]:
+    """The whole daily run: clean the CSV files of ``landing_dir``, add them to the store under
+    ``root`` as run ``run_id`` and publish the views over all runs.
+
+    Returns the run report and the curated view.  Fields may hold line breaks, so each file is
+    read by one task.  A missing column or a run id already stored raises ``RuntimeError``
+    and leaves the store unchanged."""
+    report = run_etl(spark, read_csv_feeds(spark, landing_dir, multi_line=True), root, run_id)
+    outcome = report.first()
+    if outcome["status"] != "success":
+        raise RuntimeError(outcome["message"])
+    publish_views(spark, root, tables_root or f"{root.rstrip('/')}/_views", database)
+    return report, spark.table(f"{database}.v_transactions")

@@ -3,14 +3,12 @@ the incrementally maintained curated table and the customer dimension."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import normalize_customer_id
 from tally.operators.dedup import keep_first
-from tally.plans.curated import latest_row_order, with_total_value
+from tally.plans.curated import latest_row_order, winning_rows, with_total_value
 from tally.schema import CLEAN_COLUMNS
 from tally.sources.files import HadoopFiles
 from tally.sources.snapshots import SnapshotStore
@@ -53,37 +51,74 @@ def import_snapshots(spark: SparkSession, snapshots: DataFrame, root: str) -> Sn
 
 
 def compact_snapshot_history(spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite every run of the store into date-ordered files of about ``rows_per_file``
+    """Rewrite the runs of the store into date-ordered files of at most ``rows_per_file``
     rows, with rows identical in every column kept once; returns ``run_id, rows_before,
     rows_after``.
 
-    The distinct rows are range-partitioned by (date, id), so the rewrite is spread over
-    as many tasks as files.  Each run is written to a private folder first and swapped in
-    by renaming folders, so a reader sees either the old or the new files of a run, never
-    a mix (between the two renames the run is briefly absent).  Replaced folders are kept
-    under ``root/_replaced`` for the operator to remove.  A second compaction finds
-    nothing to drop and rewrites the same rows."""
+    All runs are switched in one step, so a reader sees the old or the new files.  Runs that
+    were rewritten before and repeat no row are left alone, so a second compaction changes nothing."""
+    store = SnapshotStore(spark, root)
+    rows = store.scan()
+    distinct = rows.distinct()
+    counts = (rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_before"))
+              .join(distinct.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_after")), "run_id")).collect()  # one row per run
+    rewritten = store.rewritten_runs()
+    todo = sorted(c["run_id"] for c in counts if c["rows_before"] > c["rows_after"] or c["run_id"] not in rewritten)
+    if todo:
+        store.replace_runs(todo, distinct.where(F.col("run_id").isin(todo)), rows_per_file)
+    return spark.createDataFrame(counts, "run_id string, rows_before long, rows_after long")
+
+
+def retire_old_runs(spark: SparkSession, root: str, keep_runs: int = 2) -> DataFrame:
+    """Reduce all runs but the newest ``keep_runs`` to the rows that the curated table can
+    still need: per transaction the one with the earliest date, then from the newest run.
+
+    The curated table stays the same, also as of the newest retired run and every later one.
+    Returns per run ``run_id``, ``retired``, ``rows_before`` and ``rows_after``.  All runs are
+    switched in one step; retiring again removes nothing more."""
     store = SnapshotStore(spark, root)
-    fs = HadoopFiles(spark, store.root)
-    results = []
-    for run_id in store.published_runs():
-        rows = spark.read.schema(store.scan().drop("run_id").schema).parquet(store.run_folder(run_id))
-        before = rows.count()
-        distinct = rows.distinct()
-        staging = f"_attempts/{run_id}/compact-{uuid.uuid4().hex}"
-        files = max(1, -(-before // rows_per_file))
-        (distinct.repartitionByRange(files, "transaction_date", "transaction_id")
-         .sortWithinPartitions("transaction_date", "transaction_id")
-         .write.mode("errorifexists").parquet(f"{store.root}/{staging}"))
-        after = spark.read.parquet(f"{store.root}/{staging}").count()
-        stamp = f"{run_id}-{uuid.uuid4().hex}"
-        fs.mkdirs("_replaced")
-        if not fs.rename(fs.path(f"run_id={run_id}"), fs.path("_replaced", stamp)):
-            raise RuntimeError(f"could not retire the old files of run {run_id}")
-        if not fs.rename(fs.path(*staging.split("/")), fs.path(f"run_id={run_id}")):
-            raise RuntimeError(f"could not publish the compacted files of run {run_id}")
-        results.append((run_id, before, after))
-    return spark.createDataFrame(results, "run_id string, rows_before long, rows_after long")
+    before = {r["run_id"]: r["count"] for r in store.scan().groupBy("run_id").count().collect()}  # one row per run
+    old = sorted(before)[:max(0, len(before) - keep_runs)]
+    if old:
+        store.replace_runs(old, winning_rows(store.scan().where(F.col("run_id").isin(old))))
+    after = {r["run_id"]: r["count"] for r in store.scan().groupBy("run_id").count().collect()}
+    return spark.createDataFrame([(run, run in old, n, after.get(run, 0)) for run, n in sorted(before.items())],
+                                 "run_id string, retired boolean, rows_before long, rows_after long")
+
+
+def transaction_version_history(snapshots: DataFrame) -> DataFrame:
+    """Each version of a transaction with the runs in which it held.
+
+    One row per id and unbroken stretch of successive runs with the same ten clean columns:
+    these, ``first_run``, ``last_run`` and ``is_current`` (the stretch reaches the newest run).
+    The rows with ``first_run <= run <= last_run`` are exactly those of a run.  Rows that a
+    run repeats count once.  One shuffle by id; a window holds one id's few versions."""
+    runs = snapshots.select("run_id").distinct().withColumn("_run", F.row_number().over(Window.orderBy("run_id")))  # one row per run
+    runs = runs.withColumn("_newest", F.max("_run").over(Window.partitionBy()))
+    version = F.struct(*[c for c in CLEAN_COLUMNS if c != "transaction_id"])
+    by_id = Window.partitionBy("transaction_id").orderBy("_run")
+    rows = (snapshots.select("transaction_id", "run_id", version.alias("_version")).join(F.broadcast(runs), "run_id")
+            .withColumn("_same", F.col("_version").eqNullSafe(F.lag("_version").over(by_id))
+                        & (F.col("_run") - F.lag("_run").over(by_id) <= 1))
+            .withColumn("_stretch", F.count_if(~F.coalesce("_same", F.lit(False))).over(by_id.rowsBetween(Window.unboundedPreceding, 0))))
+    return (rows.groupBy("transaction_id", "_stretch")
+            .agg(F.first("_version").alias("_v"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
+                 F.max(F.col("_run") == F.col("_newest")).alias("is_current"))
+            .select("transaction_id", "_v.*", "first_run", "last_run", "is_current"))
+
+
+TRANSACTION_VERSION_HISTORY_SQL = """
+WITH runs AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS run FROM (SELECT DISTINCT run_id FROM tx_snapshots)),
+d AS (SELECT DISTINCT s.*, run FROM tx_snapshots s JOIN runs USING (run_id)),
+islands AS (
+  SELECT *, run - row_number() OVER (
+    PARTITION BY transaction_id, customer_id, transaction_date, transaction_amount, transaction_status, transaction_type,
+                 qtty, price, customer_name, customer_email ORDER BY run) AS island FROM d)
+SELECT transaction_id, customer_id, transaction_date, transaction_amount, transaction_status, transaction_type, qtty, price,
+       customer_name, customer_email, min(run_id) AS first_run, max(run_id) AS last_run,
+       max(run) = (SELECT max(run) FROM runs) AS is_current
+FROM islands GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, island
+"""
 
 
 def merge_run(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:

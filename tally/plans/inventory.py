@@ -94,6 +94,21 @@ def position_zero_episodes(states: DataFrame) -> DataFrame:
                     "trades", round_cents("_max").alias("max_position"), "closed"))
 
 
+def realized_gain_by_month(states: DataFrame) -> DataFrame:
+    """What each month's sales brought in against the average cost of the units sold.
+
+    ``states`` are unrounded ledger states.  A sale realises the units that the stock covers;
+    the rest is forgotten, as in the ledger.  Over the whole ledger the value of all buys
+    equals the cost of all sales plus the value of the final stock."""
+    units = F.least("qtty", "position_before")
+    sells = states.where(F.col("transaction_type") == "sell").select(
+        month_label("transaction_date").alias("month"), units.alias("units"), (units * F.col("price")).alias("proceeds"),
+        (units * F.col("cost_before")).alias("cost"))
+    return (sells.groupBy("month").agg(F.count(F.lit(1)).alias("sells"), F.sum("units").alias("sold_qtty"),
+                                       F.sum("proceeds").alias("proceeds"), F.sum("cost").alias("cost"))
+            .withColumn("gain", F.col("proceeds") - F.col("cost")))
+
+
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB): the sequential fold as a recursive query over ``curated``.
 
@@ -175,4 +190,12 @@ SELECT CAST(episode AS BIGINT) AS episode, arg_min(transaction_id, rn) AS first_
        round(CAST(max(pos) AS DOUBLE) * 100) / 100 AS max_position, arg_max(pos = 0, rn) AS closed
 FROM e GROUP BY episode""",
         "unnest_fold_states": CUSTOMER_FOLD_STATES_SQL,
+        "realized_gain_by_month": f"""
+WITH s AS (SELECT *, coalesce(lag(pos) OVER (ORDER BY rn), 0) AS held, coalesce(lag(cost) OVER (ORDER BY rn), 0) AS paid
+           FROM ({states})),
+u AS (SELECT strftime(transaction_date, '%Y-%m') AS month, least(qtty, CAST(held AS DOUBLE)) AS units, price, paid
+      FROM s WHERE transaction_type = 'sell')
+SELECT month, count(*) AS sells, sum(units) AS sold_qtty, sum(units * price) AS proceeds, sum(units * paid) AS cost,
+       sum(units * price) - sum(units * paid) AS gain
+FROM u GROUP BY 1""",
     }

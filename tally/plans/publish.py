@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans.inventory import inventory_avg_cost
+from tally.schema import CLEAN_COLUMNS
+from tally.sources.snapshots import snapshot_parts
 
 CURATED_VIEW_SQL = """
 SELECT transaction_id, customer_id, transaction_date, transaction_amount, transaction_status, transaction_type,
@@ -43,22 +45,69 @@ SELECT round(avg(n), 2) AS avg_rejections_per_month FROM (
   GROUP BY 1)
 """
 
+# The moving weighted-average cost as a SQL function of aligned arrays of trades.  It suits
+# bounded arrays, such as a customer's trading month: the array of states is copied as it grows.
+AVG_COST_FUNCTION_SQL = """
+CREATE OR REPLACE FUNCTION {db}.fn_preco_medio(types ARRAY<STRING>, qtds ARRAY<DOUBLE>, prices ARRAY<DOUBLE>)
+RETURNS ARRAY<STRUCT<estoque: DOUBLE, pm: DOUBLE>>
+COMMENT 'Stock and average cost after each trade, rounded to cents'
+RETURN aggregate(
+  arrays_zip(types, qtds, prices),
+  named_struct('stock', 0D, 'cost', 0D, 'states', CAST(array() AS ARRAY<STRUCT<estoque: DOUBLE, pm: DOUBLE>>)),
+  (s, t) -> aggregate(
+    array(CASE WHEN t.types = 'buy' AND s.stock + t.qtds > 0
+               THEN named_struct('stock', s.stock + t.qtds,
+                                 'cost', (s.stock * s.cost + t.qtds * t.prices) / (s.stock + t.qtds))
+               WHEN t.types = 'buy' THEN named_struct('stock', s.stock + t.qtds, 'cost', 0D)
+               WHEN s.stock - t.qtds > 0 THEN named_struct('stock', s.stock - t.qtds, 'cost', s.cost)
+               ELSE named_struct('stock', 0D, 'cost', 0D) END),
+    s,
+    (old, new) -> named_struct('stock', new.stock, 'cost', new.cost, 'states', concat(old.states, array(
+      named_struct('estoque', round(new.stock * 100) / 100, 'pm', round(new.cost * 100) / 100))))),
+  s -> s.states)
+"""
+CUSTOMER_MONTH_STATES_SQL = """
+SELECT customer_id, month, trades.transaction_id AS transaction_ids,
+       {db}.fn_preco_medio(trades.transaction_type, trades.qtty, trades.price) AS states
+FROM (SELECT customer_id, date_format(transaction_date, 'yyyy-MM') AS month,
+             array_sort(collect_list(struct(transaction_date, transaction_id, transaction_type, qtty, price))) AS trades
+      FROM {{transactions}} WHERE transaction_status = 'approved' GROUP BY 1, 2)
+"""
+
 VIEW_NAMES = ("v_transactions", "v_aprovadas_por_mes", "v_top_cliente_3m", "v_media_rejeicoes_mes",
               "v_preco_medio_estoque")
 
 
+def create_database(spark: SparkSession, tables_root: str, database: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{tables_root.rstrip('/')}/{database}.db'")
+
+
+def publish_avg_cost_function(spark: SparkSession, tables_root: str, database: str = "tally") -> None:
+    """Create or replace the SQL function ``fn_preco_medio(types, qtds, prices)`` in ``database``."""
+    create_database(spark, tables_root, database)
+    spark.sql(AVG_COST_FUNCTION_SQL.format(db=database))
+
+
+def customer_month_states(tx: DataFrame, database: str = "tally") -> DataFrame:
+    """The published function called from SQL on each customer's approved trades of a month."""
+    return tx.sparkSession.sql(CUSTOMER_MONTH_STATES_SQL.format(db=database), transactions=tx)
+
+
 def publish_views(spark: SparkSession, snapshots_path: str, tables_root: str, database: str = "tally") -> DataFrame:
     """Create ``database`` (stored under ``tables_root``) if missing, register the
-    snapshots at ``snapshots_path`` and replace the five views.  Returns ``view_name,
+    snapshots at ``snapshots_path`` and replace the five views and the average-cost function.
+    Publish again after a maintenance job has rewritten runs of the store.  Returns ``view_name,
     row_count`` as queried right after publishing."""
     db = database
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tables_root.rstrip('/')}/{db}.db'")
+    publish_avg_cost_function(spark, tables_root, db)
     # A view over the path lists the files whenever it is queried, so the run folders of later
     # ETL runs show without registering partitions.  Earlier versions left a table here.
     if any(t.name == "transactions_raw" and t.tableType != "VIEW" for t in spark.catalog.listTables(db)):
         spark.sql(f"DROP TABLE {db}.transactions_raw")
     definitions = {
-        "transactions_raw": f"SELECT * FROM parquet.`{snapshots_path}`",
+        "transactions_raw": " UNION ALL ".join(
+            f"SELECT {', '.join(CLEAN_COLUMNS)}, CAST(run_id AS STRING) AS run_id FROM parquet.`{folder}` WHERE {condition}"
+            for folder, condition in snapshot_parts(spark, snapshots_path)),
         "v_transactions": CURATED_VIEW_SQL,
         "v_aprovadas_por_mes": APPROVED_BY_MONTH_VIEW_SQL,
         "v_top_cliente_3m": CUSTOMER_VOLUME_VIEW_SQL,

@@ -164,8 +164,9 @@ CSV_FEED_PATTERNS = {"headers": "transactions_file1*.csv", "details": "transacti
                      "customers": "customers_file3*.csv"}
 
 
-def read_csv_feeds(spark: SparkSession, raw_dir: str, patterns: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def read_csv_feeds(spark: SparkSession, raw_dir: str, patterns: dict[str, str] | None = None,
+                   multi_line: bool = False) -> dict[str, DataFrame]:
     """The three raw feeds of a landing folder, unbound, for :func:`tally.plans.etl.run_etl`
     (which checks their columns and reports what is missing)."""
     patterns = patterns or CSV_FEED_PATTERNS
-    return {feed: read_csv_feed(spark, os.path.join(raw_dir, pattern)) for feed, pattern in patterns.items()}
+    return {feed: read_csv_feed(spark, os.path.join(raw_dir, pattern), multi_line=multi_line) for feed, pattern in patterns.items()}

@@ -37,6 +37,13 @@ class HadoopFiles:
         finally:
             out.close()
 
+    def read_text(self, *parts: str) -> str:
+        jvm_stream = self.fs.open(self.path(*parts))
+        try:
+            return bytes(jvm_stream.readAllBytes()).decode("utf-8")
+        finally:
+            jvm_stream.close()
+
     def list_names(self, *parts: str) -> list[str]:
         p = self.path(*parts)
         if not self.fs.exists(p):

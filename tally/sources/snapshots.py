@@ -6,6 +6,8 @@ Layout under a root folder (a shared file system or object store)::
     root/run_id=<run_id>/part-*.parquet        published snapshots, one folder per run
     root/_attempts/<run_id>/<attempt>/...      in-progress writes, hidden from readers
     root/_runs/<run_id>.json                   commit record of a published run
+    root/_rewrites/<name>/run_id=<run_id>/...  runs rewritten by maintenance jobs
+    root/_manifest/<number>.json               which rewritten runs replace their first files
 
 A run is written into a private attempt folder and published by renaming that folder to
 ``run_id=<run_id>`` once Spark's job commit has finished, so readers never see a partial
@@ -13,6 +15,11 @@ snapshot.  An attempt stopped by a crash or lost executors leaves only its attem
 which readers ignore (names starting with ``_`` are hidden) and a resumed run never reuses.
 Folder renames are atomic on HDFS and local disks; on an object store without atomic
 renames, write through a committer that publishes on job commit instead.
+
+Maintenance jobs rewrite any number of runs at once.  They write the new files beside the old
+ones and then add one manifest, which readers follow, so a reader sees the old or the new
+history as a whole.  A job that stops earlier leaves files that nobody reads.  One
+maintenance job may run at a time; ETL runs may be added meanwhile.
 """
 
 from __future__ import annotations
@@ -54,10 +61,6 @@ class SnapshotStore:
     def published_runs(self) -> list[str]:
         return sorted(n.split("=", 1)[1] for n in self._fs.list_names() if n.startswith("run_id="))
 
-    def stopped_attempts(self, run_id: str) -> list[str]:
-        """Attempt folders of ``run_id`` that never got published."""
-        return self._fs.list_names("_attempts", run_id)
-
     def write(self, df: DataFrame, run_id: str, sort: bool = True) -> str:
         """Write ``df`` as snapshot ``run_id`` and publish it; a reused id is an error.
 
@@ -101,14 +104,55 @@ class SnapshotStore:
         """Every published snapshot as one table with its ``run_id``."""
         return scan_snapshots(self.spark, self.root)
 
+    def rewritten_runs(self) -> set[str]:
+        """Runs whose current files a maintenance job wrote."""
+        return set(current_manifest(self._fs)[0])
+
+    def replace_runs(self, runs: list[str], rows: DataFrame, rows_per_file: int = 5_000_000) -> None:
+        """Make ``rows`` (with ``run_id``) all that the store holds of ``runs``, in one step for readers."""
+        replaced, number = current_manifest(self._fs)
+        folder = f"_rewrites/{uuid.uuid4().hex}"
+        (rows.select(*CLEAN_COLUMNS, "run_id").repartitionByRange("run_id", "transaction_date", "transaction_id")
+         .sortWithinPartitions("run_id", "transaction_date", "transaction_id")
+         .write.option("maxRecordsPerFile", rows_per_file).partitionBy("run_id").parquet(f"{self.root}/{folder}"))
+        self._fs.mkdirs("_manifest")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._fs.write_text(json.dumps(replaced | dict.fromkeys(runs, folder)), "_manifest", draft)
+        name = f"{number + 1:09d}.json"
+        if self._fs.exists("_manifest", name) or not self._fs.rename(self._fs.path("_manifest", draft), self._fs.path("_manifest", name)):
+            raise RuntimeError(f"another maintenance job changed the store under {self.root}")
+
+
+def current_manifest(files: HadoopFiles) -> tuple[dict[str, str], int]:
+    """Folder of each rewritten run, and the number of the manifest that says so."""
+    names = [n for n in files.list_names("_manifest") if not n.startswith("_")]
+    return (json.loads(files.read_text("_manifest", names[-1])), int(names[-1].split(".")[0])) if names else ({}, 0)
+
+
+def _quoted(runs: list[str]) -> str:
+    return ", ".join("'" + run.replace("\\", "\\\\").replace("'", "\\'") + "'" for run in runs)
+
+
+def snapshot_parts(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The folders that hold the store's current rows, each with the SQL condition on ``run_id`` for them."""
+    replaced, _ = current_manifest(HadoopFiles(spark, root))
+    parts = [(root, f"run_id NOT IN ({_quoted(sorted(replaced))})" if replaced else "true")]
+    for folder in sorted(set(replaced.values())):
+        parts.append((f"{root}/{folder}", f"run_id IN ({_quoted(sorted(r for r, f in replaced.items() if f == folder))})"))
+    return parts
+
 
 def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Read all snapshots under ``root`` (partition folders ``run_id=...``).
+    """Read all current snapshots under ``root`` (partition folders ``run_id=...``).
 
     The schema is fixed rather than inferred, and ``run_id`` stays a string.
     """
-    return (spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", root).parquet(root)
-            .select(*CLEAN_COLUMNS, "run_id"))
+    tables = [spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", folder).parquet(folder).where(condition).select(*CLEAN_COLUMNS, "run_id")
+              for folder, condition in snapshot_parts(spark, root.rstrip("/"))]
+    rows = tables[0]
+    for table in tables[1:]:
+        rows = rows.unionByName(table)
+    return rows
 
 
 def snapshots_up_to(snapshots: DataFrame, as_of_run: str) -> DataFrame:
