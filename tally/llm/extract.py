@@ -9,6 +9,7 @@ notices and the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -39,8 +40,14 @@ FOLLOWING_WORDS = re.compile(
     r"(?:^|[\s_-])(?:comments?|disqus|promo\w*|related|repl(?:y|ies)|respond|widget)(?=$|[\s_-]|\d)|(?:^|\s)sidebar(?=$|\s)", re.I)
 ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|body|text)(?=$|[\s_-]|\d)", re.I)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+#: Inside an article these are text, unless they are named as a part of the margin and nothing else.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 header blockquote figure figcaption li td th pre dd dt".split())
+ONLY_MARGIN = re.compile(r"\s*(?:ads?|advert\w*|comments?|newsletter|promo|related|share|sharing|signup|social|sponsored|subscribe)\s*", re.I)
+
+# Neither a "<" in the text nor an open quote makes the search go over the same text again.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 #: Labelled blocks: words, link density, words and link density of the block before and of the
@@ -112,15 +119,24 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
     # Tag, container, hidden.  Container -1 is a margin by its names only, which may also be those
     # of a wrapper ("has-sidebar"), so an article element inside opens it again; -2 stays a margin.
     stack: list[tuple[str, int, bool]] = []
-    links = at = 0
+    opened: Counter[str] = Counter()
+    linked_from = None  # how deep the open link stands; it ends with the element around it
+    at = 0
     told = False  # whether a block of an article has been seen
 
+    def leave(depth: int) -> None:
+        nonlocal linked_from
+        opened.subtract(entry[0] for entry in stack[depth:])
+        del stack[depth:]
+        if linked_from is not None and depth < linked_from:
+            linked_from = None
+
     def text(piece: str) -> None:
         if stack and stack[-1][0] == "head" and piece.strip():
-            stack.pop()
+            leave(len(stack) - 1)
         if piece and not (stack and stack[-1][2]):
             parts.append(piece)
-            if links:
+            if linked_from is not None:
                 linked.append(piece)
 
     def close() -> None:
@@ -144,22 +160,20 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         if name is None:
             continue
         name = name.lower()
-        if not closing and name == "body":
-            del stack[next((k for k, entry in enumerate(stack) if entry[0] == "head"), len(stack)):]
+        if not closing and name == "body" and opened["head"]:
+            leave(next(k for k, entry in enumerate(stack) if entry[0] == "head"))
         elif not closing and stack and stack[-1][0] == "head" and name not in HEAD_TAGS:
-            stack.pop()
+            leave(len(stack) - 1)
         if name == "br":
             text(" ")
             continue
         if name in BLOCK_TAGS:
             close()
         if name == "a":
-            links = 0 if closing else 1
+            linked_from = len(stack) if not closing and _HREF.search(attributes) else None
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name]:
+                leave(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name))
             continue
         if name in VOID_TAGS or attributes.endswith("/") and name in SKIPPED_TAGS:
             continue
@@ -171,19 +185,22 @@ def text_blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         container, hidden = stack[-1][1:] if stack else (0, False)
         if name in BLOCK_TAGS or name in SKIPPED_TAGS:
             while name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and stack and stack[-1][0] == "p":
-                stack.pop()  # a paragraph ends where the next block begins
+                leave(len(stack) - 1)  # a paragraph ends where the next block begins
             named = " ".join(x for m in _NAMES.findall(attributes) for x in m if x) if attributes else ""
             if container > -2 and name not in ("html", "body"):
                 if name in ARTICLE_TAGS:
                     container = 1
                 elif name in MARGIN_TAGS and not (name == "header" and container == 1):
                     container = -2
+                elif container == 1 and name in TEXT_TAGS and not ONLY_MARGIN.fullmatch(named):
+                    pass
                 elif MARGIN_WORDS.search(named):
                     container = -2 if told and FOLLOWING_WORDS.search(named) else -1
                 elif container >= 0 and ARTICLE_WORDS.search(named):
                     container = 1
             hidden = hidden or name in SKIPPED_TAGS or bool(attributes and _HIDDEN.search(attributes))
             stack.append((name, container, hidden))
+            opened[name] += 1
     close()
     return blocks
 

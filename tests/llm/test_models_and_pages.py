@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -100,6 +101,24 @@ def test_articles_inside_wrappers_named_like_margins():
     assert extract.main_text(f"{head}" + "word " * 60) == ("word " * 60).strip()
 
 
+def test_open_tags_and_quotes_take_time_in_proportion():
+    start = time.perf_counter()
+    for piece in ("a<b", "a<b '", 'a<b "x', "<div></p>", "<a href=/>", "<!-", "<p><b class='"):
+        extract.main_text(piece * 100_000)
+    assert time.perf_counter() - start < 20
+
+
+def test_anchors_names_and_short_paragraphs():
+    long = "word " * 60
+    text = long.strip()
+    # An anchor without an address is no link, and an unclosed link ends with its paragraph.
+    assert extract.main_text(f'<article><a name="top"><p>{long}</p><p>{long}</p></article>') == f"{text}\n{text}"
+    assert extract.main_text(f"<article><p>See <a href=/x>this<p>{long}<p>{long}</article>") == f"See this\n{text}\n{text}"
+    assert extract.main_text(f'<article><header class="entry-header"><h1>Title</h1></header><p class="share-price">Up again.</p><p>{long}'
+                             '<div class="share"><p>Tell your friends about it</p></div></article>') == f"Title\nUp again.\n{text}"
+    assert extract.main_text(f"<body><p>{long}</p><p>He said no.</p><p>{long}</p>") == f"{text}\nHe said no.\n{text}"
+
+
 def test_archives_round_trip(spark, scratch):
     pages = spark.createDataFrame(
         [(1, "http://a/ b", "<p>é\r\n\r\nx</p>"), (5, "http://c", "same"), (3, None, "same"), (7, "http://d", "same"), (8, "u", None), (9, "u", ""),
