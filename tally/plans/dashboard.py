@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions import month_name_pt
+from tally.functions import month_label, month_name_pt, window_start
 from tally.operators.ranking import number_rows
 from tally.plans.inventory import in_date_range, monthly_cost_position
-from tally.plans.views import avg_monthly_rejections, customer_volume
+from tally.plans.views import avg_monthly_rejections, customer_volume, latest_date
 from tally.schema import STATUSES
 
 # Order of customers by volume: largest first, then smaller id, null name, smaller name.
@@ -74,7 +74,11 @@ def status_share(tx: DataFrame, start=None, end=None) -> DataFrame:
 
 def customer_ranking(tx: DataFrame) -> DataFrame:
     """Every active customer of the trailing three months, ranked by volume."""
-    ranked = number_rows(customer_volume(tx), customer_order(), name="rank")
+    return ranked_customers(customer_volume(tx))
+
+
+def ranked_customers(volume: DataFrame) -> DataFrame:
+    ranked = number_rows(volume, customer_order(), name="rank")
     return ranked.select("rank", "customer_id", "customer_name", "transaction_count", "total_volume")
 
 
@@ -93,6 +97,43 @@ def dashboard_tiles(tx: DataFrame, ledger: DataFrame, start=None, end=None) -> d
     }
 
 
+TILE_SCHEMA = (
+    "tile string, rank int, month string, month_name string, transaction_status string, total_transactions bigint, "
+    "approved_transactions bigint, avg_rejections_per_month double, transaction_id string, customer_id string, customer_name string, "
+    "transaction_date date, transaction_amount double, transaction_count bigint, total_volume double, percentage double, "
+    "position double, avg_cost double")
+
+
+def daily_count_tiles(daily: DataFrame) -> dict[str, DataFrame]:
+    """The tiles that only count transactions, from counts per ``transaction_date`` and
+    ``transaction_status`` (column ``transactions``); equal to those over the transactions."""
+    n = F.sum("transactions")
+    rejected = (daily.where((F.col("transaction_status") == "rejected")
+                            & (F.col("transaction_date") >= window_start(latest_date(daily), 12)))
+                .groupBy(month_label("transaction_date").alias("month")).agg(n.cast("double").alias("rejections")))
+    by_status = daily.groupBy("transaction_status").agg(n.alias("transaction_count"))
+    return {
+        "kpi_total": daily.agg(F.coalesce(n, F.lit(0)).alias("total_transactions")),
+        "kpi_approved": daily.where("transaction_status = 'approved'").agg(F.coalesce(n, F.lit(0)).alias("approved_transactions")),
+        "kpi_avg_rejections": rejected.agg(F.round(F.avg("rejections"), 2).alias("avg_rejections_per_month")),
+        "monthly_status_counts": (daily.groupBy(F.month("transaction_date").alias("month"), "transaction_status")
+                                  .agg(n.alias("transaction_count")).withColumn("month_name", month_name_pt("month"))),
+        "status_share": by_status.withColumn("percentage", F.lit(100.0) * F.col("transaction_count")
+                                             / F.sum("transaction_count").over(Window.partitionBy())),  # one row per status
+    }
+
+
+def tile_table(tiles: dict[str, DataFrame]) -> DataFrame:
+    """All tile datasets as one table: ``tile`` names each row's dataset, and columns that it lacks are null."""
+    table = None
+    for name, df in tiles.items():
+        columns = [c.rsplit(" ", 1) for c in TILE_SCHEMA.split(", ")]
+        rows = df.withColumn("tile", F.lit(name)).select(
+            *((F.col(c) if c == "tile" or c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns))
+        table = rows if table is None else table.unionByName(rows)
+    return table
+
+
 def dashboard_refresh(tx: DataFrame, ledger: DataFrame, start=None, end=None, out_dir: str | None = None) -> DataFrame:
     """Refresh every tile dataset; returns ``tile, rows``.  With ``out_dir`` each dataset
     is also written as Parquet under ``out_dir/<tile>``.  The curated table should be

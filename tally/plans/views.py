@@ -43,6 +43,11 @@ def customer_volume_between(tx: DataFrame, anchor, months: int = 3) -> DataFrame
     return _volume(tx.where((d >= window_start(anchor, months)) & (d <= anchor)))
 
 
+def customer_volume_since(tx: DataFrame, start) -> DataFrame:
+    """Approved count and volume per customer from the date ``start`` on."""
+    return _volume(tx.where(F.col("transaction_date") >= F.lit(start)))
+
+
 def customer_volume(tx: DataFrame, months: int = 3) -> DataFrame:
     """Every customer active (approved) in the trailing window up to the latest date.
 
