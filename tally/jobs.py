@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import fold
-from tally.plans import analytics, cleaning, dashboard, history, inventory, models, quality, views
+from tally.plans import analytics, cleaning, corrections, dashboard, history, inventory, models, quality, views
 from tally.plans.curated import curated_transactions as _curate, snapshot_as_of as _as_of
 from tally.plans.etl import run_etl as _run_etl
 from tally.plans.publish import customer_month_states, publish_avg_cost_function as _publish_function, publish_views as _publish
@@ -190,6 +190,27 @@ def retire_old_runs(spark, d, keep_runs: int = 2):
     return history.retire_old_runs(spark, root, keep_runs)
 
 
+def _snapshot_store(spark, d) -> str:
+    root = scratch_dir(spark, "snapshot-store")
+    history.import_snapshots(spark, load_table(spark, d, "tx_snapshots"), root)
+    return root
+
+
+def rollback_run(spark, d, run_id: str = "20241231_021459"):
+    """Withdraw a faulty run from a snapshot store; returns the curated transactions that vanish or change."""
+    return corrections.rollback_run(spark, _snapshot_store(spark, d), run_id)
+
+
+def expire_customer_details(spark, d, months: int = 24):
+    """Remove names and emails of long inactive customers from every stored run."""
+    return corrections.expire_customer_details(spark, _snapshot_store(spark, d), scratch_dir(spark, "expired-store"), months)
+
+
+def reprocess_runs(spark, d):
+    """Rebuild every stored run from the raw files that had landed by then."""
+    return corrections.reprocess_runs(spark, _snapshot_store(spark, d), *load_feeds(spark, d))
+
+
 def transaction_version_history(spark, d):
     """Each version of a transaction with the runs in which it held."""
     return history.transaction_version_history(load_table(spark, d, "tx_snapshots"))

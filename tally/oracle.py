@@ -7,7 +7,7 @@ suite compares every job with its query."""
 
 from __future__ import annotations
 
-from tally.plans import analytics, cleaning, dashboard, history, inventory, quality, views
+from tally.plans import analytics, cleaning, corrections, dashboard, history, inventory, quality, views
 from tally.plans.curated import CURATED_TRANSACTIONS_SQL, over_curated, snapshot_as_of_sql
 from tally.sources.adapter import ADAPTER_CLEAN_TRANSACTIONS_SQL
 
@@ -86,6 +86,8 @@ def expected_sql() -> dict[str, str]:
                                "ORDER BY transaction_date, run_id DESC) = 1"),
         "snapshot_run_summary": history.SNAPSHOT_RUN_SUMMARY_SQL,
         "snapshot_run_diff": history.SNAPSHOT_RUN_DIFF_SQL,
+        "rollback_run": corrections.CHANGES_WITHOUT_RUN_SQL.format(run_id="20241231_021459"),
+        "expire_customer_details": corrections.EXPIRED_CUSTOMERS_SQL,
         "transaction_version_history": history.TRANSACTION_VERSION_HISTORY_SQL,
         "recover_dropped_transactions": cleaning.RECOVER_DROPPED_SQL,
     }

@@ -103,16 +103,22 @@ def clean_transactions(headers: DataFrame, details: DataFrame, customers: DataFr
     first_headers = keep_first(headers, ["transaction_id"], list(header_order)).select(*HEADER_COLUMNS)
     first_details = keep_first(details, ["transaction_id"], list(detail_order)).select(
         "transaction_id", "transaction_type", "qtty", "price")
-    joined = first_headers.join(first_details, "transaction_id", "inner")
-    joined = joined.withColumn("customer_id", normalize_customer_id("customer_id"))
-    enriched = join_dimension(joined, customer_dimension(customers, customer_order), "customer_id", "left",
-                              max_broadcast_bytes=max_broadcast_bytes)
-    clean = typed(enriched).where(is_valid()).select(*CLEAN_COLUMNS)
+    clean = valid_rows(first_headers.join(first_details, "transaction_id", "inner"), customers, customer_order,
+                       max_broadcast_bytes).select(*CLEAN_COLUMNS)
     if sort:
         clean = clean.orderBy("transaction_date", "transaction_id")
     return clean
 
 
+def valid_rows(joined: DataFrame, customers: DataFrame, customer_order: Sequence[str] = FILE_ORDER,
+               max_broadcast_bytes: int | None = None) -> DataFrame:
+    """Headers joined with their details, with customer fields added, parsed, and only where valid; further columns stay."""
+    joined = joined.withColumn("customer_id", normalize_customer_id("customer_id"))
+    enriched = join_dimension(joined, customer_dimension(customers, customer_order), "customer_id", "left",
+                              max_broadcast_bytes=max_broadcast_bytes)
+    return typed(enriched).where(is_valid())
+
+
 def classify_header_rows(headers: DataFrame, details: DataFrame, customers: DataFrame,
                          header_order: Sequence[str] = FILE_ORDER, detail_order: Sequence[str] = FILE_ORDER,
                          customer_order: Sequence[str] = FILE_ORDER,

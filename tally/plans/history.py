@@ -80,7 +80,7 @@ def retire_old_runs(spark: SparkSession, root: str, keep_runs: int = 2) -> DataF
     before = {r["run_id"]: r["count"] for r in store.scan().groupBy("run_id").count().collect()}  # one row per run
     old = sorted(before)[:max(0, len(before) - keep_runs)]
     if old:
-        store.replace_runs(old, winning_rows(store.scan().where(F.col("run_id").isin(old))))
+        store.replace_runs(old, winning_rows(store.scan().where(F.col("run_id").isin(old))), retired=True)
     after = {r["run_id"]: r["count"] for r in store.scan().groupBy("run_id").count().collect()}
     return spark.createDataFrame([(run, run in old, n, after.get(run, 0)) for run, n in sorted(before.items())],
                                  "run_id string, retired boolean, rows_before long, rows_after long")

@@ -7,7 +7,7 @@ Layout under a root folder (a shared file system or object store)::
     root/_attempts/<run_id>/<attempt>/...      in-progress writes, hidden from readers
     root/_runs/<run_id>.json                   commit record of a published run
     root/_rewrites/<name>/run_id=<run_id>/...  runs rewritten by maintenance jobs
-    root/_manifest/<number>.json               which rewritten runs replace their first files
+    root/_manifest/<number>.json               rewritten runs and their folders, withdrawn and retired runs
 
 A run is written into a private attempt folder and published by renaming that folder to
 ``run_id=<run_id>`` once Spark's job commit has finished, so readers never see a partial
@@ -19,13 +19,15 @@ renames, write through a committer that publishes on job commit instead.
 Maintenance jobs rewrite any number of runs at once.  They write the new files beside the old
 ones and then add one manifest, which readers follow, so a reader sees the old or the new
 history as a whole.  A job that stops earlier leaves files that nobody reads.  One
-maintenance job may run at a time; ETL runs may be added meanwhile.
+maintenance job may run at a time; ETL runs may be added meanwhile.  A withdrawn run keeps its
+files, which readers pass over until it is restored.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +61,9 @@ class SnapshotStore:
         return self._fs.exists(f"run_id={run_id}")
 
     def published_runs(self) -> list[str]:
-        return sorted(n.split("=", 1)[1] for n in self._fs.list_names() if n.startswith("run_id="))
+        """Runs that readers see."""
+        withdrawn = current_manifest(self._fs)[0].withdrawn
+        return sorted(n.split("=", 1)[1] for n in self._fs.list_names() if n.startswith("run_id=") and n.split("=", 1)[1] not in withdrawn)
 
     def write(self, df: DataFrame, run_id: str, sort: bool = True) -> str:
         """Write ``df`` as snapshot ``run_id`` and publish it; a reused id is an error.
@@ -100,55 +104,114 @@ class SnapshotStore:
         self._fs.mkdirs("_runs")
         self._fs.write_text(json.dumps(report, default=str), "_runs", f"{run_id}.json")
 
-    def scan(self) -> DataFrame:
-        """Every published snapshot as one table with its ``run_id``."""
-        return scan_snapshots(self.spark, self.root)
+    def scan(self, withdrawn: bool = False) -> DataFrame:
+        """Every published snapshot as one table with its ``run_id``, with or without the withdrawn runs."""
+        return scan_snapshots(self.spark, self.root, withdrawn)
 
     def rewritten_runs(self) -> set[str]:
         """Runs whose current files a maintenance job wrote."""
-        return set(current_manifest(self._fs)[0])
+        return set(current_manifest(self._fs)[0].rewritten)
 
-    def replace_runs(self, runs: list[str], rows: DataFrame, rows_per_file: int = 5_000_000) -> None:
-        """Make ``rows`` (with ``run_id``) all that the store holds of ``runs``, in one step for readers."""
-        replaced, number = current_manifest(self._fs)
+    def replace_runs(self, runs: list[str], rows: DataFrame, rows_per_file: int = 5_000_000, retired: bool | None = None) -> None:
+        """Make ``rows`` (with ``run_id``) all that the store holds of ``runs``, in one step for readers.
+
+        ``retired`` says whether the runs now lack rows that other runs make up for; by default that stays as it is."""
+        manifest, number = current_manifest(self._fs)
         folder = f"_rewrites/{uuid.uuid4().hex}"
         (rows.select(*CLEAN_COLUMNS, "run_id").repartitionByRange("run_id", "transaction_date", "transaction_id")
          .sortWithinPartitions("run_id", "transaction_date", "transaction_id")
          .write.option("maxRecordsPerFile", rows_per_file).partitionBy("run_id").parquet(f"{self.root}/{folder}"))
+        marked = manifest.retired
+        if retired is not None:
+            marked = [r for r in marked if r not in runs] + (list(runs) if retired else [])
+        self._switch(Manifest(manifest.rewritten | dict.fromkeys(runs, folder), manifest.withdrawn, marked), number)
+
+    def withdraw(self, run_id: str) -> None:
+        """Hide a run from all readers in one step; :meth:`restore` brings it back.
+
+        A retired run cannot be withdrawn, since later runs' rows were dropped in favour of its own."""
+        manifest, number = current_manifest(self._fs)
+        if run_id not in self.published_runs():
+            raise ValueError(f"run {run_id} is not in the store under {self.root}")
+        if run_id in manifest.retired:
+            raise ValueError(f"run {run_id} is retired: older runs no longer hold the rows that would take its place")
+        self._switch(replace(manifest, withdrawn=[*manifest.withdrawn, run_id]), number)
+
+    def restore(self, run_id: str) -> None:
+        """Show a withdrawn run again."""
+        manifest, number = current_manifest(self._fs)
+        if run_id not in manifest.withdrawn:
+            raise ValueError(f"run {run_id} is not withdrawn from the store under {self.root}")
+        self._switch(replace(manifest, withdrawn=[r for r in manifest.withdrawn if r != run_id]), number)
+
+    def write_successor(self, rows: DataFrame, root: str) -> SnapshotStore:
+        """Write a new store under ``root`` with ``rows`` for all stored runs, withdrawn ones included.
+
+        It takes over the run reports and which runs are withdrawn or retired, and appears under
+        ``root`` in one step.  This store stays as it is."""
+        draft = SnapshotStore(self.spark, f"{root.rstrip('/')}-draft-{uuid.uuid4().hex}")
+        rows.select(*CLEAN_COLUMNS, "run_id").write.partitionBy("run_id").parquet(draft.root)
+        manifest, _ = current_manifest(self._fs)
+        for run_id in [*self.published_runs(), *manifest.withdrawn]:
+            draft._fs.mkdirs(f"run_id={run_id}")
+        draft._fs.mkdirs("_runs")
+        for name in self._fs.list_names("_runs"):
+            draft._fs.write_text(self._fs.read_text("_runs", name), "_runs", name)
+        draft._switch(replace(manifest, rewritten={}), 0)
+        new = SnapshotStore(self.spark, root)
+        if new._fs.exists() or not new._fs.rename(draft._fs.path(), new._fs.path()):
+            raise RuntimeError(f"could not publish the new store under {root}")
+        return new
+
+    def _switch(self, manifest: Manifest, number: int) -> None:
+        """Make readers follow ``manifest``, which was derived from manifest ``number``."""
         self._fs.mkdirs("_manifest")
         draft = f"_draft-{uuid.uuid4().hex}"
-        self._fs.write_text(json.dumps(replaced | dict.fromkeys(runs, folder)), "_manifest", draft)
+        self._fs.write_text(json.dumps(asdict(manifest)), "_manifest", draft)
         name = f"{number + 1:09d}.json"
         if self._fs.exists("_manifest", name) or not self._fs.rename(self._fs.path("_manifest", draft), self._fs.path("_manifest", name)):
             raise RuntimeError(f"another maintenance job changed the store under {self.root}")
 
 
-def current_manifest(files: HadoopFiles) -> tuple[dict[str, str], int]:
-    """Folder of each rewritten run, and the number of the manifest that says so."""
+@dataclass(frozen=True)
+class Manifest:
+    """What maintenance jobs changed: the folder of each rewritten run, and the withdrawn and retired runs."""
+
+    rewritten: dict[str, str] = field(default_factory=dict)
+    withdrawn: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
+
+
+def current_manifest(files: HadoopFiles) -> tuple[Manifest, int]:
+    """The manifest that readers follow, and its number."""
     names = [n for n in files.list_names("_manifest") if not n.startswith("_")]
-    return (json.loads(files.read_text("_manifest", names[-1])), int(names[-1].split(".")[0])) if names else ({}, 0)
+    return (Manifest(**json.loads(files.read_text("_manifest", names[-1]))), int(names[-1].split(".")[0])) if names else (Manifest(), 0)
 
 
 def _quoted(runs: list[str]) -> str:
     return ", ".join("'" + run.replace("\\", "\\\\").replace("'", "\\'") + "'" for run in runs)
 
 
-def snapshot_parts(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+def snapshot_parts(spark: SparkSession, root: str, withdrawn: bool = False) -> list[tuple[str, str]]:
     """The folders that hold the store's current rows, each with the SQL condition on ``run_id`` for them."""
-    replaced, _ = current_manifest(HadoopFiles(spark, root))
-    parts = [(root, f"run_id NOT IN ({_quoted(sorted(replaced))})" if replaced else "true")]
-    for folder in sorted(set(replaced.values())):
-        parts.append((f"{root}/{folder}", f"run_id IN ({_quoted(sorted(r for r, f in replaced.items() if f == folder))})"))
+    manifest, _ = current_manifest(HadoopFiles(spark, root))
+    hidden = set() if withdrawn else set(manifest.withdrawn)
+    elsewhere = sorted(hidden | set(manifest.rewritten))
+    parts = [(root, f"run_id NOT IN ({_quoted(elsewhere)})" if elsewhere else "true")]
+    for folder in sorted(set(manifest.rewritten.values())):
+        runs = sorted(r for r, f in manifest.rewritten.items() if f == folder and r not in hidden)
+        if runs:
+            parts.append((f"{root}/{folder}", f"run_id IN ({_quoted(runs)})"))
     return parts
 
 
-def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def scan_snapshots(spark: SparkSession, root: str, withdrawn: bool = False) -> DataFrame:
     """Read all current snapshots under ``root`` (partition folders ``run_id=...``).
 
     The schema is fixed rather than inferred, and ``run_id`` stays a string.
     """
     tables = [spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", folder).parquet(folder).where(condition).select(*CLEAN_COLUMNS, "run_id")
-              for folder, condition in snapshot_parts(spark, root.rstrip("/"))]
+              for folder, condition in snapshot_parts(spark, root.rstrip("/"), withdrawn)]
     rows = tables[0]
     for table in tables[1:]:
         rows = rows.unionByName(table)
