@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import fold
-from tally.plans import analytics, cleaning, corrections, dashboard, history, inventory, models, quality, views
+from tally.plans import analytics, cleaning, corrections, dashboard, history, inventory, lots, models, quality, views
 from tally.plans.curated import curated_transactions as _curate, snapshot_as_of as _as_of
 from tally.plans.etl import run_etl as _run_etl
 from tally.plans.publish import customer_month_states, publish_avg_cost_function as _publish_function, publish_views as _publish
@@ -291,6 +291,11 @@ def position_zero_episodes(spark, d):
     return inventory.position_zero_episodes(inventory.ledger_states(_curated(spark, d)))
 
 
+def match_trade_lots(spark, d):
+    """Which purchases each sale of the ledger used up, first in, first out."""
+    return lots.match_trade_lots(inventory.ledger_trades(_curated(spark, d)))
+
+
 def realized_gain_by_month(spark, d):
     """Gain or loss of each month's sales against the average cost."""
     return inventory.realized_gain_by_month(inventory.ledger_states(_curated(spark, d)))

@@ -36,9 +36,14 @@ def drop_opening_trades(trades: DataFrame) -> DataFrame:
     return trades.join(openings, "transaction_id", "left_anti")
 
 
+def ledger_trades(tx: DataFrame) -> DataFrame:
+    """The trades of the curated table ``tx`` that enter the ledger."""
+    return drop_opening_trades(approved_trades(tx)).drop("customer_id")
+
+
 def ledger_states(tx: DataFrame, blocks: int | None = None) -> DataFrame:
     """Unrounded ledger states, before and after each trade, of the curated table ``tx``."""
-    return fold_ledger(drop_opening_trades(approved_trades(tx)).drop("customer_id"), blocks=blocks)
+    return fold_ledger(ledger_trades(tx), blocks=blocks)
 
 
 def rounded(states: DataFrame) -> DataFrame:
@@ -190,6 +195,20 @@ SELECT CAST(episode AS BIGINT) AS episode, arg_min(transaction_id, rn) AS first_
        round(CAST(max(pos) AS DOUBLE) * 100) / 100 AS max_position, arg_max(pos = 0, rn) AS closed
 FROM e GROUP BY episode""",
         "unnest_fold_states": CUSTOMER_FOLD_STATES_SQL,
+        "match_trade_lots": f"""
+WITH s AS ({states}),
+r AS (SELECT *, CASE WHEN transaction_type = 'buy' THEN CAST(qtty AS DECIMAL(38, 6))
+                     ELSE least(CAST(qtty AS DECIMAL(38, 6)), coalesce(lag(pos) OVER (ORDER BY rn), 0)) END AS units FROM s),
+e AS (SELECT *, sum(units) OVER (PARTITION BY transaction_type ORDER BY rn) AS hi FROM r),
+b AS (SELECT *, hi - units AS lo FROM e WHERE transaction_type = 'buy'),
+t AS (SELECT *, hi - units AS lo FROM e WHERE transaction_type = 'sell' AND units > 0),
+m AS (SELECT b.transaction_id AS buy_id, t.transaction_id AS sell_id, CAST(least(b.hi, t.hi) - greatest(b.lo, t.lo) AS DOUBLE) AS qtty,
+             CAST(t.transaction_date - b.transaction_date AS INTEGER) AS days_held, t.price - b.price AS margin
+      FROM b JOIN t ON b.lo < t.hi AND t.lo < b.hi)
+SELECT buy_id, sell_id, qtty, days_held, qtty * margin AS gain FROM m
+UNION ALL
+SELECT transaction_id, NULL, CAST(least(units, hi - used) AS DOUBLE), NULL, NULL
+FROM b, (SELECT coalesce(max(hi), 0) AS used FROM t) WHERE hi > used""",
         "realized_gain_by_month": f"""
 WITH s AS (SELECT *, coalesce(lag(pos) OVER (ORDER BY rn), 0) AS held, coalesce(lag(cost) OVER (ORDER BY rn), 0) AS paid
            FROM ({states})),
