@@ -11,8 +11,8 @@ the sets share at least ``2p / (100 + p)`` of it, a token among the first
    prefix form one group; only groups are indexed by their prefix tokens.
 2. Each group is paired with the group of the smallest set of each of its tokens, and the pairs are
    verified.  This star joins most of a family of copies with one pair per member.
-3. Every other pair of groups that shares a token, has compatible sizes and enough shared
-   prefix tokens, and is not yet within one component, is expanded to its members and
+3. Every other pair of groups that shares a token, has compatible sizes, signatures and enough
+   shared prefix tokens, and is not yet within one component, is expanded to its members and
    verified.  Pairs inside a component cannot change it and are never formed.
 
 The components are therefore exactly those of all links, without listing all links.
@@ -30,6 +30,8 @@ from tally.llm.counts import slot_counts, slots
 from tally.llm.textgrams import distinct_per_doc, shingles_of, text_blocks, words_of
 
 _NO_ID = (1 << 63) - 1
+#: The words of a set's signature.
+_BITS = ("b0", "b1", "b2", "b3")
 
 
 def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
@@ -48,6 +50,17 @@ def _ordered_sets(data, offsets, words, ranks):
     return distinct_per_doc((rank << np.uint64(56)) | (value & np.uint64((1 << 56) - 1)), doc)
 
 
+def _signatures(keys, starts) -> dict[str, np.ndarray]:
+    """256 bits per set, as four words: each bit is the parity of the tokens that hash to it."""
+    bit = keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(56)
+    out = {}
+    for word, name in enumerate(_BITS):
+        flips = np.where(bit >> np.uint64(6) == word, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0))
+        parity = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(flips)))
+        out[name] = (parity[starts[1:]] ^ parity[starts[:-1]]).view(np.int64)
+    return out
+
+
 def _shingle_sets(docs: DataFrame, words: int, percent: int, ranks, full: bool) -> DataFrame:
     """Per document: set size, two digests of the set, and its prefix (or the full set)."""
     def build(batches):
@@ -66,10 +79,11 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, ranks, full: bool)
                 yield pa.RecordBatch.from_pydict({
                     "id": ids.slice(first, last - first),
                     "mark": batch.column(2).slice(first, last - first), "n": pa.array(n, pa.int64()), "k1": pa.array(k1),
-                    "k2": pa.array(k2), "tokens": pa.array(tokens, pa.binary())})
+                    "k2": pa.array(k2), **_signatures(keys, starts),
+                    "tokens": pa.array(tokens, pa.binary())})
 
     ids = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text", text_mark())
-    return map_arrow(ids, build, "id long, mark long, n long, k1 long, k2 long, tokens binary")
+    return map_arrow(ids, build, "id long, mark long, n long, k1 long, k2 long, b0 long, b1 long, b2 long, b3 long, tokens binary")
 
 
 def _unpacked(df: DataFrame, percent: int) -> DataFrame:
@@ -104,9 +118,25 @@ def _compatible(percent: int) -> str:
             f"(2 * {p} * n1 - 1) div {100 + p}, ({p} * n2 - 1) div 100)) >= {p} * (n1 + n2)")
 
 
+def _near(percent: int, left: str, right: str, set_in_all: str = "{}", set_in_any: str = "{}") -> str:
+    """Signatures allow the similarity, as two sets differ in at least as many tokens as their signatures in bits.
+
+    ``left`` and ``right`` turn a column's name into that of either side.  The signature of a
+    group has two forms, bits set in all members and bits set in any; a bit counts
+    where the members of both groups surely differ."""
+    def differ(a: str, b: str, word: str) -> str:
+        return f"({a.format(set_in_all.format(word))} & ~{b.format(set_in_any.format(word))})"
+
+    bits = " + ".join(f"bit_count({differ(left, right, w)} | {differ(right, left, w)})" for w in _BITS)
+    return f"{100 + percent} * ({bits}) <= {100 - percent} * ({left.format('n')} + {right.format('n')})"
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
-    pairs = stored(pairs.select("a", "b").distinct(), "shingle-pairs")
+    pairs = pairs.select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("v").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", *_BITS)]), side)
+    pairs = stored(pairs.where(_near(percent, "{}_a", "{}_b")).select("a", "b"), "shingle-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct().join(classes, "v").select("v", "id", "k1", "k2"),
                     "shingle-wanted")
     texts = docs.join(wanted.select(F.col("id").alias("_id")).distinct(),
@@ -140,11 +170,13 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
     sets = stored(_shingle_sets(docs, words, percent, ranks, full=False), "shingle-prefixes")
 
-    classes = stored(sets.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
+    classes = stored(sets.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in (*_BITS, "tokens")])
                      .withColumn("v", F.monotonically_increasing_id()), "shingle-classes")
-    grouped = stored(classes.groupBy("n", "tokens").agg(F.min("v").alias("g")), "shingle-groups")
+    bits = [f"{form}_{c}" for form in ("all", "any") for c in _BITS]
+    grouped = stored(classes.groupBy("n", "tokens").agg(F.min("v").alias("g"), *[F.bit_and(c).alias(f"all_{c}") for c in _BITS],
+                                                        *[F.bit_or(c).alias(f"any_{c}") for c in _BITS]), "shingle-groups")
     members = classes.join(grouped, ["n", "tokens"]).select("v", "g", "n", "k1", "k2", "id")
-    index = stored(_unpacked(grouped.select("g", "n", "tokens"), percent), "shingle-index")
+    index = stored(_unpacked(grouped.select("g", "n", *bits, "tokens"), percent), "shingle-index")
     # Tokens of a single group, or of no smaller set's short prefix, make no pair.
     heads = (index.groupBy("token").agg(F.min(F.when(F.col("first"), F.struct("n", "g"))).alias("head"), F.count("*").alias("groups"))
              .where("groups > 1 AND head IS NOT NULL").drop("groups"))
@@ -163,18 +195,19 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # Groups per token, with the range of components their members lie in.  Most groups of a
     # token tend to lie in one component; they only need to meet the other groups.
     spans = placed.groupBy("g").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    open_index = index.select("token", "g", "n", "first").join(spans, "g")
+    open_index = index.select("token", "g", "n", "first", *bits).join(spans, "g")
     common = (open_index.where("low = high").groupBy("token", "low").agg(F.count("*").alias("groups"))
               .groupBy("token").agg(F.max_by("low", "groups").alias("common")))
     open_index = stored(open_index.join(common, "token", "left").withColumn(
         "other", F.expr("low <> high OR low <> common")).drop("common"), "shingle-open")
-    left, right = (open_index.select("token", *(F.col(c).alias(c + side) for c in ("g", "n", "first", "low", "high", "other")))
+    left, right = (open_index.select("token", *(F.col(c).alias(c + side) for c in ("g", "n", "first", "low", "high", "other", *bits)))
                    for side in ("_l", "_r"))
     below = "struct(n_l, g_l) < struct(n_r, g_r)"
     across = (left.where("other_l").join(right, "token")
               .where(f"g_l <> g_r AND (NOT other_r OR {below}) AND if({below}, first_l, first_r) "
                      "AND NOT (low_l = high_l AND low_r = high_r AND low_l = low_r) "
-                     f"AND 100 * least(n_l, n_r) >= {percent} * greatest(n_l, n_r)")
+                     f"AND 100 * least(n_l, n_r) >= {percent} * greatest(n_l, n_r) "
+                     f"AND {_near(percent, '{}_l', '{}_r', 'all_{}', 'any_{}')}")
               .selectExpr(f"if({below}, g_l, g_r) AS g1", f"if({below}, g_r, g_l) AS g2", "least(n_l, n_r) AS n1",
                           "greatest(n_l, n_r) AS n2")
               .groupBy("g1", "g2", "n1", "n2").agg(F.count("*").alias("shared")).where(enough).select("g1", "g2")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.llm import decontaminate, packing, quality_rules, repeats, setjoin, shards
+from tally.llm.common import stored
 
 DOCS = "doc_id long, text string, lang string, source string, extra string"
 
@@ -207,3 +208,28 @@ def test_empty_tables(spark):
     for found in (setjoin.similar_documents(none), repeats.remove_repeats(none), decontaminate.contamination(none, items),
                   quality_rules.judge_quality(none), shards.assign_shards(none, [1.0, 1.0]), packing.pack_documents(none)):
         assert found.count() == 0
+
+
+def test_near_copies_just_below_the_threshold_are_hardly_ever_compared(spark, monkeypatch):
+    # Each text leaves out eight of the same hundred words, so all pairs share many words but too few.
+    rng, words = random.Random(5), [f"w{i}" for i in range(100)]
+    texts = [" ".join(w for w in words if w not in set(rng.sample(words, 8))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(t.split()) for t in texts]
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 95 * len(sets[a] | sets[b])]
+    root = list(range(150))
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    compared = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "shingle-pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(setjoin, "stored", counted)
+    found = setjoin.similar_documents(docs, words=1, percent=95).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert sum(compared) < 150 * 149 // 2 // 20
