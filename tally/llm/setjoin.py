@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tally.llm.common import map_arrow, stored, table, text_mark, without_rows
+from tally.llm.common import map_arrow, passing_tables, stored, table, text_mark, without_rows
 from tally.llm.components import connected_components
 from tally.llm.counts import slot_counts, slots
 from tally.llm.textgrams import distinct_per_doc, shingles_of, text_blocks, words_of
@@ -251,7 +251,8 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     The row with the smallest doc_id stays; rows without an id come last.  Of rows equal in
     id and text one stays.  Rows without words are linked with nothing and all stay.
     """
-    found = stored(_components(docs.select("doc_id", "text"), words, percent).where("n > 0"), "near-copies")
+    with passing_tables(docs.sparkSession):
+        found = stored(_components(docs.select("doc_id", "text"), words, percent).where("n > 0"), "near-copies", lasting=True)
     rows = found.groupBy("top", "id", "mark").agg(F.count("*").alias("rows"))
     first = found.groupBy("top").agg(F.min(F.struct("id", "mark")).alias("first"))
     chosen = rows.join(first, "top").withColumn("stays", F.struct("id", "mark") == F.col("first"))

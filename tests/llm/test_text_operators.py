@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tally.llm import decontaminate, packing, quality_rules, repeats, setjoin, shards
 from tally.llm.common import stored
+from tally.session import checkpoint_dir
+from tally.sources.files import HadoopFiles
 
 DOCS = "doc_id long, text string, lang string, source string, extra string"
 
@@ -233,3 +235,17 @@ def test_near_copies_just_below_the_threshold_are_hardly_ever_compared(spark, mo
     found = setjoin.similar_documents(docs, words=1, percent=95).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
     assert sum(compared) < 150 * 149 // 2 // 20
+
+
+def _tables_left(spark, job):
+    """Names of the tables that ``job`` leaves in the checkpoint folder."""
+    folder = checkpoint_dir(spark)
+    files = HadoopFiles(spark, folder)
+    before = set(files.list_names())
+    job()
+    return {name.rsplit("-", 2)[0] for name in set(files.list_names()) - before if "-" in name and files.exists(name, "_SUCCESS")}
+
+
+def test_near_copies_leave_only_the_table_that_the_result_reads(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(8)], "doc_id long, text string")
+    assert _tables_left(spark, lambda: setjoin.without_near_copies(docs).count()) == {"near-copies"}
