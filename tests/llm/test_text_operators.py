@@ -249,3 +249,7 @@ def _tables_left(spark, job):
 def test_near_copies_leave_only_the_table_that_the_result_reads(spark):
     docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(8)], "doc_id long, text string")
     assert _tables_left(spark, lambda: setjoin.without_near_copies(docs).count()) == {"near-copies"}
+
+
+def test_cut_passages_leave_only_the_table_that_the_result_reads(spark, docs):
+    assert _tables_left(spark, lambda: repeats.remove_repeats(docs).count()) == {"repeat-covers"}
