@@ -114,17 +114,19 @@ def _first_copies(feed: DataFrame, columns: tuple[str, ...], side: str) -> DataF
 
 
 def rows_by_run(headers: DataFrame, details: DataFrame, customers: DataFrame, run_times: dict[str, int]) -> DataFrame:
-    """The clean transactions of each run, judged by the files that had landed by its time.
+    """The clean transactions with the runs that hold them (array ``run_id``), judged by the files landed by each run's time.
 
     ``run_times`` maps run ids to microseconds since 1970.  The feeds are joined and cleaned once
     for all runs: each first copy carries the stretch of time in which it was first, and a clean
-    row goes to every run within the stretches of its header and detail."""
+    row belongs to every run within the stretches of its header and detail."""
     joined = _first_copies(headers, HEADER_COLUMNS, "h").join(
         _first_copies(details, ("transaction_id", "transaction_type", "qtty", "price"), "d"), "transaction_id")
     joined = (joined.withColumn("_from", F.greatest("_from_h", "_from_d")).withColumn("_until", F.least("_until_h", "_until_d"))
               .where("_until IS NULL OR _from < _until"))
     within = F.filter(_landed_by(run_times), lambda r: (r["at"] >= F.col("_from")) & (F.col("_until").isNull() | (r["at"] < F.col("_until"))))
-    return valid_rows(joined, customers).withColumn("run_id", F.explode(within["run_id"])).select(*CLEAN_COLUMNS, "run_id")
+    # Rows of no run go before the customers are joined.
+    joined = joined.withColumn("run_id", within["run_id"]).where(F.size("run_id") > 0).drop("_from", "_until")
+    return valid_rows(joined, customers).select(*CLEAN_COLUMNS, "run_id")
 
 
 def reprocess_runs(spark: SparkSession, root: str, headers: DataFrame, details: DataFrame, customers: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tally.schema import CLEAN_COLUMNS, RUN_ID_FORMAT, SNAPSHOT_SCHEMA
 from tally.sources.files import HadoopFiles
@@ -115,11 +116,16 @@ class SnapshotStore:
     def replace_runs(self, runs: list[str], rows: DataFrame, rows_per_file: int = 5_000_000, retired: bool | None = None) -> None:
         """Make ``rows`` (with ``run_id``) all that the store holds of ``runs``, in one step for readers.
 
+        ``run_id`` may be an array: such a row is shuffled once and then written to each of its runs.
         ``retired`` says whether the runs now lack rows that other runs make up for; by default that stays as it is."""
         manifest, number = current_manifest(self._fs)
         folder = f"_rewrites/{uuid.uuid4().hex}"
-        (rows.select(*CLEAN_COLUMNS, "run_id").repartitionByRange("run_id", "transaction_date", "transaction_id")
-         .sortWithinPartitions("run_id", "transaction_date", "transaction_id")
+        rows = rows.select(*CLEAN_COLUMNS, "run_id")
+        if isinstance(rows.schema["run_id"].dataType, ArrayType):
+            rows = rows.repartitionByRange("transaction_date", "transaction_id").withColumn("run_id", F.explode("run_id"))
+        else:
+            rows = rows.repartitionByRange("run_id", "transaction_date", "transaction_id")
+        (rows.sortWithinPartitions("run_id", "transaction_date", "transaction_id")
          .write.option("maxRecordsPerFile", rows_per_file).partitionBy("run_id").parquet(f"{self.root}/{folder}"))
         marked = manifest.retired
         if retired is not None:
