@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.calendar import window_start
 from tally.operators.joins import join_dimension
-from tally.plans.cleaning import FILE_ORDER, valid_rows
+from tally.plans.cleaning import FILE_ORDER, typed, valid_rows
 from tally.schema import CLEAN_COLUMNS, HEADER_COLUMNS, RUN_ID_FORMAT
 from tally.session import checkpoint_dir
 from tally.sources.snapshots import SnapshotStore
@@ -119,8 +119,8 @@ def rows_by_run(headers: DataFrame, details: DataFrame, customers: DataFrame, ru
     ``run_times`` maps run ids to microseconds since 1970.  The feeds are joined and cleaned once
     for all runs: each first copy carries the stretch of time in which it was first, and a clean
     row belongs to every run within the stretches of its header and detail."""
-    joined = _first_copies(headers, HEADER_COLUMNS, "h").join(
-        _first_copies(details, ("transaction_id", "transaction_type", "qtty", "price"), "d"), "transaction_id")
+    joined = _first_copies(typed(headers), HEADER_COLUMNS, "h").join(
+        _first_copies(typed(details), ("transaction_id", "transaction_type", "qtty", "price"), "d"), "transaction_id")
     joined = (joined.withColumn("_from", F.greatest("_from_h", "_from_d")).withColumn("_until", F.least("_until_h", "_until_d"))
               .where("_until IS NULL OR _from < _until"))
     within = F.filter(_landed_by(run_times), lambda r: (r["at"] >= F.col("_from")) & (F.col("_until").isNull() | (r["at"] < F.col("_until"))))

@@ -3,11 +3,12 @@
 # Every transaction, customer, name and e-mail address in these tests is made up.
 
 import os
+import re
 
 import duckdb
 import pytest
 
-from tally.plans.cleaning import (CLEAN_TRANSACTIONS_SQL, clean_transactions, quarantine_invalid_rows,
+from tally.plans.cleaning import (CLEAN_TRANSACTIONS_SQL, classify_header_rows, clean_transactions, quarantine_invalid_rows,
                                   removal_reason_counts)
 from tally.sources.feeds import FeedSchemaError, bind_feed, load_feeds, read_csv_feed
 
@@ -170,3 +171,21 @@ def test_distributed_row_numbers(spark):
     got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], partitions=7).orderBy("rank").collect()
     assert [r["rank"] for r in got] == list(range(1, 1001))
     assert [r["v"] for r in got] == sorted((r["v"] for r in got), reverse=True)
+
+
+def test_feeds_are_shuffled_and_parsed_once(spark, scratch):
+    feeds = []
+    for feed, schema in (("headers", H), ("details", D), ("customers", C)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{feed}")
+        feeds.append(bind_feed(spark.read.parquet(f"{scratch}/{feed}"), feed))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString()
+                 for df in (classify_header_rows(*feeds), clean_transactions(*feeds, sort=False))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Headers without an id take a way of their own past the window, so their amounts are parsed there.
+    for plan, numbers in zip(plans, (4, 3)):
+        assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 2
+        assert plan.lower().count("as double)") == numbers
