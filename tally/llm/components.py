@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tally.llm.common import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``root`` (the smallest vertex of its component) for every linked vertex.
@@ -12,14 +14,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     allowed.  Alternates two star steps: link each vertex's larger neighbours to its
     smallest neighbour, then do the same for its smaller neighbours.  Both keep the
     components, and the edges shrink to one star per component in a logarithmic number of
-    rounds.  Every round is an aggregate and a join, checkpointed to the shared folder.
+    rounds.  Every round is an aggregate and a join, stored once in the shared folder.
     """
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    now, before = now.checkpoint(), None
+    now, before = stored(now, "component-edges"), None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         now = _to_smallest(both, larger=True)
-        now = _to_smallest(now, larger=False).checkpoint()
+        now = stored(_to_smallest(now, larger=False), "component-edges")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

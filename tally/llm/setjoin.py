@@ -11,8 +11,8 @@ the sets share at least ``2p / (100 + p)`` of it, a token among the first
    prefix form one group; only groups are indexed by their prefix tokens.
 2. Each group is paired with the group of the smallest set of each of its tokens, and the pairs are
    verified.  This star joins most of a family of copies with one pair per member.
-3. Every other pair of groups that shares a token, has compatible sizes, signatures and enough
-   shared prefix tokens, and is not yet within one component, is expanded to its members and
+3. Every other pair of groups with compatible sizes and signatures that shares a token early enough
+   in both sets, and is not yet within one component, is expanded to its members and
    verified.  Pairs inside a component cannot change it and are never formed.
 
 The components are therefore exactly those of all links, without listing all links.
@@ -31,7 +31,7 @@ from tally.llm.textgrams import distinct_per_doc, shingles_of, text_blocks, word
 
 _NO_ID = (1 << 63) - 1
 #: The words of a set's signature.
-_BITS = ("b0", "b1", "b2", "b3")
+_BITS = ("b0", "b1", "b2", "b3", "b4", "b5", "b6", "b7")
 
 
 def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
@@ -51,8 +51,8 @@ def _ordered_sets(data, offsets, words, ranks):
 
 
 def _signatures(keys, starts) -> dict[str, np.ndarray]:
-    """256 bits per set, as four words: each bit is the parity of the tokens that hash to it."""
-    bit = keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(56)
+    """512 bits per set, as eight words: each bit is the parity of the tokens that hash to it."""
+    bit = keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(55)
     out = {}
     for word, name in enumerate(_BITS):
         flips = np.where(bit >> np.uint64(6) == word, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0))
@@ -83,11 +83,12 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, ranks, full: bool)
                     "tokens": pa.array(tokens, pa.binary())})
 
     ids = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text", text_mark())
-    return map_arrow(ids, build, "id long, mark long, n long, k1 long, k2 long, b0 long, b1 long, b2 long, b3 long, tokens binary")
+    numbers = ", ".join(f"{c} long" for c in ("id", "mark", "n", "k1", "k2", *_BITS))
+    return map_arrow(ids, build, f"{numbers}, tokens binary")
 
 
-def _unpacked(df: DataFrame, percent: int) -> DataFrame:
-    """One row per prefix token of each group; ``first`` marks those that matter if its set is the smaller one."""
+def _unpacked(df: DataFrame) -> DataFrame:
+    """One row per prefix token of each group, with its ``place`` in the set, from 0."""
     def explode(batches):
         for batch in batches:
             tokens = batch.column(batch.schema.get_field_index("tokens"))
@@ -96,16 +97,14 @@ def _unpacked(df: DataFrame, percent: int) -> DataFrame:
                                               names=[f for f in batch.schema.names if f != "tokens"])
             rows = rest.take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
             flat = np.frombuffer(b"".join(t.as_py() for t in tokens), np.int64)
-            place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            n = rows.column(rows.schema.get_field_index("n")).to_numpy()
-            first = pa.array(place <= n + (-2 * percent * n) // (100 + percent))
+            place = pa.array(np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
             for at in range(0, len(flat), 100_000):
                 piece = rows.slice(at, 100_000)
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(flat[at:at + 100_000]), first.slice(at, 100_000)],
-                                                 names=[*piece.schema.names, "token", "first"])
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(flat[at:at + 100_000]), place.slice(at, 100_000)],
+                                                 names=[*piece.schema.names, "token", "place"])
 
     kept = [f for f in df.schema.fields if f.name != "tokens"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + ", token long, first boolean"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + ", token long, place long"
     return map_arrow(df.select(*(f.name for f in kept), "tokens"), explode, schema)
 
 
@@ -118,6 +117,13 @@ def _compatible(percent: int) -> str:
             f"(2 * {p} * n1 - 1) div {100 + p}, ({p} * n2 - 1) div 100)) >= {p} * (n1 + n2)")
 
 
+def _early(percent: int, n: str, place: str, other_n: str) -> str:
+    """A token at ``place`` can be the first that a set of ``n`` tokens shares with a similar set of ``other_n``.
+
+    All other shared tokens come behind it."""
+    return f"{100 + percent} * ({n} - {place}) >= {percent} * ({n} + {other_n})"
+
+
 def _near(percent: int, left: str, right: str, set_in_all: str = "{}", set_in_any: str = "{}") -> str:
     """Signatures allow the similarity, as two sets differ in at least as many tokens as their signatures in bits.
 
@@ -176,15 +182,14 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     grouped = stored(classes.groupBy("n", "tokens").agg(F.min("v").alias("g"), *[F.bit_and(c).alias(f"all_{c}") for c in _BITS],
                                                         *[F.bit_or(c).alias(f"any_{c}") for c in _BITS]), "shingle-groups")
     members = classes.join(grouped, ["n", "tokens"]).select("v", "g", "n", "k1", "k2", "id")
-    index = stored(_unpacked(grouped.select("g", "n", *bits, "tokens"), percent), "shingle-index")
+    index = stored(_unpacked(grouped.select("g", "n", "tokens")), "shingle-index")
     # Tokens of a single group, or of no smaller set's short prefix, make no pair.
-    heads = (index.groupBy("token").agg(F.min(F.when(F.col("first"), F.struct("n", "g"))).alias("head"), F.count("*").alias("groups"))
+    heads = (index.groupBy("token").agg(F.min(F.when(F.expr(_early(percent, "n", "place", "n")), F.struct("n", "g"))).alias("head"), F.count("*").alias("groups"))
              .where("groups > 1 AND head IS NOT NULL").drop("groups"))
     index = stored(index.join(heads, "token").where("struct(n, g) >= head"), "shingle-shared")
 
-    enough = _compatible(percent)
     stars = (index.where("g <> head.g").groupBy("g", F.col("n").alias("n2"), F.col("head.g").alias("head"), F.col("head.n").alias("n1"))
-             .agg(F.count("*").alias("shared")).where(enough).select(F.col("g").alias("a"), F.col("head").alias("b")))
+             .agg(F.count("*").alias("shared")).where(_compatible(percent)).select(F.col("g").alias("a"), F.col("head").alias("b")))
     members = stored(members, "shingle-members")
     same_prefix = members.where("v <> g").select(F.col("v").alias("a"), F.col("g").alias("b"))
     links = stored(_verified(stars.unionByName(same_prefix), classes, docs, words, percent, ranks), "shingle-links")
@@ -195,22 +200,22 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # Groups per token, with the range of components their members lie in.  Most groups of a
     # token tend to lie in one component; they only need to meet the other groups.
     spans = placed.groupBy("g").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    open_index = index.select("token", "g", "n", "first", *bits).join(spans, "g")
+    # Signatures join only here, as most tokens have left the index.
+    open_index = index.select("token", "g", "n", "place").join(spans.join(grouped.select("g", *bits), "g"), "g")
     common = (open_index.where("low = high").groupBy("token", "low").agg(F.count("*").alias("groups"))
               .groupBy("token").agg(F.max_by("low", "groups").alias("common")))
     open_index = stored(open_index.join(common, "token", "left").withColumn(
         "other", F.expr("low <> high OR low <> common")).drop("common"), "shingle-open")
-    left, right = (open_index.select("token", *(F.col(c).alias(c + side) for c in ("g", "n", "first", "low", "high", "other", *bits)))
+    left, right = (open_index.select("token", *(F.col(c).alias(c + side) for c in ("g", "n", "place", "low", "high", "other", *bits)))
                    for side in ("_l", "_r"))
     below = "struct(n_l, g_l) < struct(n_r, g_r)"
     across = (left.where("other_l").join(right, "token")
-              .where(f"g_l <> g_r AND (NOT other_r OR {below}) AND if({below}, first_l, first_r) "
+              .where(f"g_l <> g_r AND (NOT other_r OR {below}) "
                      "AND NOT (low_l = high_l AND low_r = high_r AND low_l = low_r) "
                      f"AND 100 * least(n_l, n_r) >= {percent} * greatest(n_l, n_r) "
+                     f"AND {_early(percent, 'n_l', 'place_l', 'n_r')} AND {_early(percent, 'n_r', 'place_r', 'n_l')} "
                      f"AND {_near(percent, '{}_l', '{}_r', 'all_{}', 'any_{}')}")
-              .selectExpr(f"if({below}, g_l, g_r) AS g1", f"if({below}, g_r, g_l) AS g2", "least(n_l, n_r) AS n1",
-                          "greatest(n_l, n_r) AS n2")
-              .groupBy("g1", "g2", "n1", "n2").agg(F.count("*").alias("shared")).where(enough).select("g1", "g2")
+              .selectExpr(f"if({below}, g_l, g_r) AS g1", f"if({below}, g_r, g_l) AS g2").distinct()
               .unionByName(spans.where("low <> high").select(F.col("g").alias("g1"), F.col("g").alias("g2"))))
     one, two = (placed.select(F.col("g").alias(f"g{i}"), F.col("v").alias(v), F.col("root").alias(f"r{i}"))
                 for i, v in ((1, "a"), (2, "b")))

@@ -212,13 +212,15 @@ def test_empty_tables(spark):
         assert found.count() == 0
 
 
-def test_near_copies_just_below_the_threshold_are_hardly_ever_compared(spark, monkeypatch):
-    # Each text leaves out eight of the same hundred words, so all pairs share many words but too few.
-    rng, words = random.Random(5), [f"w{i}" for i in range(100)]
-    texts = [" ".join(w for w in words if w not in set(rng.sample(words, 8))) for _ in range(150)]
+@pytest.mark.parametrize("size, left_out, percent, share", [(100, 8, 95, 20), (400, 64, 80, 10)])
+def test_near_copies_just_below_the_threshold_are_hardly_ever_compared(spark, monkeypatch, size, left_out, percent, share):
+    # Each text leaves out a few of the same words, so all pairs share many words but too few.
+    rng, words = random.Random(5), [f"w{i}" for i in range(size)]
+    gaps = [set(rng.sample(words, left_out)) for _ in range(150)]
+    texts = [" ".join(w for w in words if w not in gap) for gap in gaps]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = [set(t.split()) for t in texts]
-    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 95 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     root = list(range(150))
     for _ in root:
         for a, b in links:
@@ -232,9 +234,9 @@ def test_near_copies_just_below_the_threshold_are_hardly_ever_compared(spark, mo
         return out
 
     monkeypatch.setattr(setjoin, "stored", counted)
-    found = setjoin.similar_documents(docs, words=1, percent=95).collect()
+    found = setjoin.similar_documents(docs, words=1, percent=percent).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
-    assert sum(compared) < 150 * 149 // 2 // 20
+    assert sum(compared) < 150 * 149 // 2 // share
 
 
 def _tables_left(spark, job):
